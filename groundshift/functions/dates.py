@@ -19,7 +19,7 @@ DEFAULT_BASELINE_DAYS = 12
 
 def parse_ymd(text: Column) -> Column:
     """A date when the whole text is year-month-day (month and day one or two digits) and exists, else NULL."""
-    return F.when(text.rlike(YMD), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(YMD), F.try_to_date(text, "yyyy-M-d"))
 
 
 def date_prefix(text: Column) -> Column:
