@@ -109,3 +109,50 @@ def overlapping_granule_cells(cells: DataFrame) -> DataFrame:
         .filter(F.col("n_granules") >= 2)
         .withColumn("spread", F.col("max_disp_mm") - F.col("min_disp_mm"))
     )
+
+
+def grid_output_rows(enriched: DataFrame, with_meta: DataFrame, source: str, as_of=None, season_from: str = "as_of") -> DataFrame:
+    """Labelled cells shaped as grid output rows, keeping the identifying cell and polygon keys.
+
+    Values are rounded as published: coordinates to 5 decimals, displacement to hundredths with halves to
+    even; unmatched labels are empty and an empty place becomes 'Unknown'.
+    """
+    from groundshift.functions.dates import season_of
+
+    if season_from == "as_of":
+        season = season_of(F.lit(str(as_of)[:10]))
+    elif season_from == "sec_date":
+        season = season_of(F.col("sec_date"))
+    else:
+        raise ValueError(f"season_from must be 'as_of' or 'sec_date', not {season_from!r}")
+    names = {lvl: F.coalesce(F.col(lvl), F.lit("")) for lvl in ("state", "county", "zip")}
+    place = F.trim(F.concat(names["county"], F.lit(" "), names["state"]))
+    meta = with_meta.select("granule_id", "iy", "ix", "ref_date", "sec_date", "baseline_days")
+    return enriched.join(meta, ["granule_id", "iy", "ix"], "left").select(
+        "granule_id", "iy", "ix", "state_id", "county_id", "zip_id",
+        F.bround("lat", 5).alias("lat"),
+        F.bround("lon", 5).alias("lon"),
+        (F.rint(F.col("disp_mm") * F.lit(100.0)) / F.lit(100.0)).alias("subsidence_value"),
+        F.lit("mm/interval").alias("subsidence_unit"),
+        F.when(place == "", F.lit("Unknown")).otherwise(place).alias("location_name"),
+        names["state"].alias("state"),
+        names["county"].alias("county"),
+        names["zip"].alias("zip"),
+        season.alias("season"),
+        F.coalesce("sec_date", F.lit("")).alias("source_date"),
+        F.lit(source).alias("source"),
+        F.coalesce("ref_date", F.lit("")).alias("ref_date"),
+        F.coalesce("sec_date", F.lit("")).alias("sec_date"),
+        F.coalesce("baseline_days", F.lit(12)).cast("int").alias("baseline_days"),
+    )
+
+
+def union_reference_rows(measured: DataFrame, reference: DataFrame | None) -> DataFrame:
+    """Every measured row and every reference row, repeats kept, units left mixed; the 14 export columns."""
+    from groundshift.schemas import GRID_ROW_SCHEMA
+
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GRID_ROW_SCHEMA.fields]
+    out = measured.select(*cols)
+    if reference is not None:
+        out = out.unionByName(reference.select(*cols))
+    return out
