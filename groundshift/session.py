@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Rows above which a derived side table is joined with a shuffle instead of a broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def local_session(app: str = "groundshift", cores: str = "*", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for tests and single-machine runs, with the UI off and UTC time."""
@@ -62,18 +59,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to a derived ``small`` side, broadcasting it only when its row count is within ``max_rows``.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a derived ``small`` side (a per-granule or per-key summary) without a plan-time count.
 
-    The count runs on the small side alone (an aggregate over already reduced data). Beyond the bound the join
-    is planned as a normal shuffle join, so the result never depends on the side's size.
+    The join is planned as a shuffle join. Adaptive execution measures the small side's shuffle output at run
+    time and turns the join into a broadcast join only when that measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; beyond it the shuffle join stays, so the result never
+    depends on the side's size and no side is broadcast on a guess.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(small, on, how)
