@@ -20,7 +20,7 @@ from groundshift.operators import raster as raster_ops
 from groundshift.operators import spatial as spatial_ops
 from groundshift.operators.metadata import metadata_documents
 from groundshift.plans.catalog import AS_OF, FRESHNESS_PRODUCTS, PRODUCT, REPORT_SOURCE
-from groundshift.plans.spatial import SOURCE_LABEL
+from groundshift.plans.spatial import PUBLISHED_FEED, SOURCE_LABEL, published_reference_rows
 from groundshift.functions.dates import utc_stamp
 from groundshift.schemas import GRID_ROW_SCHEMA
 from groundshift.session import checkpointed, fresh_output_dir, join_small
@@ -28,8 +28,6 @@ from groundshift.sources.csv_io import read_back_typed, write_csv
 from groundshift.sources.json_io import write_catalog_report, write_json_lines
 from groundshift.sources.tables import Archive
 
-# Feed whose rows are published as the hotspot table and appended to grid output as reference rows.
-PUBLISHED_FEED = "curated"
 
 
 def searched_granules(archive: Archive, product=PRODUCT, as_of=AS_OF, days_back: int = 90, area_id=None) -> DataFrame:
@@ -38,12 +36,6 @@ def searched_granules(archive: Archive, product=PRODUCT, as_of=AS_OF, days_back:
     return catalog_ops.catalog_search(current, archive.search_areas, product, as_of, days_back, area_id)
 
 
-def reference_rows(archive: Archive) -> DataFrame:
-    """The published feed's observations as grid rows (cm/year), appended after the measured rows."""
-    published = obs_ops.normalize_observations(archive.hotspot_feed.filter(F.col("feed") == PUBLISHED_FEED))
-    return grid_ops.observations_as_grid_rows(published)
-
-
 def granule_cells(spark: SparkSession, archive: Archive, granules: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-cell medians of the given granules (all raster granules when None), checkpointed, and their attributes.
 
@@ -90,7 +82,7 @@ def displacement_grid_job(
     found = searched_granules(archive, product, as_of, days_back, area_id)
     cells, attrs = granule_cells(spark, archive, found)
     measured = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
-    rows = grid_ops.union_reference_rows(measured, reference_rows(archive) if reference is None else reference)
+    rows = grid_ops.union_reference_rows(measured, published_reference_rows(spark, tables_dir) if reference is None else reference)
     path = out_dir or fresh_output_dir(spark, "displacement_grid")
     write_csv(rows, path)
     return read_back_typed(spark, path, GRID_ROW_SCHEMA)

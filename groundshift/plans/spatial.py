@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundshift.operators import grid as grid_ops
+from groundshift.operators import observations as obs_ops
 from groundshift.operators import spatial as ops
 from groundshift.plans import raster as raster_plans
 from groundshift.plans.catalog import AS_OF
+from groundshift.plans.observations import NORMALIZE_OBSERVATIONS_SQL
 from groundshift.plans.raster import ATTACH_GRANULE_META_SQL, GRID_MEDIAN_SQL
 from groundshift.schemas import GRID_ROW_SCHEMA
 from groundshift.session import fresh_output_dir
@@ -17,6 +20,14 @@ from groundshift.sources.tables import Archive
 # Default level for the single-level containment join, and the source label written on measured rows.
 JOIN_LEVEL = "county"
 SOURCE_LABEL = "LSAR-GUNW"
+# Feed whose observations are published and appended to the grid output as reference rows.
+PUBLISHED_FEED = "curated"
+
+
+def published_reference_rows(spark, tables_dir, feed_name: str = PUBLISHED_FEED) -> DataFrame:
+    """The published feed's clean observations shaped as grid rows (unit cm/year), the default reference rows."""
+    feed = Archive(spark, tables_dir).hotspot_feed.filter(F.col("feed") == F.lit(feed_name))
+    return grid_ops.observations_as_grid_rows(obs_ops.normalize_observations(feed))
 
 
 def boundary_prepare_job(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
@@ -44,6 +55,8 @@ def grid_output_rows(spark, tables_dir, source: str = SOURCE_LABEL, as_of=AS_OF,
 
 
 def union_reference_rows(spark, tables_dir, reference: DataFrame | None = None, **kw) -> DataFrame:
+    """Measured grid rows followed by ``reference`` rows (the published feed's rows by default), repeats kept."""
+    reference = published_reference_rows(spark, tables_dir) if reference is None else reference
     return grid_ops.union_reference_rows(grid_output_rows(spark, tables_dir, **kw), reference)
 
 
@@ -107,3 +120,20 @@ SELECT a.granule_id, a.iy, a.ix, a.state_id, a.county_id, a.zip_id, round(a.lat,
        'Fall' AS season, m.sec_date AS source_date, '{SOURCE_LABEL}' AS source, m.ref_date, m.sec_date, m.baseline_days
 FROM ({ADMIN_ENRICHMENT_SQL}) a JOIN ({ATTACH_GRANULE_META_SQL}) m USING (granule_id, iy, ix)
 """
+
+_GRID_COLUMNS = (
+    "lat, lon, subsidence_value, subsidence_unit, location_name, state, county, zip, season, source_date, source, "
+    "ref_date, sec_date, baseline_days"
+)
+
+UNION_REFERENCE_ROWS_SQL = f"""
+SELECT {_GRID_COLUMNS} FROM ({GRID_OUTPUT_ROWS_SQL})
+UNION ALL
+SELECT round_even(lat, 5) AS lat, round_even(lon, 5) AS lon, round_even(cm * 100.0, 0) / 100.0 AS subsidence_value,
+       'cm/year' AS subsidence_unit, place AS location_name, region AS state, area AS county, zip, 'annual' AS season,
+       '' AS source_date, source, '' AS ref_date, '' AS sec_date, CAST(NULL AS INTEGER) AS baseline_days
+FROM ({NORMALIZE_OBSERVATIONS_SQL}) WHERE feed = '{PUBLISHED_FEED}'
+"""
+
+# The export writes and reads back exactly the rows of the union.
+GRID_CSV_EXPORT_SQL = UNION_REFERENCE_ROWS_SQL

@@ -26,14 +26,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Text that never occurs as a field value, set as the reader's null marker. The parser returns it for an unquoted
+# empty field, which is how a NULL is written, while a quoted empty field ("") stays the empty string.
+_NULL_MARKER = "\\N"
+
+
 def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read CSV written by :func:`write_csv` with every field as text."""
+    """Read CSV written by :func:`write_csv` with every field as text; NULL and empty text stay distinct."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return (
         spark.read.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("nullValue", _NULL_MARKER)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .schema(schema)

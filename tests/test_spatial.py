@@ -11,6 +11,8 @@ CASES = [
     ("point_in_polygon_join", q.point_in_polygon_join, q.POINT_IN_POLYGON_JOIN_SQL),
     ("admin_enrichment", q.admin_enrichment, q.ADMIN_ENRICHMENT_SQL),
     ("grid_output_rows", q.grid_output_rows, q.GRID_OUTPUT_ROWS_SQL),
+    ("union_reference_rows", q.union_reference_rows, q.UNION_REFERENCE_ROWS_SQL),
+    ("grid_csv_export", q.grid_csv_export, q.GRID_CSV_EXPORT_SQL),
 ]
 
 
