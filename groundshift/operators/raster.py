@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from groundshift.functions.text import is_finite
 from groundshift.operators.attributes import georeference_resolve
 from groundshift.operators.projection import to_lonlat, wrap_longitude
-from groundshift.session import join_small
+from groundshift.session import checkpointed, join_small
 
 # Radar wavelength in metres (L-band) used to turn unwrapped phase into line-of-sight displacement.
 L_BAND_WAVELENGTH_M = 0.2422
@@ -39,6 +39,19 @@ TILE_KEY = ["granule_id", "row0", "col0"]
 PIXEL_COLUMNS = ["granule_id", "row", "col", "x", "y", "phase", "coherence", "has_coherence"]
 
 
+def tile_index(tiles: DataFrame) -> DataFrame:
+    """One row per distinct tile: granule_id, layer, pol, row0, col0, height, width and its value count.
+
+    The index is a few dozen bytes per tile against the tile's whole array, so it is written once to the shared
+    checkpoint folder and every per-granule decision (layer choice, shape check, usable granules) reads it,
+    instead of each decision rescanning the raster table.
+    """
+    key = ["granule_id", "layer", "pol", "row0", "col0"]
+    return checkpointed(
+        tiles.select(*key, "height", "width", F.size("values").alias("n_values")).dropDuplicates(key)
+    )
+
+
 def layer_select(tiles: DataFrame) -> DataFrame:
     """Per (granule_id, layer): 'HH' if any tile has it, else 'VV', else the ungrouped layer ''."""
     return (
@@ -56,10 +69,9 @@ def selected_tiles(tiles: DataFrame, choice: DataFrame | None = None) -> DataFra
 
 def tile_shape_check(tiles: DataFrame, choice: DataFrame | None = None) -> DataFrame:
     """Per granule: distinct selected tiles, tiles whose value count is not height x width, and a status."""
-    sel = selected_tiles(
-        tiles.select("granule_id", "layer", "pol", "row0", "col0", "height", "width", F.size("values").alias("n_values")),
-        choice,
-    )
+    if "n_values" not in tiles.columns:
+        tiles = tiles.select("granule_id", "layer", "pol", "row0", "col0", "height", "width", F.size("values").alias("n_values"))
+    sel = selected_tiles(tiles, choice)
     per_tile = sel.dropDuplicates(["granule_id", "layer", "pol", "row0", "col0"])
     bad = F.col("n_values") != F.col("height") * F.col("width")
     return (
@@ -131,27 +143,42 @@ def _axis_arrays(geoms: DataFrame, axes: DataFrame, granules: DataFrame, axis: s
     return pieces.select("granule_id", F.col("o").alias(origin), F.col("len").alias(length), dense.alias(f"{axis}s"))
 
 
-def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> tuple[DataFrame, DataFrame]:
-    """Phase tile frames and the de-duplicated coherence tiles they were matched against.
+def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Phase tile frames, the de-duplicated coherence tiles, and the granules whose coherence is not aligned.
 
     Frames hold one row per selected phase tile of a usable granule, with everything its pixels need:
     granule_id, row0, col0, height, width, phase_values, coh_values (NULL unless a coherence tile of the same
     geometry exists), aligned, has_coherence, xs, ys, epsg, supported.
-    """
-    choice = layer_select(tiles)
-    granules = usable_granules(tiles, axes, attrs, choice)
-    sel = join_small(selected_tiles(tiles, choice), granules.select("granule_id"), "granule_id", "left_semi")
 
-    geoms = sel.filter(F.col("layer") == "phase").select("granule_id", "row0", "col0", "height", "width").distinct()
+    Every decision is taken on the tile index (metadata only); the arrays are read once per layer, de-duplicated
+    and joined on the tile key, which the de-duplication already partitions by, so the join adds no shuffle.
+    """
+    index = tile_index(tiles)
+    choice = layer_select(index)
+    granules = checkpointed(usable_granules(index, axes, attrs, choice))
+    chosen = choice.join(granules.select("granule_id"), "granule_id", "left_semi")
+    selected = index.join(chosen, ["granule_id", "layer", "pol"], "left_semi")
+
+    geoms = selected.filter(F.col("layer") == "phase").select(*TILE_KEY, "height", "width")
+    coh_geoms = selected.filter(F.col("layer") == "coherence").select(
+        *TILE_KEY, F.col("height").alias("c_height"), F.col("width").alias("c_width")
+    )
     xs = _axis_arrays(geoms, axes, granules, "x", block)
     ys = _axis_arrays(geoms, axes, granules, "y", block)
+    same_shape = (F.col("c_height") == F.col("height")) & (F.col("c_width") == F.col("width"))
     meta = (
-        geoms.join(xs, ["granule_id", "col0", "width"], "left")
+        geoms.join(coh_geoms, TILE_KEY, "left")
+        .join(xs, ["granule_id", "col0", "width"], "left")
         .join(ys, ["granule_id", "row0", "height"], "left")
         .join(granules.select("granule_id", "epsg", "supported", "has_coherence"), "granule_id")
-        .select(*TILE_KEY, F.col("height").alias("m_height"), F.col("width").alias("m_width"), "xs", "ys", "epsg", "supported", "has_coherence")
+        .select(
+            *TILE_KEY, F.col("height").alias("m_height"), F.col("width").alias("m_width"), "xs", "ys", "epsg",
+            "supported", "has_coherence", F.coalesce(same_shape, F.lit(False)).alias("aligned"),
+        )
     )
+    misaligned = meta.filter(F.col("has_coherence") & ~F.col("aligned")).select("granule_id").distinct()
 
+    sel = join_small(tiles, chosen, ["granule_id", "layer", "pol"], "left_semi")
     phase = (
         sel.filter(F.col("layer") == "phase")
         .dropDuplicates(TILE_KEY)
@@ -167,12 +194,11 @@ def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int
         .join(meta, TILE_KEY)
         .filter((F.col("m_height") == F.col("height")) & (F.col("m_width") == F.col("width")))
     )
-    aligned = F.coalesce((F.col("c_height") == F.col("height")) & (F.col("c_width") == F.col("width")), F.lit(False))
     return joined.select(
         *TILE_KEY, "height", "width", "phase_values",
-        F.when(aligned, F.col("c_values")).alias("coh_values"),
-        aligned.alias("aligned"), "has_coherence", "xs", "ys", "epsg", "supported",
-    ), coh
+        F.when(F.col("aligned"), F.col("c_values")).alias("coh_values"),
+        "aligned", "has_coherence", "xs", "ys", "epsg", "supported",
+    ), coh, misaligned
 
 
 def _explode(frames: DataFrame, with_coherence: bool) -> DataFrame:
@@ -208,11 +234,11 @@ def _explode_coherence(coh: DataFrame) -> DataFrame:
 
 def located_pixels(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> DataFrame:
     """Phase pixels with map coordinates, aligned coherence, coherence flag, and the granule's coordinate system."""
-    frames, coh = tile_frames(tiles, axes, attrs, block)
+    frames, coh, misaligned = tile_frames(tiles, axes, attrs, block)
     needs_pixel_join = F.col("has_coherence") & ~F.col("aligned")
     direct = _explode(frames.filter(~needs_pixel_join), with_coherence=True)
     odd = frames.filter(needs_pixel_join)
-    odd_coh = _explode_coherence(coh.join(odd.select("granule_id").distinct(), "granule_id", "left_semi"))
+    odd_coh = _explode_coherence(coh.join(misaligned, "granule_id", "left_semi"))
     via_pixels = (
         _explode(odd, with_coherence=False)
         .drop("coherence")

@@ -23,7 +23,8 @@ from groundshift.plans.catalog import AS_OF, FRESHNESS_PRODUCTS, PRODUCT, REPORT
 from groundshift.plans.spatial import PUBLISHED_FEED, SOURCE_LABEL, published_reference_rows
 from groundshift.functions.dates import utc_stamp
 from groundshift.schemas import GRID_ROW_SCHEMA
-from groundshift.session import checkpointed, fresh_output_dir, join_small
+from groundshift.plans.raster import granule_cells
+from groundshift.session import fresh_output_dir
 from groundshift.sources.csv_io import read_back_typed, write_csv
 from groundshift.sources.json_io import write_catalog_report, write_json_lines
 from groundshift.sources.tables import Archive
@@ -36,23 +37,6 @@ def searched_granules(archive: Archive, product=PRODUCT, as_of=AS_OF, days_back:
     return catalog_ops.catalog_search(current, archive.search_areas, product, as_of, days_back, area_id)
 
 
-def granule_cells(spark: SparkSession, archive: Archive, granules: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Per-cell medians of the given granules (all raster granules when None), checkpointed, and their attributes.
-
-    The granule list restricts tiles, axes and attributes with a semi-join before any pixel exists, so a
-    search over a small window never reads more than its granules' tiles past the scan.
-    """
-    tiles, axes, attrs = archive.raster_tiles, archive.raster_axes, archive.granule_attrs
-    if granules is not None:
-        keys = granules.select("granule_id").distinct()
-        tiles = join_small(tiles, keys, "granule_id", "left_semi")
-        axes = join_small(axes, keys, "granule_id", "left_semi")
-        attrs = join_small(attrs, keys, "granule_id", "left_semi")
-    pixels = raster_ops.displacement_pixels(tiles, axes, attrs)
-    cells = checkpointed(grid_ops.grid_median(grid_ops.grid_snap(pixels)))
-    return cells, attrs
-
-
 def labelled_grid_rows(cells: DataFrame, attrs: DataFrame, boundaries: DataFrame, source: str, as_of, season_from: str) -> DataFrame:
     """Cells labelled with admin areas and their granule's dates, shaped as grid output rows."""
     enriched = spatial_ops.admin_enrichment(cells, boundaries)
@@ -80,7 +64,7 @@ def displacement_grid_job(
     """
     archive = Archive(spark, tables_dir)
     found = searched_granules(archive, product, as_of, days_back, area_id)
-    cells, attrs = granule_cells(spark, archive, found)
+    cells, attrs = granule_cells(archive, found)
     measured = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
     rows = grid_ops.union_reference_rows(measured, published_reference_rows(spark, tables_dir) if reference is None else reference)
     path = out_dir or fresh_output_dir(spark, "displacement_grid")

@@ -15,6 +15,7 @@ from groundshift.operators import grid as grid_ops
 from groundshift.operators import raster as ops
 from groundshift.operators.projection import to_lonlat, wrap_longitude
 from groundshift.plans.attributes import GEOREFERENCE_RESOLVE_SQL, TEMPORAL_BASELINE_SQL, _YMD
+from groundshift.session import checkpointed, join_small
 from groundshift.sources.tables import Archive
 
 
@@ -67,6 +68,24 @@ def approx_cell_median(spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS,
     return grid_ops.approx_cell_median(grid_snap(spark, tables_dir), min_pixels, eps)
 
 
+def granule_cells(archive: Archive, granules: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Per-cell medians of the given granules (all raster granules when None), checkpointed, and their attributes.
+
+    The granule list restricts tiles, axes and attributes with a semi-join before any pixel exists. The cell
+    table is small (one row per granule and grid square) and feeds several branches (labels, dates, outputs),
+    so it is written once to the shared checkpoint folder: the pixel pipeline runs once, and a lost executor
+    recomputes from the written cells rather than from the tiles.
+    """
+    tiles, axes, attrs = archive.raster_tiles, archive.raster_axes, archive.granule_attrs
+    if granules is not None:
+        keys = granules.select("granule_id").distinct()
+        tiles = join_small(tiles, keys, "granule_id", "left_semi")
+        axes = join_small(axes, keys, "granule_id", "left_semi")
+        attrs = join_small(attrs, keys, "granule_id", "left_semi")
+    pixels = ops.displacement_pixels(tiles, axes, attrs)
+    return checkpointed(grid_ops.grid_median(grid_ops.grid_snap(pixels))), attrs
+
+
 def temporal_baseline(spark, tables_dir) -> DataFrame:
     return attr_ops.temporal_baseline(attr_ops.acquisition_dates(Archive(spark, tables_dir).granule_attrs))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundshift.operators import attributes as attr_ops
 from groundshift.operators import grid as grid_ops
 from groundshift.operators import observations as obs_ops
 from groundshift.operators import spatial as ops
@@ -38,19 +39,22 @@ def boundary_prepare_job(spark, tables_dir, out_dir: str | None = None) -> DataF
 
 
 def point_in_polygon_join(spark, tables_dir, level: str = JOIN_LEVEL) -> DataFrame:
-    cells = raster_plans.grid_median(spark, tables_dir)
-    return ops.point_in_polygon_join(cells, Archive(spark, tables_dir).boundaries, level)
+    archive = Archive(spark, tables_dir)
+    cells, _ = raster_plans.granule_cells(archive)
+    return ops.point_in_polygon_join(cells, archive.boundaries, level)
 
 
 def admin_enrichment(spark, tables_dir) -> DataFrame:
-    cells = raster_plans.grid_median(spark, tables_dir)
-    return ops.admin_enrichment(cells, Archive(spark, tables_dir).boundaries)
+    archive = Archive(spark, tables_dir)
+    cells, _ = raster_plans.granule_cells(archive)
+    return ops.admin_enrichment(cells, archive.boundaries)
 
 
 def grid_output_rows(spark, tables_dir, source: str = SOURCE_LABEL, as_of=AS_OF, season_from: str = "as_of") -> DataFrame:
-    cells = raster_plans.grid_median(spark, tables_dir)
-    enriched = ops.admin_enrichment(cells, Archive(spark, tables_dir).boundaries)
-    with_meta = grid_ops.attach_granule_meta(cells, raster_plans.temporal_baseline(spark, tables_dir))
+    archive = Archive(spark, tables_dir)
+    cells, attrs = raster_plans.granule_cells(archive)
+    enriched = ops.admin_enrichment(cells, archive.boundaries)
+    with_meta = grid_ops.attach_granule_meta(cells, attr_ops.temporal_baseline(attr_ops.acquisition_dates(attrs)))
     return grid_ops.grid_output_rows(enriched, with_meta, source, as_of, season_from)
 
 

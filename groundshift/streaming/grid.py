@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from groundshift.operators.catalog import asset_manifest, current_listings
 from groundshift.plans.catalog import AS_OF, PRODUCT
-from groundshift.plans.jobs import granule_cells, labelled_grid_rows
+from groundshift.plans.jobs import labelled_grid_rows
+from groundshift.plans.raster import granule_cells
 from groundshift.plans.spatial import SOURCE_LABEL
 from groundshift.schemas import GRID_ROW_COLUMNS
 from groundshift.sources.tables import Archive, table_path
@@ -32,7 +33,7 @@ def refresh_granules(spark: SparkSession, tables_dir: str, root: str, product: s
         granules = asset_manifest(listed).select("granule_id").distinct()
         granules.write.mode("overwrite").parquet(batch_folder(f"{root}/granules", batch_id))
         done = spark.read.parquet(batch_folder(f"{root}/granules", batch_id))
-        cells, attrs = granule_cells(spark, archive, done)
+        cells, attrs = granule_cells(archive, done)
         rows = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
         rows.select(*GRID_TABLE_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{root}/grid", batch_id))
 

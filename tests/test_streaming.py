@@ -87,7 +87,8 @@ def test_grid_refresh_stream_matches_batch_rows(spark):
     streaming.grid_refresh_stream(spark, tables, out_dir=out, source=incoming).collect()
     _move_in(spark, parts[1], incoming)
     got = streaming.grid_refresh_stream(spark, tables, out_dir=out, source=incoming)
-    from groundshift.plans.jobs import granule_cells, labelled_grid_rows
+    from groundshift.plans.jobs import labelled_grid_rows
+    from groundshift.plans.raster import granule_cells
     from groundshift.plans.spatial import SOURCE_LABEL
     from groundshift.plans.catalog import AS_OF
     from groundshift.operators.catalog import asset_manifest
@@ -95,6 +96,6 @@ def test_grid_refresh_stream_matches_batch_rows(spark):
 
     archive = Archive(spark, tables)
     listed = current_listings(archive.catalog_entries).filter(F.col("short_name") == "LS_L2_GUNW_V1")
-    cells, attrs = granule_cells(spark, archive, asset_manifest(listed))
+    cells, attrs = granule_cells(archive, asset_manifest(listed))
     want = labelled_grid_rows(cells, attrs, archive.boundaries, SOURCE_LABEL, AS_OF, "as_of").select(*got.columns)
     assert spark_rows(got) == spark_rows(want)
