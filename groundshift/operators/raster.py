@@ -48,7 +48,8 @@ def tile_index(tiles: DataFrame) -> DataFrame:
     """
     key = ["granule_id", "layer", "pol", "row0", "col0"]
     return checkpointed(
-        tiles.select(*key, "height", "width", F.size("values").alias("n_values")).dropDuplicates(key)
+        tiles.select(*key, "height", "width", F.size("values").alias("n_values")).dropDuplicates(key),
+        "tile_index",
     )
 
 
@@ -155,7 +156,7 @@ def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int
     """
     index = tile_index(tiles)
     choice = layer_select(index)
-    granules = checkpointed(usable_granules(index, axes, attrs, choice))
+    granules = checkpointed(usable_granules(index, axes, attrs, choice), "usable_granules")
     chosen = choice.join(granules.select("granule_id"), "granule_id", "left_semi")
     selected = index.join(chosen, ["granule_id", "layer", "pol"], "left_semi")
 

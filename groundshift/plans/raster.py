@@ -83,7 +83,7 @@ def granule_cells(archive: Archive, granules: DataFrame | None = None) -> tuple[
         axes = join_small(axes, keys, "granule_id", "left_semi")
         attrs = join_small(attrs, keys, "granule_id", "left_semi")
     pixels = ops.displacement_pixels(tiles, axes, attrs)
-    return checkpointed(grid_ops.grid_median(grid_ops.grid_snap(pixels))), attrs
+    return checkpointed(grid_ops.grid_median(grid_ops.grid_snap(pixels)), "cells"), attrs
 
 
 def temporal_baseline(spark, tables_dir) -> DataFrame:

@@ -51,12 +51,15 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/groundshift/{job}/{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table below the shared folder and reading it back.
+
+    The plan runs once (an RDD checkpoint of an unpersisted plan would run it twice: once to count, once to
+    write), the written files survive executor loss, and downstream stages read a small, column-pruned table.
+    """
+    path = fresh_output_dir(df.sparkSession, f"checkpoints/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
