@@ -223,15 +223,7 @@ def hotspot_publish_job(
 
     if with_metadata:
         meta_path = f"{root}/metadata"
-        attrs = archive.granule_attrs
-        ident = attr_ops.identification_extract(attrs)
-        docs = metadata_documents(
-            attrs.select("granule_id", "source_file"),
-            ident,
-            fp.footprint_vertices(ident),
-            attr_ops.qa_stats_collect(attrs),
-        )
-        write_json_lines(docs.drop("granule_id"), meta_path)
+        write_json_lines(metadata_documents_of(archive).drop("granule_id"), meta_path)
         written.append(("metadata", meta_path, spark.read.json(meta_path)))
 
     parts = [
@@ -242,3 +234,22 @@ def hotspot_publish_job(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def metadata_documents_of(archive: Archive) -> DataFrame:
+    """One metadata document per granule with identification, read from the granule attributes."""
+    attrs = archive.granule_attrs
+    ident = attr_ops.identification_extract(attrs)
+    return metadata_documents(
+        attrs.select("granule_id", "source_file"), ident, fp.footprint_vertices(ident), attr_ops.qa_stats_collect(attrs)
+    )
+
+
+def metadata_pipeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one JSON metadata document per granule (identification, footprint, QA statistics) and return the
+    documents read back, with ``granule_id``. Granules without identification are left out, as
+    ``identification_rejects`` reports."""
+    path = out_dir or fresh_output_dir(spark, "metadata")
+    docs = metadata_documents_of(Archive(spark, tables_dir))
+    write_json_lines(docs, path)
+    return spark.read.schema(docs.schema).json(path)

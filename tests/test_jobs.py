@@ -57,3 +57,18 @@ def test_publish_job_outputs(spark):
     docs = spark.read.json(f"{out}/metadata")
     assert rows["metadata"] == docs.count()
     assert {"source_file", "identification", "boundingPolygonLatLon"} <= set(docs.columns)
+
+
+def test_metadata_pipeline_round_trips(spark):
+    folder = f"{data_root()}/sf0.01"
+    out = tempfile.mkdtemp(prefix="meta-") + "/out"
+    got = jobs.metadata_pipeline(spark, folder, out_dir=out)
+    want = jobs.metadata_documents_of(Archive(spark, folder))
+    assert spark_rows(got) == spark_rows(want)
+    from groundshift.plans import attributes
+
+    ident = attributes.identification_extract(spark, folder).select("granule_id")
+    assert got.select("granule_id").distinct().count() == ident.count()
+    vertices = attributes.footprint_vertices(spark, folder).groupBy("granule_id").count()
+    sizes = got.select("granule_id", F.size("boundingPolygonLatLon").alias("count"))
+    assert spark_rows(sizes.join(vertices, "granule_id", "left_semi")) == spark_rows(vertices)
