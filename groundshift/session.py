@@ -59,7 +59,7 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     path = fresh_output_dir(df.sparkSession, f"checkpoints/{name}")
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
