@@ -17,7 +17,8 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 INGEST_TEXT_FIELDS = ("granuleId", "missionId", "productType")
 INGEST_INT_FIELDS = ("trackNumber", "frameNumber", "absoluteOrbitNumber")
 
-# Defaults of the product title: mission, product type and radar band.
+# Defaults of the product title when a document leaves them out: the mission whose L-band level-2 granules
+# the archive holds, the product level and the radar band.
 DEFAULT_MISSION = "NISAR"
 DEFAULT_PRODUCT_TYPE = "L2"
 DEFAULT_BAND = "L"
