@@ -144,15 +144,17 @@ def _axis_arrays(geoms: DataFrame, axes: DataFrame, granules: DataFrame, axis: s
     return pieces.select("granule_id", F.col("o").alias(origin), F.col("len").alias(length), dense.alias(f"{axis}s"))
 
 
-def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Phase tile frames, the de-duplicated coherence tiles, and the granules whose coherence is not aligned.
+def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> DataFrame:
+    """Phase tile frames: one row per selected phase tile of a usable granule, with its pixels' coherence.
 
-    Frames hold one row per selected phase tile of a usable granule, with everything its pixels need:
-    granule_id, row0, col0, height, width, phase_values, coh_values (NULL unless a coherence tile of the same
-    geometry exists), aligned, has_coherence, xs, ys, epsg, supported.
+    Frames hold everything a tile's pixels need: granule_id, row0, col0, height, width, phase_values,
+    coh_values, aligned, has_coherence, xs, ys, epsg, supported. ``coh_values`` lies on the phase tile's grid:
+    the coherence tile of the same geometry when there is one, otherwise values gathered from the coherence
+    tiles that overlap it; NULL when the granule has no coherence layer.
 
-    Every decision is taken on the tile index (metadata only); the arrays are read once per layer, de-duplicated
-    and joined on the tile key, which the de-duplication already partitions by, so the join adds no shuffle.
+    Every decision is taken on the tile index (metadata only). The phase arrays are read once, de-duplicated and
+    joined on the tile key, which the de-duplication already partitions by. Coherence of another tiling is laid
+    onto the phase grid at tile level, so no pixel-level join is needed.
     """
     index = tile_index(tiles)
     choice = layer_select(index)
@@ -177,7 +179,10 @@ def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int
             "supported", "has_coherence", F.coalesce(same_shape, F.lit(False)).alias("aligned"),
         )
     )
-    misaligned = meta.filter(F.col("has_coherence") & ~F.col("aligned")).select("granule_id").distinct()
+    targets = meta.filter(F.col("has_coherence") & ~F.col("aligned")).select(
+        *TILE_KEY, F.col("m_height").alias("height"), F.col("m_width").alias("width")
+    )
+    misaligned = targets.select("granule_id").distinct()
 
     sel = join_small(tiles, chosen, ["granule_id", "layer", "pol"], "left_semi")
     phase = (
@@ -190,16 +195,77 @@ def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int
         .dropDuplicates(TILE_KEY)
         .select(*TILE_KEY, F.col("height").alias("c_height"), F.col("width").alias("c_width"), F.col("values").alias("c_values"))
     )
+    retiled = _coherence_on_phase_grid(
+        targets,
+        coh_geoms.join(misaligned, "granule_id", "left_semi"),
+        coh.join(misaligned, "granule_id", "left_semi"),
+        block,
+    )
     joined = (
         phase.join(coh, TILE_KEY, "left")
+        .join(retiled, TILE_KEY, "left")
         .join(meta, TILE_KEY)
         .filter((F.col("m_height") == F.col("height")) & (F.col("m_width") == F.col("width")))
     )
+    coherence = F.when(F.col("aligned"), F.col("c_values")).when(F.col("has_coherence"), F.col("retiled"))
     return joined.select(
-        *TILE_KEY, "height", "width", "phase_values",
-        F.when(F.col("aligned"), F.col("c_values")).alias("coh_values"),
+        *TILE_KEY, "height", "width", "phase_values", coherence.alias("coh_values"),
         "aligned", "has_coherence", "xs", "ys", "epsg", "supported",
-    ), coh, misaligned
+    )
+
+
+def _coherence_on_phase_grid(targets: DataFrame, coh_geoms: DataFrame, coh: DataFrame, block: int) -> DataFrame:
+    """Per target phase tile: the coherence values of its pixels, taken from coherence tiles of another tiling.
+
+    ``targets`` are phase tiles (granule_id, row0, col0, height, width) whose coherence tile does not share
+    their geometry; ``coh_geoms`` and ``coh`` are the coherence tiles of the same granules, without and with
+    values. Overlapping pairs are found on metadata with a bucketed equi-join (each pair kept only in the block
+    holding the top-left corner of the overlap), the few overlapping coherence tiles of each phase tile are
+    gathered, and the array is laid out on the phase tile's grid. Pixels no coherence tile covers are NULL.
+    """
+
+    def in_blocks(df: DataFrame, r0: str, c0: str, h: str, w: str) -> DataFrame:
+        by = F.sequence(F.floor(F.col(r0) / block), F.floor((F.col(r0) + F.col(h) - 1) / block))
+        bx = F.sequence(F.floor(F.col(c0) / block), F.floor((F.col(c0) + F.col(w) - 1) / block))
+        return df.filter((F.col(h) > 0) & (F.col(w) > 0)).withColumn("by", F.explode(by)).withColumn("bx", F.explode(bx))
+
+    t = in_blocks(targets, "row0", "col0", "height", "width")
+    c = in_blocks(
+        coh_geoms.select("granule_id", F.col("row0").alias("c_row0"), F.col("col0").alias("c_col0"), "c_height", "c_width"),
+        "c_row0", "c_col0", "c_height", "c_width",
+    )
+    top = F.greatest(F.col("row0"), F.col("c_row0"))
+    left = F.greatest(F.col("col0"), F.col("c_col0"))
+    overlap = (top < F.least(F.col("row0") + F.col("height"), F.col("c_row0") + F.col("c_height"))) & (
+        left < F.least(F.col("col0") + F.col("width"), F.col("c_col0") + F.col("c_width"))
+    )
+    pairs = (
+        t.join(c, ["granule_id", "by", "bx"])
+        .filter(overlap & (F.floor(top / block) == F.col("by")) & (F.floor(left / block) == F.col("bx")))
+        .select(*TILE_KEY, "height", "width", "c_row0", "c_col0")
+    )
+    values = coh.select("granule_id", F.col("row0").alias("c_row0"), F.col("col0").alias("c_col0"), "c_height", "c_width", "c_values")
+    piece = F.struct(
+        F.col("c_row0").alias("r0"), F.col("c_col0").alias("c0"),
+        F.col("c_height").alias("h"), F.col("c_width").alias("w"), F.col("c_values").alias("v"),
+    )
+    pieces = (
+        pairs.join(values, ["granule_id", "c_row0", "c_col0"])
+        .groupBy(*TILE_KEY, "height", "width")
+        .agg(F.collect_list(piece).alias("pieces"))
+    )
+
+    def at(k: Column) -> Column:
+        r = F.col("row0") + F.floor(k / F.col("width"))
+        c_ = F.col("col0") + k % F.col("width")
+        hit = F.get(
+            F.filter("pieces", lambda p: (p["r0"] <= r) & (r < p["r0"] + p["h"]) & (p["c0"] <= c_) & (c_ < p["c0"] + p["w"])),
+            0,
+        )
+        return F.get(hit["v"], ((r - hit["r0"]) * hit["w"] + (c_ - hit["c0"])).cast("int"))
+
+    grid = F.transform(F.sequence(F.lit(0), F.col("height") * F.col("width") - 1), at)
+    return pieces.select(*TILE_KEY, grid.alias("retiled"))
 
 
 def _explode(frames: DataFrame, with_coherence: bool) -> DataFrame:
@@ -223,32 +289,15 @@ def _explode(frames: DataFrame, with_coherence: bool) -> DataFrame:
     )
 
 
-def _explode_coherence(coh: DataFrame) -> DataFrame:
-    k = F.col("k")
-    return coh.select("granule_id", "row0", "col0", "c_width", F.posexplode("c_values").alias("k", "coherence")).select(
-        "granule_id",
-        (F.col("row0") + F.floor(k / F.col("c_width"))).cast("int").alias("row"),
-        (F.col("col0") + (k % F.col("c_width"))).cast("int").alias("col"),
-        "coherence",
-    )
-
-
 def located_pixels(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> DataFrame:
-    """Phase pixels with map coordinates, aligned coherence, coherence flag, and the granule's coordinate system."""
-    frames, coh, misaligned = tile_frames(tiles, axes, attrs, block)
-    needs_pixel_join = F.col("has_coherence") & ~F.col("aligned")
-    direct = _explode(frames.filter(~needs_pixel_join), with_coherence=True)
-    odd = frames.filter(needs_pixel_join)
-    odd_coh = _explode_coherence(coh.join(misaligned, "granule_id", "left_semi"))
-    via_pixels = (
-        _explode(odd, with_coherence=False)
-        .drop("coherence")
-        .join(odd_coh, ["granule_id", "row", "col"], "left")
-    )
-    cols = PIXEL_COLUMNS + ["epsg", "supported"]
+    """Phase pixels with map coordinates, aligned coherence, coherence flag, and the granule's coordinate system.
+
+    Every phase tile is exploded once; its coherence already lies on its grid (see :func:`tile_frames`).
+    """
+    frames = tile_frames(tiles, axes, attrs, block)
     return (
-        direct.select(*cols)
-        .unionByName(via_pixels.select(*cols))
+        _explode(frames, with_coherence=True)
+        .select(*PIXEL_COLUMNS, "epsg", "supported")
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     )
 

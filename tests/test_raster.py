@@ -27,3 +27,33 @@ CASES = [
 def test_raster_query_matches_sql(spark, name, query, sql, scale):
     folder = f"{data_root()}/{scale}"
     assert_same(query(spark, folder), duck(folder), sql)
+
+
+def test_coherence_of_another_tiling_lies_on_phase_pixels(spark):
+    from groundshift.operators import raster as ops
+
+    # Made-up granule: a 6 x 8 grid, phase in 3 x 4 tiles, coherence in 2 x 8 strips with the last strip missing,
+    # one strip delivered twice.
+    tiles = []
+    for r0 in (0, 3):
+        for c0 in (0, 4):
+            vals = [float((r0 + i) * 10 + (c0 + j) + 1) for i in range(3) for j in range(4)]
+            tiles.append(("g", "phase", "HH", r0, c0, 3, 4, vals))
+    for r0 in (0, 2):
+        vals = [((r0 + i) * 8 + j) / 100.0 for i in range(2) for j in range(8)]
+        tiles.append(("g", "coherence", "VV", r0, 0, 2, 8, vals))
+    tiles.append(tiles[-1])
+    tiles_df = spark.createDataFrame(
+        tiles, "granule_id string, layer string, pol string, row0 int, col0 int, height int, width int, values array<double>"
+    )
+    axes = spark.createDataFrame(
+        [("g", "", "x", 0, [float(j) for j in range(8)]), ("g", "", "y", 0, [float(-i) for i in range(6)])],
+        "granule_id string, pol string, axis string, start int, coords array<double>",
+    )
+    attrs = spark.createDataFrame([], "granule_id string, source_file string, path string, raw array<binary>")
+    got = {(r.row, r.col): (r.phase, r.coherence) for r in ops.raster_to_pixels(tiles_df, axes, attrs).collect()}
+    want = {
+        (i, j): (float(i * 10 + j + 1), (i * 8 + j) / 100.0 if i < 4 else None)
+        for i in range(6) for j in range(8)
+    }
+    assert got == want

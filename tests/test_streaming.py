@@ -99,3 +99,13 @@ def test_grid_refresh_stream_matches_batch_rows(spark):
     cells, attrs = granule_cells(archive, asset_manifest(listed))
     want = labelled_grid_rows(cells, attrs, archive.boundaries, SOURCE_LABEL, AS_OF, "as_of").select(*got.columns)
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["catalog_upsert_stream", "hotspot_feed_stream"])
+def test_stream_result_matches_sql(spark, scale, name):
+    from .compare import assert_same, duck
+
+    folder = f"{data_root()}/{scale}"
+    sql = {"catalog_upsert_stream": streaming.CATALOG_UPSERT_STREAM_SQL, "hotspot_feed_stream": streaming.HOTSPOT_FEED_STREAM_SQL}[name]
+    assert_same(getattr(streaming, name)(spark, folder), duck(folder), sql)
