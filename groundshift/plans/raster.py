@@ -78,7 +78,7 @@ def granule_cells(archive: Archive, granules: DataFrame | None = None) -> tuple[
     """
     tiles, axes, attrs = archive.raster_tiles, archive.raster_axes, archive.granule_attrs
     if granules is not None:
-        keys = granules.select("granule_id").distinct()
+        keys = checkpointed(granules.select("granule_id").distinct(), "granules")
         tiles = join_small(tiles, keys, "granule_id", "left_semi")
         axes = join_small(axes, keys, "granule_id", "left_semi")
         attrs = join_small(attrs, keys, "granule_id", "left_semi")
