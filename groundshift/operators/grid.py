@@ -19,6 +19,8 @@ from groundshift.functions.dates import parse_ymd
 GRID_DEG = 0.9
 MIN_PIXELS = 3
 DAYS_PER_YEAR = 365.25
+# How much finer than the requested rank error the per-cell quantile sketch is built.
+SKETCH_ACCURACY_FACTOR = 4.0
 
 
 def _centre(index: str, g: float):
@@ -47,9 +49,11 @@ def grid_median(snapped: DataFrame, min_pixels: int = MIN_PIXELS, g: float = GRI
 def approx_cell_median(snapped: DataFrame, min_pixels: int = MIN_PIXELS, eps: float = 0.01) -> DataFrame:
     """Per cell, a value whose rank is within ``eps * n`` of the median rank, from a mergeable quantile sketch.
 
-    The sketch has a fixed size per cell and merges map-side, so no cell's values are ever gathered.
+    The sketch has a fixed size per cell and merges map-side, so no cell's values are ever gathered. Its
+    accuracy is set four times finer than ``eps``: merging partial sketches from several tasks adds their
+    errors, and the quantile position itself can sit half a rank from (n + 1) / 2.
     """
-    accuracy = max(1, int(math.ceil(1.0 / eps)))
+    accuracy = max(1, int(math.ceil(SKETCH_ACCURACY_FACTOR / eps)))
     return (
         snapped.groupBy("granule_id", "iy", "ix")
         .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("disp_mm", 0.5, accuracy).alias("disp_mm_approx"))

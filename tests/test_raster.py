@@ -57,3 +57,22 @@ def test_coherence_of_another_tiling_lies_on_phase_pixels(spark):
         for i in range(6) for j in range(8)
     }
     assert got == want
+
+
+@pytest.mark.parametrize("eps", [0.01, 0.2])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_cell_median_rank_error(spark, scale, eps):
+    folder = f"{data_root()}/{scale}"
+    snapped = q.grid_snap(spark, folder)
+    values = {}
+    for r in snapped.select("granule_id", "iy", "ix", "disp_mm").collect():
+        values.setdefault((r.granule_id, r.iy, r.ix), []).append(r.disp_mm)
+    got = {(r.granule_id, r.iy, r.ix): (r.n, r.disp_mm_approx) for r in q.approx_cell_median(spark, folder, eps=eps).collect()}
+    assert set(got) == {k for k, v in values.items() if len(v) >= 3}
+    for key, (n, v) in got.items():
+        ordered = sorted(values[key])
+        assert n == len(ordered)
+        ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
+        assert ranks, f"{key}: {v} is not a value of the cell"
+        target = (n + 1) / 2
+        assert min(abs(r - target) for r in ranks) <= eps * n + 0.5
