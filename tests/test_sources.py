@@ -84,3 +84,49 @@ def test_geojson_boundaries_feed_the_containment_join(spark):
     pts = spark.createDataFrame([(0.5, 0.5), (2.0, 2.0), (11.0, 11.0), (20.7, 20.2)], "lat double, lon double")
     got = {(r.lat, r.lon): r.name for r in point_in_polygon_join(pts, layer, "county").collect()}
     assert got == {(0.5, 0.5): "Holed County", (2.0, 2.0): None, (11.0, 11.0): "Split County", (20.7, 20.2): None}
+
+
+def test_granule_files_to_tiles_and_axes(spark):
+    import numpy as np
+
+    from groundshift.sources import granules
+
+    out = _folder()
+    # Made-up granules: one with HH phase and VV coherence, one with only an ungrouped phase layer.
+    rng = np.random.default_rng(7)
+    arrays = {
+        "g1": {
+            granules.dataset_path("HH", "unwrappedPhase"): rng.normal(size=(7, 10)).astype(np.float32),
+            granules.dataset_path("VV", "coherenceMagnitude"): rng.uniform(size=(7, 10)).astype(np.float32),
+            granules.dataset_path("HH", "xCoordinates"): np.arange(10, dtype=np.float64) * 80.0,
+            granules.dataset_path("HH", "yCoordinates"): np.arange(7, dtype=np.float64) * -80.0,
+        },
+        "g2": {granules.dataset_path("", "unwrappedPhase"): rng.normal(size=(3, 5))},
+    }
+    rows = []
+    for gid, datasets in arrays.items():
+        path = os.path.join(out, f"{gid}.npz")
+        np.savez(path, **datasets)
+        rows.append((gid, path))
+    manifest = spark.createDataFrame(rows, "granule_id string, path string")
+
+    got = {(r.granule_id, r.layer, r.pol, r.row0, r.col0): (r.height, r.width, list(r.values))
+           for r in granules.read_granule_tiles(manifest, tile=4).collect()}
+    want = {}
+    for gid, datasets in arrays.items():
+        for name, arr in datasets.items():
+            if arr.ndim != 2:
+                continue
+            layer = "phase" if name.endswith("unwrappedPhase") else "coherence"
+            pol = name.split("/")[-2] if name.split("/")[-2] in ("HH", "VV") else ""
+            for r0 in range(0, arr.shape[0], 4):
+                for c0 in range(0, arr.shape[1], 4):
+                    block = arr[r0:r0 + 4, c0:c0 + 4].astype(np.float64)
+                    want[(gid, layer, pol, r0, c0)] = (block.shape[0], block.shape[1], block.ravel().tolist())
+    assert got == want
+
+    axes = {(r.granule_id, r.pol, r.axis): (r.start, list(r.coords)) for r in granules.read_granule_axes(manifest).collect()}
+    assert axes == {
+        ("g1", "HH", "x"): (0, [j * 80.0 for j in range(10)]),
+        ("g1", "HH", "y"): (0, [i * -80.0 for i in range(7)]),
+    }
