@@ -214,3 +214,19 @@ SELECT line_no, coalesce(record_id, '') AS record_id, coalesce(location_name, ''
        coalesce(source_url, '') AS source_url, coalesce(observation_notes, '') AS observation_notes
 FROM hotspot_feed WHERE feed = 'curated'
 """
+
+
+def published_hotspot_report(
+    spark, tables_dir, feed_name: str = "curated", region: str = REGION, unit: str = "cm", out_dir: str | None = None
+) -> DataFrame:
+    """Publish one feed as the hotspot CSV, then load that file as the map does and build the ranked report.
+
+    The CSV is written with the published 14 columns, read back with every field as text, normalised,
+    classified and ranked; so the report shows exactly what a reader of the published file sees.
+    """
+    from groundshift.sources.files import read_hotspot_csv
+
+    path = out_dir or fresh_output_dir(spark, "published_hotspots")
+    write_csv(ops.hotspot_conform(_feed(spark, tables_dir), feed_name).drop("line_no"), path)
+    loaded = read_hotspot_csv(spark, path, feed_name, 1)
+    return ops.hotspot_report(ops.normalize_observations(loaded), region, unit)

@@ -109,3 +109,19 @@ def test_rank_and_regions_are_dense(spark):
     assert regions == [(1, "R0"), (2, "R1"), (3, "R2"), (4, "R3"), (5, "R4")]
     extent = ops.selection_extent(ops.region_filter(obs, "nowhere")).collect()[0]
     assert extent.n == 0 and extent.lat_min is None
+
+
+def test_published_report_matches_report_of_the_feed(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from groundshift.operators import observations as ops
+    from groundshift.sources.tables import Archive
+
+    folder = f"{data_root()}/sf0.01"
+    got = q.published_hotspot_report(spark, folder, out_dir=tempfile.mkdtemp(prefix="pub-") + "/csv")
+    feed = Archive(spark, folder).hotspot_feed.filter(F.col("feed") == "curated")
+    want = ops.hotspot_report(ops.normalize_observations(feed), "all", "cm")
+    cols = [c for c in got.columns if c not in ("line_no", "rank")]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
