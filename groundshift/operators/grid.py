@@ -184,3 +184,40 @@ def observations_as_grid_rows(obs: DataFrame, season: str = "annual") -> DataFra
         F.lit("").alias("sec_date"),
         F.lit(None).cast("int").alias("baseline_days"),
     )
+
+
+def grid_median_sorted(snapped: DataFrame, min_pixels: int = MIN_PIXELS, g: float = GRID_DEG) -> DataFrame:
+    """Exact per-cell median and count like :func:`grid_median`, without holding any cell in one task.
+
+    Pixels are sorted globally by (granule_id, iy, ix, disp_mm); range partitioning splits a hot cell's values
+    across many tasks. Each row gets its global position, each cell its first position and count (a partial
+    aggregate), and the one or two middle positions of each cell are picked with a join on the position,
+    a key that is unique per row and so cannot skew. The positioned pixels are written once to the shared
+    folder, since three steps read them. Use this for grids whose cells may hold more values than one
+    task can buffer; :func:`grid_median` is cheaper otherwise.
+    """
+    from groundshift.operators.ordering import with_position
+    from groundshift.session import checkpointed
+
+    order = [F.col("granule_id").asc(), F.col("iy").asc(), F.col("ix").asc(), F.col("disp_mm").asc()]
+    positioned = checkpointed(
+        with_position(snapped.select("granule_id", "iy", "ix", "disp_mm"), order, "pos", position_type="long"),
+        "sorted_pixels",
+    )
+    cells = (
+        positioned.groupBy("granule_id", "iy", "ix")
+        .agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") >= min_pixels)
+    )
+    middle = cells.select(
+        "granule_id", "iy", "ix", "n",
+        F.explode(F.array_distinct(F.array(
+            F.col("first") + F.floor((F.col("n") - 1) / 2), F.col("first") + F.floor(F.col("n") / 2)
+        ))).alias("pos"),
+    )
+    picked = positioned.select("pos", "disp_mm").join(middle, "pos")
+    return (
+        picked.groupBy("granule_id", "iy", "ix", "n")
+        .agg(F.avg("disp_mm").alias("disp_mm"))
+        .select("granule_id", "iy", "ix", _centre("iy", g).alias("lat"), _centre("ix", g).alias("lon"), "disp_mm", "n")
+    )

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``, which must be a total order.
+def with_position(df: DataFrame, order: list[Column], name: str = "position", position_type: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``.
 
-    Equal positions never repeat and no position is skipped.
+    Equal positions never repeat and no position is skipped. When ``order`` is not total, rows that tie take
+    consecutive positions in an unspecified order. ``position_type`` is ``int`` or, for more than 2^31 rows,
+    ``long``.
     """
     ranked = (
         df.orderBy(*order)
@@ -30,6 +32,6 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
     return (
         ranked.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast(position_type))
         .drop("_pid", "_mid", "_local", "_offset")
     )

@@ -60,8 +60,17 @@ def grid_snap(spark, tables_dir, g: float = grid_ops.GRID_DEG) -> DataFrame:
     return grid_ops.grid_snap(coherence_filter(spark, tables_dir), g)
 
 
-def grid_median(spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS, g: float = grid_ops.GRID_DEG) -> DataFrame:
-    return grid_ops.grid_median(grid_snap(spark, tables_dir, g), min_pixels, g)
+def grid_median(
+    spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS, g: float = grid_ops.GRID_DEG, method: str = "hash"
+) -> DataFrame:
+    """Exact per-cell medians. ``method="hash"`` buffers each cell in one task (cells of one scene in one grid
+    square); ``method="sorted"`` never holds a cell in one task, for very dense cells, at the cost of a global sort."""
+    snapped = grid_snap(spark, tables_dir, g)
+    if method == "sorted":
+        return grid_ops.grid_median_sorted(snapped, min_pixels, g)
+    if method != "hash":
+        raise ValueError(f"method must be 'hash' or 'sorted', not {method!r}")
+    return grid_ops.grid_median(snapped, min_pixels, g)
 
 
 def approx_cell_median(spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS, eps: float = 0.01) -> DataFrame:

@@ -76,3 +76,24 @@ def test_approx_cell_median_rank_error(spark, scale, eps):
         assert ranks, f"{key}: {v} is not a value of the cell"
         target = (n + 1) / 2
         assert min(abs(r - target) for r in ranks) <= eps * n + 0.5
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sorted_median_equals_hash_median(spark, scale):
+    from .compare import spark_rows
+
+    folder = f"{data_root()}/{scale}"
+    assert spark_rows(q.grid_median(spark, folder, method="sorted")) == spark_rows(q.grid_median(spark, folder))
+
+
+def test_sorted_median_splits_a_hot_cell(spark):
+    from groundshift.operators import grid as grid_ops
+
+    # Made-up pixels: one hot cell with an even count and ties, a cell with an odd count, one below support.
+    hot = [("g", 1, 1, float(v % 97) - 40.0) for v in range(20000)]
+    rows = hot + [("g", 2, 2, 3.0), ("g", 2, 2, 1.0), ("g", 2, 2, 2.0), ("h", 1, 1, 5.0), ("h", 1, 1, 6.0)]
+    snapped = spark.createDataFrame(rows, "granule_id string, iy long, ix long, disp_mm double").repartition(8)
+    got = {(r.granule_id, r.iy, r.ix): (r.disp_mm, r.n) for r in grid_ops.grid_median_sorted(snapped).collect()}
+    ordered = sorted(v for *_, v in hot)
+    want_hot = (ordered[9999] + ordered[10000]) / 2
+    assert got == {("g", 1, 1): (want_hot, 20000), ("g", 2, 2): (2.0, 3)}
