@@ -8,7 +8,8 @@ scene metadata, as composable ``DataFrame -> DataFrame`` operators.
 Layout:
 
 * ``functions``  column expressions (dates, rates, labels, text decoding)
-* ``sources``    table readers and the CSV / JSON sinks
+* ``sources``    table readers, raw file readers (catalog pages, CSV feeds, GeoJSON boundaries, sidecar and
+                 granule files) and the CSV / JSON sinks
 * ``operators``  relational operators over whole tables
 * ``plans``      named queries and jobs that read a folder of tables
 * ``streaming``  incremental forms of the catalog, feed and grid jobs
