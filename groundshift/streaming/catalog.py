@@ -1,99 +1,75 @@
 """Current catalog from a stream of listings: per granule, the listing ingested last.
 
-The current table is split into hash buckets of ``granule_id``. Each micro-batch merges its listings only
-into the buckets they touch: it reads the latest version of each touched bucket, keeps the newest listing per
-granule with the same grouped maximum as :func:`current_listings`, and writes new versions of those buckets
-under a folder named after the batch id. A bucket's current content is its version from the latest batch
-that touched it, so a batch costs its own size plus the buckets it touches, not the whole table. The result
-does not depend on arrival order or batch size, and a replayed batch rewrites exactly its own folder.
+Each micro-batch writes only its own listings, reduced to the newest per granule, as a delta named after the
+batch id; every ``compact_every`` batches the latest base and the deltas after it are merged into a new base.
+The current catalog is the latest base plus the deltas after it, reduced with the same grouped maximum as
+:func:`current_listings`. A batch therefore costs its own size (plus, at a compaction, one pass over the
+catalog), the result does not depend on arrival order or batch size, and a replayed batch rewrites exactly
+the folders it wrote before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from groundshift.operators.catalog import CATALOG_COLUMNS, current_listings
 from groundshift.plans.catalog import CURRENT_LISTINGS_SQL
 from groundshift.sources.tables import table_path
-from groundshift.streaming.runner import (
-    batch_folder, file_stream, list_batches, list_subfolders, run_until_caught_up, stream_root,
-)
+from groundshift.streaming.runner import batch_folder, file_stream, list_batches, run_until_caught_up, stream_root
 
-# Hash buckets of the current table; a batch rewrites only the buckets its granules fall in.
-DEFAULT_BUCKETS = 256
+# Batches between two compactions of the deltas into a new base.
+DEFAULT_COMPACT_EVERY = 16
 
 
-def bucket_of(buckets: int):
-    return F.pmod(F.xxhash64("granule_id"), F.lit(buckets)).cast("int")
+def _current_parts(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
+    """Folders whose union holds the current catalog after batch ``upto`` (after every batch when None)."""
+    keep = lambda b: upto is None or b <= upto
+    bases = [b for b in list_batches(spark, f"{root}/bases") if keep(b)]
+    base = bases[-1] if bases else -1
+    parts = [batch_folder(f"{root}/bases", base)] if bases else []
+    parts += [batch_folder(f"{root}/deltas", b) for b in list_batches(spark, f"{root}/deltas") if keep(b) and b > base]
+    return parts
 
 
-def latest_bucket_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
-    """Folder of each bucket's newest version, from batches before ``before`` (all batches when None)."""
-    latest: dict[int, str] = {}
-    for b in list_batches(spark, f"{root}/current"):
-        if before is not None and b >= before:
-            continue
-        folder = batch_folder(f"{root}/current", b)
-        for name in list_subfolders(spark, folder, "bucket="):
-            latest[int(name.split("=", 1)[1])] = f"{folder}/{name}"
-    return latest
+def _merged(spark: SparkSession, parts: list[str], schema) -> DataFrame:
+    return current_listings(spark.read.schema(schema).parquet(*parts)).select(*CATALOG_COLUMNS)
 
 
-def merge_listings(spark: SparkSession, root: str, buckets: int):
-    """A ``foreachBatch`` handler that merges a batch into new versions of the buckets it touches."""
+def merge_listings(spark: SparkSession, root: str, compact_every: int):
+    """A ``foreachBatch`` handler writing the batch's delta and, every ``compact_every`` batches, a new base."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        listings = batch.select(*CATALOG_COLUMNS).withColumn("bucket", bucket_of(buckets))
-        # At most ``buckets`` small integers reach the driver.
-        touched = {r.bucket for r in listings.select("bucket").distinct().collect()}
-        earlier = latest_bucket_versions(spark, root, before=batch_id)
-        paths = [earlier[b] for b in sorted(touched) if b in earlier]
-        merged = listings.drop("bucket")
-        if paths:
-            merged = spark.read.schema(merged.schema).parquet(*paths).select(*CATALOG_COLUMNS).unionByName(merged)
-        (
-            current_listings(merged)
-            .select(*CATALOG_COLUMNS)
-            .withColumn("bucket", bucket_of(buckets))
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(batch_folder(f"{root}/current", batch_id))
-        )
+        delta = current_listings(batch.select(*CATALOG_COLUMNS)).select(*CATALOG_COLUMNS)
+        delta.write.mode("overwrite").parquet(batch_folder(f"{root}/deltas", batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            parts = _current_parts(spark, root, upto=batch_id)
+            _merged(spark, parts, delta.schema).write.mode("overwrite").parquet(batch_folder(f"{root}/bases", batch_id))
 
     return handle
 
 
-def current_catalog(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """The current catalog: every bucket's newest version, or None before the first batch."""
-    latest = latest_bucket_versions(spark, root)
-    if not latest:
-        return None
-    return spark.read.schema(schema).parquet(*latest.values()).select(*CATALOG_COLUMNS)
-
-
 def catalog_upsert_stream(
     spark: SparkSession,
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
     files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> DataFrame:
     """Run the catalog stream until it has read every arrived file, and return the current catalog.
 
     ``source`` is the folder (or file) listings arrive in; by default the archive's ``catalog_entries``.
-    ``out_dir`` holds the checkpoint and the bucket versions; calling again with the same ``out_dir`` resumes
-    after the last committed batch. ``buckets`` must stay the same for one ``out_dir``.
+    ``out_dir`` holds the checkpoint, deltas and bases; calling again with the same ``out_dir`` resumes after
+    the last committed batch.
     """
     root = stream_root(spark, "catalog_upsert", out_dir)
     stream = file_stream(spark, source or table_path(tables_dir, "catalog_entries"), files_per_trigger)
-    run_until_caught_up(stream, merge_listings(spark, root, buckets), f"{root}/checkpoint", "catalog_upsert")
+    run_until_caught_up(stream, merge_listings(spark, root, compact_every), f"{root}/checkpoint", "catalog_upsert")
     schema = stream.select(*CATALOG_COLUMNS).schema
-    current = current_catalog(spark, root, schema)
-    if current is None:
+    parts = _current_parts(spark, root)
+    if not parts:
         return spark.createDataFrame([], schema)
-    return current
+    return _merged(spark, parts, schema)
 
 
 # The final table equals the current listings of the whole table.

@@ -73,12 +73,3 @@ def list_batches(spark: SparkSession, root: str) -> list[int]:
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
-
-def list_subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Names of the folders directly under ``root`` that start with ``prefix``."""
-    path, fs = _filesystem(spark, root)
-    if not fs.exists(path):
-        return []
-    return sorted(
-        st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    )

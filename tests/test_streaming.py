@@ -47,10 +47,10 @@ def test_catalog_upsert_stream_restarts_without_repeats(spark, scale):
     incoming, out = f"{folder}/incoming", f"{folder}/out"
     _move_in(spark, parts[0], incoming)
     _move_in(spark, parts[1], incoming)
-    streaming.catalog_upsert_stream(spark, tables, out_dir=out, source=incoming, files_per_trigger=1).collect()
+    streaming.catalog_upsert_stream(spark, tables, out_dir=out, source=incoming, files_per_trigger=1, compact_every=2).collect()
     _move_in(spark, parts[2], incoming)
-    got = streaming.catalog_upsert_stream(spark, tables, out_dir=out, source=incoming, files_per_trigger=1)
-    again = streaming.catalog_upsert_stream(spark, tables, out_dir=out, source=incoming)
+    got = streaming.catalog_upsert_stream(spark, tables, out_dir=out, source=incoming, files_per_trigger=1, compact_every=2)
+    again = streaming.catalog_upsert_stream(spark, tables, out_dir=out, source=incoming, compact_every=2)
     want = current_listings(spark.read.parquet(f"{tables}/catalog_entries.parquet")).select(*CATALOG_COLUMNS)
     assert got.count() == got.select("granule_id").distinct().count()
     assert spark_rows(got) == spark_rows(want)
