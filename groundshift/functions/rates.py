@@ -53,10 +53,14 @@ def severity_bucket(cm: Column) -> Column:
 
 
 def rate_text(cm: Column, unit: str = "cm") -> Column:
-    """'+1.5 cm/yr' style text: sign from the unrounded value, one decimal rounded half away from zero."""
+    """'+1.5 cm/yr' style text: sign from the unrounded value, one decimal rounded half away from zero.
+
+    ``round`` rounds the number's decimal text, so -3.4499999999999997 gives 3.4; multiplying by ten first
+    would round the product up to exactly 34.5 and give 3.5.
+    """
     if unit not in ("cm", "in"):
         raise ValueError(f"unit must be 'cm' or 'in', not {unit!r}")
     v = cm / F.lit(CM_PER_INCH) if unit == "in" else cm
-    magnitude = F.floor(F.abs(v) * F.lit(10.0) + F.lit(0.5)) / F.lit(10.0)
+    magnitude = F.round(F.abs(v), 1)
     sign = F.when(v > 0, F.lit("+")).when(v < 0, F.lit("-")).otherwise(F.lit(""))
     return F.concat(sign, F.format_string("%.1f", magnitude), F.lit(f" {unit}/yr"))

@@ -153,7 +153,7 @@ SELECT line_no, cm, {_DIRECTION} AS direction, CAST({_BUCKET} AS INTEGER) AS sev
 """
 
 _RATE_TEXT = ("(CASE WHEN cm > 0 THEN '+' WHEN cm < 0 THEN '-' ELSE '' END) || "
-              "printf('%.1f', floor(abs(cm) * 10.0 + 0.5) / 10.0) || ' cm/yr'")
+              "printf('%.1f', round(CAST(CAST(abs(cm) AS VARCHAR) AS DECIMAL(38, 20)), 1)) || ' cm/yr'")
 
 RATE_LABEL_SQL = f"""
 SELECT line_no, {_RATE_TEXT} AS rate_text FROM ({SOURCE_FAILOVER_SQL})

@@ -125,3 +125,39 @@ def test_published_report_matches_report_of_the_feed(spark):
     want = ops.hotspot_report(ops.normalize_observations(feed), "all", "cm")
     cols = [c for c in got.columns if c not in ("line_no", "rank")]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_rate_text_rounds_the_decimal_value(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from groundshift.functions.rates import rate_text
+
+    # Made-up rates next to rounding ties, a zero, a tiny negative and the documented example.
+    values = [-3.4499999999999997, 3.45, 0.05, 0.25, -33.02, 0.0, -1e-9, 14.95, 2.675]
+    df = spark.createDataFrame([(v,) for v in values], "cm double")
+    got = [r.t for r in df.select(rate_text(df.cm).alias("t")).collect()]
+    want = []
+    for v in values:
+        mag = Decimal(repr(abs(v))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        want.append(f"{'+' if v > 0 else '-' if v < 0 else ''}{mag} cm/yr")
+    assert got == want
+    assert got[4] == "-33.0 cm/yr" and got[6] == "-0.0 cm/yr"
+
+
+def test_labels_match_python_at_scale(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    folder = f"{data_root()}/sf0.1"
+    src = {r.line_no: r for r in q.source_failover(spark, folder).collect()}
+    for unit in ("cm", "in"):
+        got = {r.line_no: r.rate_text for r in q.rate_label(spark, folder, unit=unit).collect()}
+        for line_no, r in src.items():
+            v = r.cm if unit == "cm" else r.cm / 2.54
+            mag = Decimal(repr(abs(v))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+            assert got[line_no] == f"{'+' if v > 0 else '-' if v < 0 else ''}{mag} {unit}/yr", (line_no, v)
+    got = {r.line_no: (r.direction, r.severity_bucket) for r in q.severity_class(spark, folder).collect()}
+    for line_no, r in src.items():
+        m = abs(r.cm)
+        want = ("stable", None) if m < 0.2 else (
+            "subsidence" if r.cm < 0 else "uplift", 0 if m < 2 else 1 if m < 7 else 2 if m < 15 else 3)
+        assert got[line_no] == want
