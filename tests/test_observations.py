@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +163,51 @@ def test_labels_match_python_at_scale(spark):
         want = ("stable", None) if m < 0.2 else (
             "subsidence" if r.cm < 0 else "uplift", 0 if m < 2 else 1 if m < 7 else 2 if m < 15 else 3)
         assert got[line_no] == want
+
+
+_LEADING_NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def _python_observations(rows):
+    """Plain-Python reading of the feed: trimmed text, header aliases, numeric prefixes, unit rules."""
+    import math
+
+    def trim(s):
+        return None if s is None else s.strip(" \t\n\r\f")
+
+    def number(s):
+        m = _LEADING_NUMBER.match(s) if s is not None else None
+        return float(m.group(0)) if m else None
+
+    def short(x):
+        return str(int(x)) if x == int(x) and abs(x) < 1e15 else repr(x)
+
+    out = {}
+    for r in rows:
+        pick = lambda a, b: trim(r[a]) if r[a] is not None else trim(r[b])
+        lat, lon = number(pick("latitude", "lat")), number(pick("longitude", "lon"))
+        v = number(pick("subsidence_value", "value"))
+        unit = pick("subsidence_unit", "unit") if (r["subsidence_unit"] is not None or r["unit"] is not None) else "cm/year"
+        if unit.lower() == "mm/interval":
+            days = number(trim(r["baseline_days"]))
+            cm = None if v is None or not days else v / 10 * 365.25 / days
+        else:
+            cm = None if v is None else -abs(v * (2.54 if "in" in unit.lower() else 1.0))
+        if not all(x is not None and math.isfinite(x) for x in (lat, lon, cm)):
+            continue
+        text = lambda c, default="": trim(r[c]) or default
+        out[r["line_no"]] = (
+            text("record_id") or f"{short(lat)},{short(lon)}", text("location_name", "Unknown"), text("admin_level_1"),
+            text("country"), text("area_name"), text("postal_code"), text("source_label", "Dataset"),
+            round(lat, 9), round(lon, 9), round(cm, 9),
+        )
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_normalize_matches_python_reading(spark, scale):
+    folder = f"{data_root()}/{scale}"
+    want = _python_observations(spark.read.parquet(f"{folder}/hotspot_feed.parquet").collect())
+    got = {r.line_no: (r.id, r.place, r.region, r.country, r.area, r.zip, r.source, round(r.lat, 9), round(r.lon, 9), round(r.cm, 9))
+           for r in q.normalize_observations(spark, folder).collect()}
+    assert got == want
