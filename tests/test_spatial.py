@@ -3,7 +3,7 @@ import pytest
 from groundshift.operators import spatial as ops
 from groundshift.plans import spatial as q
 
-from .compare import assert_same, duck
+from .compare import assert_same, duck, spark_rows
 from .conftest import data_root
 
 CASES = [
@@ -49,3 +49,36 @@ def test_containment_edges_holes_overlaps(spark):
         (5.0, 5.0, None),                    # outside everything
         (0.0, 0.9, 1),
     ], key=lambda t: (t[0], t[1], t[2] is None, t[2] or 0))
+
+
+def test_containment_does_not_depend_on_buckets_or_ring_direction(spark):
+    from pyspark.sql import functions as F
+
+    from groundshift.plans import raster
+
+    folder = f"{data_root()}/sf0.01"
+    boundaries = spark.read.parquet(f"{folder}/boundaries.parquet")
+    cells = raster.grid_median(spark, folder).select("lat", "lon")
+    # Extra probe points spread over the boundary area, so the check does not rest on a few cells.
+    probes = spark.range(0, 400).select(
+        (F.lit(24.0) + (F.col("id") % 20) * 1.3).alias("lat"), (F.lit(-125.0) + F.floor(F.col("id") / 20) * 2.9).alias("lon")
+    )
+    points = cells.unionByName(probes)
+    base = spark_rows(ops.point_in_polygon_join(points, boundaries, "county"))
+    reversed_rings = boundaries.withColumn("rings", F.transform("rings", lambda r: F.reverse(r)))
+    for cell_deg, band_deg, polys in [(0.5, 0.1, boundaries), (3.0, 1.0, boundaries), (1.0, 0.25, reversed_rings)]:
+        got = ops.point_in_polygon_join(points, polys, "county", cell_deg=cell_deg, band_deg=band_deg)
+        assert spark_rows(got) == base
+
+
+def test_cell_medians_do_not_depend_on_partitioning(spark):
+    from groundshift.operators import grid as grid_ops
+    from groundshift.operators import raster as raster_ops
+    from groundshift.sources.tables import Archive
+
+    folder = f"{data_root()}/sf0.01"
+    a = Archive(spark, folder)
+    base = spark_rows(grid_ops.grid_median(grid_ops.grid_snap(raster_ops.displacement_pixels(a.raster_tiles, a.raster_axes, a.granule_attrs))))
+    shuffled = a.raster_tiles.repartition(13)
+    got = grid_ops.grid_median(grid_ops.grid_snap(raster_ops.displacement_pixels(shuffled, a.raster_axes.repartition(5), a.granule_attrs, block=7)))
+    assert spark_rows(got) == base
