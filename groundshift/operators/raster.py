@@ -144,7 +144,9 @@ def _axis_arrays(geoms: DataFrame, axes: DataFrame, granules: DataFrame, axis: s
     return pieces.select("granule_id", F.col("o").alias(origin), F.col("len").alias(length), dense.alias(f"{axis}s"))
 
 
-def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> DataFrame:
+def tile_frames(
+    tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK, index: DataFrame | None = None
+) -> DataFrame:
     """Phase tile frames: one row per selected phase tile of a usable granule, with its pixels' coherence.
 
     Frames hold everything a tile's pixels need: granule_id, row0, col0, height, width, phase_values,
@@ -156,7 +158,7 @@ def tile_frames(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int
     joined on the tile key, which the de-duplication already partitions by. Coherence of another tiling is laid
     onto the phase grid at tile level, so no pixel-level join is needed.
     """
-    index = tile_index(tiles)
+    index = tile_index(tiles) if index is None else index
     choice = layer_select(index)
     granules = checkpointed(usable_granules(index, axes, attrs, choice), "usable_granules")
     chosen = choice.join(granules.select("granule_id"), "granule_id", "left_semi")
@@ -289,12 +291,14 @@ def _explode(frames: DataFrame, with_coherence: bool) -> DataFrame:
     )
 
 
-def located_pixels(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> DataFrame:
+def located_pixels(
+    tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK, index: DataFrame | None = None
+) -> DataFrame:
     """Phase pixels with map coordinates, aligned coherence, coherence flag, and the granule's coordinate system.
 
     Every phase tile is exploded once; its coherence already lies on its grid (see :func:`tile_frames`).
     """
-    frames = tile_frames(tiles, axes, attrs, block)
+    frames = tile_frames(tiles, axes, attrs, block, index)
     return (
         _explode(frames, with_coherence=True)
         .select(*PIXEL_COLUMNS, "epsg", "supported")
@@ -346,7 +350,9 @@ def displacement_pixels(
     wavelength: float = L_BAND_WAVELENGTH_M,
     threshold: float = COHERENCE_THRESHOLD,
     block: int = AXIS_BLOCK,
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    """Kept displacement pixels: located, reprojected, converted and masked."""
-    located = located_pixels(tiles, axes, attrs, block)
+    """Kept displacement pixels: located, reprojected, converted and masked. ``index`` is a prebuilt
+    :func:`tile_index` of ``tiles``, for callers that also use it for their own decisions."""
+    located = located_pixels(tiles, axes, attrs, block, index)
     return coherence_filter(valid_pixel_filter(phase_to_displacement(reproject_pixels(located), wavelength)), threshold)

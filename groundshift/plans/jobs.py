@@ -99,23 +99,24 @@ def granule_quarantine(spark: SparkSession, tables_dir: str, product: str = PROD
     listed = current.select("granule_id", F.lit(True).alias("listed"))
     linked = catalog_ops.asset_manifest(current).select("granule_id", F.lit(True).alias("has_link"))
 
-    choice = raster_ops.layer_select(tiles)
+    index = raster_ops.tile_index(tiles)
+    choice = raster_ops.layer_select(index)
     phase = choice.filter(F.col("layer") == "phase").select("granule_id", F.lit(True).alias("has_phase"))
-    shapes = raster_ops.tile_shape_check(tiles, choice).select("granule_id", "n_tiles", "n_bad")
-    geo = attr_ops.georeference_resolve(tiles, axes, attrs).select(
+    shapes = raster_ops.tile_shape_check(index, choice).select("granule_id", "n_tiles", "n_bad")
+    geo = attr_ops.georeference_resolve(index, axes, attrs).select(
         "granule_id", (F.col("x_pol").isNotNull() & F.col("y_pol").isNotNull()).alias("has_axes"), "epsg", "supported"
     )
     # Pixel counts per cell, before the minimum-support filter: their sum is the granule's valid pixels and the
     # cells with enough support are the cells it contributes.
     per_cell = (
-        grid_ops.grid_snap(raster_ops.displacement_pixels(tiles, axes, attrs))
+        grid_ops.grid_snap(raster_ops.displacement_pixels(tiles, axes, attrs, index=index))
         .groupBy("granule_id", "iy", "ix").agg(F.count(F.lit(1)).alias("n"))
     )
     counted = per_cell.groupBy("granule_id").agg(
         F.sum("n").alias("n_valid_pixels"),
         F.count(F.when(F.col("n") >= grid_ops.MIN_PIXELS, 1)).alias("n_cells"),
     )
-    granules = listed.join(tiles.select("granule_id").distinct(), "granule_id", "full")
+    granules = listed.join(index.select("granule_id").distinct(), "granule_id", "full")
     joined = (
         granules.join(linked, "granule_id", "left")
         .join(phase, "granule_id", "left")
