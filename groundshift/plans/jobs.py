@@ -24,7 +24,7 @@ from groundshift.plans.spatial import PUBLISHED_FEED, SOURCE_LABEL, published_re
 from groundshift.functions.dates import utc_stamp
 from groundshift.schemas import GRID_ROW_SCHEMA
 from groundshift.plans.raster import granule_cells
-from groundshift.session import fresh_output_dir
+from groundshift.session import fresh_output_dir, scratch_scope
 from groundshift.sources.csv_io import read_back_typed, write_csv
 from groundshift.sources.json_io import write_catalog_report, write_json_lines
 from groundshift.sources.tables import Archive
@@ -63,12 +63,13 @@ def displacement_grid_job(
     observations.
     """
     archive = Archive(spark, tables_dir)
-    found = searched_granules(archive, product, as_of, days_back, area_id)
-    cells, attrs = granule_cells(archive, found)
-    measured = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
-    rows = grid_ops.union_reference_rows(measured, published_reference_rows(spark, tables_dir) if reference is None else reference)
     path = out_dir or fresh_output_dir(spark, "displacement_grid")
-    write_csv(rows, path)
+    with scratch_scope(spark):
+        found = searched_granules(archive, product, as_of, days_back, area_id)
+        cells, attrs = granule_cells(archive, found)
+        measured = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
+        reference = published_reference_rows(spark, tables_dir) if reference is None else reference
+        write_csv(grid_ops.union_reference_rows(measured, reference), path)
     return read_back_typed(spark, path, GRID_ROW_SCHEMA)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,30 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/groundshift/{job}/{uuid.uuid4().hex}"
 
 
+# Folders written by ``checkpointed`` inside the innermost open ``scratch_scope``.
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Remove, when the block ends, the intermediate tables ``checkpointed`` wrote inside it.
+
+    For jobs whose result is a written output: open the scope around the computation and the final write,
+    and return a reader of the output after it closes. Only folders created inside the block are removed.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
+
+
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage by writing ``df`` as a Parquet table below the shared folder and reading it back.
 
@@ -58,6 +83,8 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     write), the written files survive executor loss, and downstream stages read a small, column-pruned table.
     """
     path = fresh_output_dir(df.sparkSession, f"checkpoints/{name}")
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

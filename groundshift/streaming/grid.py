@@ -18,6 +18,7 @@ from groundshift.plans.jobs import labelled_grid_rows
 from groundshift.plans.raster import granule_cells
 from groundshift.plans.spatial import SOURCE_LABEL
 from groundshift.schemas import GRID_ROW_COLUMNS
+from groundshift.session import scratch_scope
 from groundshift.sources.tables import Archive, table_path
 from groundshift.streaming.runner import batch_folder, file_stream, list_batches, run_until_caught_up, stream_root
 
@@ -33,9 +34,10 @@ def refresh_granules(spark: SparkSession, tables_dir: str, root: str, product: s
         granules = asset_manifest(listed).select("granule_id").distinct()
         granules.write.mode("overwrite").parquet(batch_folder(f"{root}/granules", batch_id))
         done = spark.read.parquet(batch_folder(f"{root}/granules", batch_id))
-        cells, attrs = granule_cells(archive, done)
-        rows = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
-        rows.select(*GRID_TABLE_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{root}/grid", batch_id))
+        with scratch_scope(spark):
+            cells, attrs = granule_cells(archive, done)
+            rows = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
+            rows.select(*GRID_TABLE_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{root}/grid", batch_id))
 
     return handle
 
