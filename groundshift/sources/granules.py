@@ -1,4 +1,4 @@
-"""Granule files to the raster tables: interferogram layers cut into tiles, and their coordinate axes.
+"""Granule files to the raster tables: interferogram layers cut into tiles, their axes, and attributes.
 
 A manifest of ``(granule_id, path)`` rows is spread over tasks; each task opens its files and emits one row
 per tile window (and one row per axis), so a granule's arrays never pass through the driver and no task holds
@@ -28,6 +28,10 @@ TILE_SCHEMA = (
     "granule_id string, layer string, pol string, row0 int, col0 int, height int, width int, values array<double>"
 )
 AXIS_SCHEMA = "granule_id string, pol string, axis string, start int, coords array<double>"
+ATTR_SCHEMA = "granule_id string, source_file string, path string, raw array<binary>"
+
+# Datasets larger than this are rasters or axes, not attributes.
+MAX_ATTRIBUTE_VALUES = 64
 
 
 def dataset_path(pol: str, name: str) -> str:
@@ -75,6 +79,32 @@ def _axis_rows(granule_id: str, handle) -> Iterator[dict]:
                 yield {"granule_id": granule_id, "pol": pol, "axis": axis, "start": 0, "coords": coords}
 
 
+def _element_bytes(v) -> bytes:
+    """One stored element as bytes: text and bytes as stored, numbers as decimal text."""
+    if isinstance(v, bytes):
+        return v
+    if isinstance(v, str):
+        return v.encode("utf-8")
+    if isinstance(v, (np.floating, float)):
+        return repr(float(v)).encode("ascii")
+    if isinstance(v, (np.integer, int)):
+        return str(int(v)).encode("ascii")
+    return str(v).encode("utf-8")
+
+
+def _attribute_rows(granule_id: str, path: str, handle) -> Iterator[dict]:
+    names = handle.files if hasattr(handle, "files") else []
+    source_file = path.rsplit("/", 1)[-1]
+    for name in names:
+        data = np.asarray(handle[name])
+        if data.size > MAX_ATTRIBUTE_VALUES:
+            continue
+        yield {
+            "granule_id": granule_id, "source_file": source_file, "path": name,
+            "raw": [_element_bytes(v) for v in data.ravel().tolist()],
+        }
+
+
 def _spread(manifest: DataFrame) -> DataFrame:
     """One manifest row per task slot: files are hashed over the shuffle partitions."""
     return manifest.select("granule_id", "path").repartition(F.col("path"))
@@ -111,3 +141,22 @@ def read_granule_axes(manifest: DataFrame, kind: str = "npz") -> DataFrame:
                 yield pd.DataFrame(rows)
 
     return _spread(manifest).mapInPandas(run, AXIS_SCHEMA)
+
+
+def read_granule_attrs(manifest: DataFrame, kind: str = "npz") -> DataFrame:
+    """Small datasets and attributes (keys written ``dataset@name``) of each file, one row per path.
+
+    Every element is kept as bytes (text as stored, numbers as decimal text), as the attribute table holds
+    them; datasets with more than ``MAX_ATTRIBUTE_VALUES`` values are rasters or axes and are skipped.
+    Attributes are read from ``.npz`` files; the HDF5 opener serves tiles and axes only.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for granule_id, path in zip(pdf["granule_id"], pdf["path"]):
+                rows.extend(_attribute_rows(granule_id, path, open_granule(path, kind)))
+            if rows:
+                yield pd.DataFrame(rows)
+
+    return _spread(manifest).mapInPandas(run, ATTR_SCHEMA)

@@ -130,3 +130,34 @@ def test_granule_files_to_tiles_and_axes(spark):
         ("g1", "HH", "x"): (0, [j * 80.0 for j in range(10)]),
         ("g1", "HH", "y"): (0, [i * -80.0 for i in range(7)]),
     }
+
+
+def test_granule_files_to_attributes(spark):
+    import numpy as np
+
+    from groundshift.operators.attributes import acquisition_dates, epsg_codes
+    from groundshift.sources import granules
+
+    out = _folder()
+    ident = "/science/LSAR/identification/"
+    proj = "/science/LSAR/GUNW/grids/frequencyA/unwrappedInterferogram/projection"
+    # Made-up granule: dates as bytes, an invalid UTF-8 byte, a projection code as an attribute, a raster to skip.
+    np.savez(
+        os.path.join(out, "g1.npz"),
+        **{
+            ident + "referenceZeroDopplerStartTime": np.array(b"2026-03-01T10:00:00.123456789"),
+            ident + "secondaryZeroDopplerStartTime": np.array(b"2026-03-13T10:00:00"),
+            ident + "missionId": np.array(b"LSM\xff"),
+            proj + "@epsg_code": np.array(32611),
+            proj + "/unwrappedPhase": np.zeros((9, 9)),
+        },
+    )
+    manifest = spark.createDataFrame([("g1", os.path.join(out, "g1.npz"))], "granule_id string, path string")
+    attrs = granules.read_granule_attrs(manifest)
+    rows = {r.path: [bytes(b) for b in r.raw] for r in attrs.collect()}
+    assert rows[proj + "@epsg_code"] == [b"32611"] and rows[ident + "missionId"] == [b"LSM\xff"]
+    assert proj + "/unwrappedPhase" not in rows
+    assert {r.source_file for r in attrs.collect()} == {"g1.npz"}
+    dates = acquisition_dates(attrs).collect()[0]
+    assert (dates.ref_date, dates.sec_date) == ("2026-03-01", "2026-03-13")
+    assert epsg_codes(attrs).collect()[0].epsg == 32611
