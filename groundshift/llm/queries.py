@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundshift.llm import language, pieces, quality
+from groundshift.llm import language, neardup, pieces, quality
 from groundshift.session import checkpointed
 from groundshift.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score_documents(docs, quality_model(spark, docs, tables_dir))
     held_out = F.coalesce(fold(3) == 1, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups over all documents, with the one of each group that stays."""
+    return neardup.near_duplicates(read_table(spark, tables_dir, "documents"))
