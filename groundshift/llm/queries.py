@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundshift.llm import language, neardup, pieces, quality
+from groundshift.llm import language, neardup, pieces, quality, substring
 from groundshift.session import checkpointed
 from groundshift.sources.tables import read_table
 
@@ -54,3 +54,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents, with the one of each group that stays."""
     return neardup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier document holds, as counts and a digest."""
+    found = substring.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))
