@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundshift.llm import language, neardup, pieces, quality, substring
+from groundshift.llm import contamination, language, neardup, pieces, quality, secrets, substring
 from groundshift.session import checkpointed
 from groundshift.sources.tables import read_table
 
@@ -60,3 +60,18 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier document holds, as counts and a digest."""
     found = substring.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of secrets in every document: counts of the fixed forms, their digest, and all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = secrets.find(docs, secrets.train(secrets.labelled_tokens(docs)))
+    counts = [secrets.count("base", kind).alias(f"n_{kind}") for kind in secrets.FORMS]
+    everything = secrets.listed(F.array_sort(F.concat("base", "added"))).alias("spans")
+    return found.select("doc_id", *counts, F.sha2(secrets.listed("base"), 256).alias("base_sha256"), everything)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the item, the place and the similarity."""
+    found = contamination.find(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.drop("doc_key")
