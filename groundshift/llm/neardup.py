@@ -6,8 +6,8 @@ two positions of the signature, and its members go on by their tokens there. Nod
 compared exhaustively on signatures. Nodes that are still large at the last level are compared in blocks, so no member
 is left out. Candidates are confirmed on the full sets.
 
-A node proposes links in two rounds: first the most similar ones that hold its members together, then every candidate
-between documents that the confirmed links have not joined.
+Nodes first propose the most similar links that hold their members together. Where some of those fail, all documents
+of that cluster of candidates are compared with each other on full sets, block by block, and only links come out.
 
 Null and blank texts have empty sets and link with nothing. Repeated ids are answered row by row. A null id takes the
 component of its copies, or null.
@@ -30,7 +30,9 @@ SHINGLE = 5
 PERCENT = 75
 TREES = 12
 LEVELS = 3
-SMALL = 256
+#: Largest node compared on signatures, and largest one compared on full sets.
+SMALL = 1024
+SMALL_TEXTS = 256
 #: Positions of the signature. The similarity estimate uses one byte of each, the paths 32 bits of the first ones.
 TOKENS = 128
 PATH_TOKENS = 48
@@ -133,12 +135,16 @@ def _nodes(classes: DataFrame) -> DataFrame:
             return found
         if level < LEVELS - 1:
             rows = large.join(classes.select("rep", "paths"), "rep").select("node", "rep", "paths").mapInArrow(_split_rows, "node long, rep long")
-    # Every two blocks of a node that stays large meet in a node of their own.
-    blocks = F.ceil(F.col("members") / (SMALL / 2)).cast("int")
-    dealt = large.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+    return found.union(_in_blocks(large, SMALL).select("node", "rep"))
+
+
+def _in_blocks(rows: DataFrame, most: int) -> DataFrame:
+    """Cut nodes with more than ``most`` ``members`` into blocks; every two blocks meet in a node of their own."""
+    blocks = F.when(F.col("members") > most, F.ceil(F.col("members") / (most / 2))).otherwise(1).cast("int")
+    dealt = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pair = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
-    return found.union(dealt.select(pair.alias("node"), "rep"))
+    pair = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.withColumn("node", pair).drop("blocks", "other")
 
 
 def _hold_together(a: np.ndarray, b: np.ndarray, same: np.ndarray) -> np.ndarray:
@@ -161,40 +167,75 @@ def _hold_together(a: np.ndarray, b: np.ndarray, same: np.ndarray) -> np.ndarray
     return np.array(keep, np.int64)
 
 
-def _compare(percent: int, first_round: bool):
-    """A task that compares the members of each node on signatures. Rows come sorted by node."""
+def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that come sorted by node, cut so that no node is spread over two tables."""
+    held = None
+    for batch in batches:
+        held = pa.concat_batches([held, batch]) if held is not None else batch
+        node = held["node"].to_numpy()
+        cut = int(np.searchsorted(node, node[-1])) if len(node) else 0
+        if cut:
+            yield held[:cut]
+            held = held[cut:]
+    if held is not None and held.num_rows:
+        yield held
+
+
+def _propose(percent: int):
+    """A task that compares the members of each node on signatures."""
     least = (percent / 100 - MARGIN) * TOKENS
 
-    def links(node: np.ndarray, rep: np.ndarray, part: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
-        found = []
-        alive = np.arange(len(node) - 1)
-        step = 1
-        while len(alive):  # each row against the one ``step`` further on, while that is in the same node
-            alive = alive[alive + step < len(node)]
-            alive = alive[node[alive] == node[alive + step]]
-            for some in np.array_split(alive, len(alive) // 20_000 + 1):
-                some = some[part[some] != part[some + step]]
-                same = (tokens[some] == tokens[some + step]).sum(1)
-                close = same >= least
-                found.append(np.stack((some[close], some[close] + step, same[close])))
-            step += 1
-        i, j, same = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
-        if first_round:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_nodes(batches):
+            node, rep, tokens = batch["node"].to_numpy(), batch["rep"].to_numpy(), _matrix(batch["tokens"], np.uint8, TOKENS)
+            found = [np.zeros((3, 0), np.int64)]
+            alive = np.arange(len(node) - 1)
+            step = 1
+            while len(alive):  # each row against the one ``step`` further on, while that is in the same node
+                alive = alive[alive + step < len(node)]
+                alive = alive[node[alive] == node[alive + step]]
+                for some in np.array_split(alive, len(alive) // 20_000 + 1):
+                    same = (tokens[some] == tokens[some + step]).sum(1)
+                    close = same >= least
+                    found.append(np.stack((some[close], some[close] + step, same[close])))
+                step += 1
+            i, j, same = np.concatenate(found, 1)
             keep = _hold_together(rep[i], rep[j], same)
-            i, j = i[keep], j[keep]
-        return pa.record_batch({"a": np.minimum(rep[i], rep[j]), "b": np.maximum(rep[i], rep[j])})
+            i, j = rep[i[keep]], rep[j[keep]]
+            yield pa.record_batch({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+
+    return rows
+
+
+def _exhaust(percent: int, size: int):
+    """A task that compares all members of each node on full sets, where they belong to different parts."""
+
+    def links(part: np.ndarray, block: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        of, hashes = shingle_sets(texts, size)
+        n = np.bincount(of, minlength=len(part))
+        _, column, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = uses[column] > 1
+        of, column = of[shared], np.unique(column[shared], return_inverse=True)[1]
+        both = np.zeros((len(part), len(part)), np.float32)
+        order = np.argsort(column, kind="stable")
+        of, column = of[order], column[order]
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 16_384):
+            some = slice(*np.searchsorted(column, (first, first + 16_384)))
+            has = np.zeros((len(part), 16_384), np.float32)
+            has[of[some], column[some] - first] = 1
+            both += has @ has.T
+        union = n[:, None] + n - both
+        open_ = (part[:, None] < part) & ((block[:, None] != block) | (block.min() == block.max()))
+        return np.nonzero(open_ & (100 * both >= percent * union) & (both > 0))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            new = [batch[c].to_numpy() for c in ("node", "rep", "part")] + [_matrix(batch["tokens"], np.uint8, TOKENS)]
-            held = new if held is None else [np.concatenate(x) for x in zip(held, new, strict=True)]
-            cut = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0  # the last node may go on
-            if cut:
-                yield links(*(x[:cut] for x in held))
-                held = [x[cut:] for x in held]
-        if held is not None and len(held[0]):
-            yield links(*held)
+        for batch in _whole_nodes(batches):
+            node, rep, part, block = (batch[c].to_numpy() for c in ("node", "rep", "part", "block"))
+            starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]]).tolist()
+            for x, y in zip(starts, [*starts[1:], len(node)], strict=True):
+                i, j = links(part[x:y], block[x:y], batch["text"][x:y])
+                i, j = rep[x + i], rep[x + j]
+                yield pa.record_batch({"a": np.minimum(i, j), "b": np.maximum(i, j)})
 
     return rows
 
@@ -216,17 +257,38 @@ def _confirm(percent: int, size: int):
     return rows
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose whole texts have similar enough shingle sets."""
-    ids = checkpointed(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of some documents. The ids are broadcast only when they were counted to be few."""
+    ids = checkpointed(ids.distinct(), "ids")
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    texts = checkpointed(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
+    return checkpointed(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     rows = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     rows = rows.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent, size), "a long, b long").distinct()
 
 
+def _joined(nodes: DataFrame, docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """Components (``node``, ``component``) of the classes that have a link."""
+    rows = nodes.repartition("node").sortWithinPartitions("node")
+    pairs = checkpointed(rows.mapInArrow(_propose(percent), "a long, b long").distinct(), "pairs")
+    texts = _texts_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), docs)
+    links = checkpointed(_confirmed(pairs, texts, percent, size), "links")
+    joined = checkpointed(components(links), "components")
+    clusters = components(pairs).select(F.col("node").alias("rep"), F.col("component").alias("node"))
+    parts = clusters.join(joined.select(F.col("node").alias("rep"), "component"), "rep", "left")
+    parts = checkpointed(parts.select("node", "rep", F.coalesce("component", "rep").alias("part")), "parts")
+    sizes = parts.groupBy("node").agg(F.count("*").alias("members"), F.min("part").alias("x"), F.max("part").alias("y"))
+    rows = _in_blocks(parts.join(sizes.where("x < y").select("node", "members"), "node"), SMALL_TEXTS)
+    rows = rows.join(texts.withColumnRenamed("doc_id", "rep"), "rep").select("node", "rep", "part", "block", "text")
+    rows = rows.repartition("node").sortWithinPartitions("node")
+    more = checkpointed(rows.mapInArrow(_exhaust(percent, size), "a long, b long").distinct(), "links")
+    return joined if more.isEmpty() else checkpointed(components(links.union(more)), "components")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -243,21 +305,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
 
     nodes = _nodes(signatures)
     nodes = checkpointed(nodes.join(signatures.select("rep", "tokens"), "rep"), "members")
-    links = tried = None
-    part = signatures.select("rep").withColumn("part", F.col("rep"))
-    for first_round in (True, False):
-        rows = nodes.join(part.select("rep", "part"), "rep").select("node", "rep", "part", "tokens")
-        rows = rows.repartition("node").sortWithinPartitions("node")
-        pairs = rows.mapInArrow(_compare(percent, first_round), "a long, b long").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = checkpointed(pairs, "pairs")
-        found = checkpointed(confirmed(pairs, docs, percent, size), "confirmed")
-        tried, links = pairs, found if links is None else links.union(found)
-        if first_round or not found.isEmpty():
-            joined = checkpointed(components(links), "components")
-        part = signatures.join(joined, F.col("rep") == F.col("node"), "left").select("rep", F.coalesce("component", "rep").alias("part"))
-
+    joined = _joined(nodes, docs, percent, size)
+    part = signatures.join(joined, F.col("rep") == F.col("node"), "left").select("rep", F.coalesce("component", "rep").alias("part"))
     of_class = classes.join(part.withColumnRenamed("rep", "of_rep"), F.col("rep") == F.col("of_rep"), "left").select(*key, "part")
     out = sets.select("doc_id", *key).join(of_class, key, "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("part"))

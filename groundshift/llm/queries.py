@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundshift.llm import contamination, language, neardup, pieces, quality, secrets, substring
+from groundshift.llm import contamination, language, neardup, neighbours, pieces, quality, secrets, substring
 from groundshift.session import checkpointed
 from groundshift.sources.tables import read_table
 
@@ -75,3 +75,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the item, the place and the similarity."""
     found = contamination.find(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return found.drop("doc_key")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product, among all others."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
