@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundshift.llm.graph import components
@@ -87,6 +87,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][a:b],
+                    "doc_key": batch["doc_key"][a:b],
                     "n_shingles": n.astype(np.int64),
                     "set_a": sums[0].view(np.int64),
                     "set_b": sums[1].view(np.int64),
@@ -290,12 +291,12 @@ def _joined(nodes: DataFrame, docs: DataFrame, percent: int, size: int) -> DataF
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+    """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and the row's ``doc_key`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that links of ``percent`` similarity or more reach; that document is kept.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    kinds = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary, paths binary"
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row_key())
+    kinds = "doc_id long, doc_key long, n_shingles long, set_a long, set_b long, tokens binary, paths binary"
     sets = checkpointed(docs.mapInArrow(_signature_rows, kinds), "signatures")
     key = ["n_shingles", "set_a", "set_b"]
     classes = sets.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("rep"))
@@ -308,6 +309,25 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE
     joined = _joined(nodes, docs, percent, size)
     part = signatures.join(joined, F.col("rep") == F.col("node"), "left").select("rep", F.coalesce("component", "rep").alias("part"))
     of_class = classes.join(part.withColumnRenamed("rep", "of_rep"), F.col("rep") == F.col("of_rep"), "left").select(*key, "part")
-    out = sets.select("doc_id", *key).join(of_class, key, "left")
+    out = sets.select("doc_id", "doc_key", *key).join(of_class, key, "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("part"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    out = out.select("doc_id", "n_shingles", component.alias("component_id"), "doc_key")
+    return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "n_shingles", "component_id", "kept", "doc_key")
+
+
+def row_key() -> Column:
+    """``doc_key`` tells rows apart by id and text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("doc_key")
+
+
+def keep_one(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
+    """``docs`` without all but one document of each group, with all columns. Of equal rows one stays."""
+    found = checkpointed(near_duplicates(docs, percent, size).select(F.col("doc_key").alias("of_key"), "kept"), "decisions")
+    few = F.broadcast if found.count() <= BROADCAST_IDS else lambda rows: rows
+    same = row_key() == F.col("of_key")
+    out = docs.join(few(found.where("not kept").select("of_key")), same, "left_anti")
+    repeated = checkpointed(found.where("kept").groupBy("of_key").count().where("count > 1").select("of_key"), "repeated")
+    if repeated.isEmpty():
+        return out
+    once = out.join(few(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return out.join(few(repeated), same, "left_anti").unionByName(once)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundshift.llm import contamination, language, neardup, neighbours, pieces, quality, secrets, substring
+from groundshift.llm import contamination, language, neardup, neighbours, pieces, quality, secrets, substring, token_shards, warc
 from groundshift.session import checkpointed
 from groundshift.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str):
-    """The quality trees, learned from two of three labelled documents."""
+    """Quality trees learned from the labelled documents outside the held-out third."""
     labels = read_table(spark, tables_dir, "labels").withColumnRenamed("quality", "label")
     return quality.train(docs, labels, fold(3) != 1)
 
@@ -80,3 +80,14 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product, among all others."""
     return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_shards_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as 1024-token sequences in shuffled training order, one row for each fixed-stride shard."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_shards.shards(read_table(spark, tables_dir, "documents"), ranks, key=1)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives, with repeated payloads stored once."""
+    return warc.archive(read_table(spark, tables_dir, "pages"))
