@@ -42,3 +42,14 @@ def whole_integer(text: Column) -> Column:
 def is_finite(x: Column) -> Column:
     """True for a finite double; NULL input gives NULL, NaN and infinities give false."""
     return F.abs(x) < F.lit(float("inf"))
+
+
+# Decimal text of a number, without the type suffixes and hexadecimal forms that a cast would accept.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NOT_FINITE = r"^\s*[+-]?([nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
+
+
+def number(text: Column, finite: bool = False) -> Column:
+    """Text as a double; NULL when it is not a number. ``nan`` and ``inf`` count unless ``finite``."""
+    accepted = text.rlike(NUMBER) if finite else text.rlike(NUMBER) | text.rlike(NOT_FINITE)
+    return F.when(accepted, F.trim(text).try_cast("double"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundshift.functions.dates import baseline_days, date_prefix, season_of
-from groundshift.functions.text import utf8, whole_integer
+from groundshift.functions.text import number, utf8, whole_integer
 
 IDENTIFICATION = "/science/LSAR/identification/"
 PROJECTION = "/science/LSAR/GUNW/grids/frequencyA/unwrappedInterferogram/projection"
@@ -127,7 +127,7 @@ def qa_stats_collect(attrs: DataFrame) -> DataFrame:
         F.regexp_extract("path", pattern, 2).alias("stat"),
         "value",
     ).filter((F.col("pol") != "") & F.col("stat").isin(*QA_STATS))
-    aggs = [F.max(F.when(F.col("stat") == s, F.col("value").try_cast("double"))).alias(s) for s in QA_STATS]
+    aggs = [F.max(F.when(F.col("stat") == s, number(F.col("value")))).alias(s) for s in QA_STATS]
     return parts.groupBy("granule_id", "pol").agg(*aggs)
 
 

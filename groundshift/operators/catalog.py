@@ -58,11 +58,15 @@ def catalog_filter(current: DataFrame, product: str, start, end) -> DataFrame:
     )
 
 
+def file_link() -> F.Column:
+    """The first link to a granule file, or NULL."""
+    return F.get(F.filter("links", lambda link: link["href"].endswith(GRANULE_FILE_SUFFIX)), 0)["href"]
+
+
 def asset_manifest(current: DataFrame) -> DataFrame:
     """First link per granule whose href ends with the granule-file suffix, and its file name."""
-    first = F.get(F.filter("links", lambda link: link["href"].endswith(GRANULE_FILE_SUFFIX)), 0)
     return (
-        current.select("granule_id", first["href"].alias("url"))
+        current.select("granule_id", file_link().alias("url"))
         .filter(F.col("url").isNotNull())
         .withColumn("file_name", F.substring_index("url", "/", -1))
     )
@@ -146,7 +150,9 @@ def catalog_freshness(spark: SparkSession, current: DataFrame, products, sample:
 
     ``products`` is the caller's list, so it is a small literal table; products with no listings report 0 and [].
     """
-    requested = spark.createDataFrame([(p,) for p in dict.fromkeys(products)], "product string")
+    products = list(dict.fromkeys(products))
+    requested = spark.createDataFrame([(p,) for p in products], "product string")
+    current = current.filter(F.col("short_name").isin(products))
     totals = current.groupBy(F.col("short_name").alias("product")).agg(F.count(F.lit(1)).alias("total_granules"))
     newest = (
         latest_per_product(current, sample)
@@ -156,7 +162,7 @@ def catalog_freshness(spark: SparkSession, current: DataFrame, products, sample:
     )
     total = F.coalesce(F.col("total_granules"), F.lit(0)).cast("long")
     return (
-        requested.join(F.broadcast(totals.join(newest, "product", "left")), "product", "left")
+        requested.join(totals.join(newest, "product", "left"), "product", "left")
         .select(
             "product",
             F.least(total, F.lit(hit_cap).cast("long")).alias("hits"),
@@ -206,14 +212,11 @@ def catalog_search(
 ) -> DataFrame:
     """Listings of ``product`` in the lookback window that meet the search area and have a granule-file link."""
     area = default_area(areas) if area_id is None else areas.filter(F.col("area_id") == F.lit(area_id))
-    window = lookback_window(current, product, as_of, days_back)
-    candidates = current.join(window.select("granule_id"), "granule_id", "left_semi")
-    matched = catalog_bbox_join(area, candidates).select("granule_id").distinct()
-    manifest = asset_manifest(candidates)
-    return (
-        window.join(matched, "granule_id", "left_semi")
-        .join(manifest, "granule_id")
-        .select("granule_id", "time_start", "url", "file_name")
+    start, end = lookback_bounds(as_of, days_back)
+    linked = catalog_filter(current, product, start, end).withColumn("url", file_link()).filter(F.col("url").isNotNull())
+    matched = catalog_bbox_join(area, linked).select("granule_id").distinct()
+    return linked.join(matched, "granule_id", "left_semi").select(
+        "granule_id", "time_start", "url", F.substring_index("url", "/", -1).alias("file_name")
     )
 
 

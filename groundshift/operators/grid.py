@@ -162,30 +162,6 @@ def union_reference_rows(measured: DataFrame, reference: DataFrame | None) -> Da
     return out
 
 
-def observations_as_grid_rows(obs: DataFrame, season: str = "annual") -> DataFrame:
-    """Published observations (cm/year) shaped as grid rows, for appending to measured rows as reference rows.
-
-    Place fields map to the grid's labels (region -> state, area -> county); acquisition dates are unknown, so
-    they are empty and the baseline is NULL.
-    """
-    return obs.select(
-        F.bround("lat", 5).alias("lat"),
-        F.bround("lon", 5).alias("lon"),
-        (F.rint(F.col("cm") * F.lit(100.0)) / F.lit(100.0)).alias("subsidence_value"),
-        F.lit("cm/year").alias("subsidence_unit"),
-        F.col("place").alias("location_name"),
-        F.col("region").alias("state"),
-        F.col("area").alias("county"),
-        F.col("zip").alias("zip"),
-        F.lit(season).alias("season"),
-        F.lit("").alias("source_date"),
-        F.col("source").alias("source"),
-        F.lit("").alias("ref_date"),
-        F.lit("").alias("sec_date"),
-        F.lit(None).cast("int").alias("baseline_days"),
-    )
-
-
 def grid_median_sorted(snapped: DataFrame, min_pixels: int = MIN_PIXELS, g: float = GRID_DEG) -> DataFrame:
     """Exact per-cell median and count like :func:`grid_median`, without holding any cell in one task.
 

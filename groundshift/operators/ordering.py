@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundshift.session import checkpointed
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", position_type: str = "int") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -19,10 +21,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", po
     consecutive positions in an unspecified order. ``position_type`` is ``int`` or, for more than 2^31 rows,
     ``long``.
     """
-    ranked = (
+    # Written once: a second run of the sort could cut its partitions elsewhere, and the offsets would not fit.
+    ranked = checkpointed(
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ordered",
     )
     ranked = ranked.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundshift.functions.text import NOT_FINITE, number
+
 JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
 
 # Identification fields reported per document by the ingest job.
 INGEST_TEXT_FIELDS = ("granuleId", "missionId", "productType")
 INGEST_INT_FIELDS = ("trackNumber", "frameNumber", "absoluteOrbitNumber")
 
-# Defaults of the product title when a document leaves them out: the mission whose L-band level-2 granules
-# the archive holds, the product level and the radar band.
-DEFAULT_MISSION = "NISAR"
+# Defaults of the product title when a document leaves them out: mission, product level and radar band.
+DEFAULT_MISSION = "SAR"
 DEFAULT_PRODUCT_TYPE = "L2"
 DEFAULT_BAND = "L"
 
@@ -31,12 +32,15 @@ def _text_map(text: Column) -> Column:
 def parse_sidecars(docs: DataFrame) -> DataFrame:
     """Per document: ``ok`` and, when it parses, ``top`` (top-level fields as text), ``ident`` and ``qa`` maps.
 
-    A document parses only if it is exactly one JSON object: it is wrapped in brackets and must read as an
-    array of one object, which rejects truncated text, other JSON values and trailing content. A missing or
-    null ``identification`` is an empty map.
+    A document parses only if it is exactly one JSON object: followed by an end mark that only this document has,
+    it must read as an array of the object and the mark. That rejects truncated text, other JSON values and trailing
+    content, brackets included. A missing or null ``identification`` is an empty map.
     """
-    as_list = F.from_json(F.concat(F.lit("["), F.col("doc"), F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
-    top = F.when(F.size(as_list) == 1, F.get(as_list, 0))
+    end = F.md5(F.col("doc").cast("binary"))
+    marked = F.concat(F.lit("["), F.col("doc"), F.lit(',{"end":"'), end, F.lit('"}]'))
+    as_list = F.from_json(marked, "array<map<string,string>>", JSON_OPTIONS)
+    whole = (F.size(as_list) == 2) & (F.get(as_list, 1)["end"] == end)
+    top = F.when(whole, F.get(as_list, 0))
     parsed = docs.select("file_name", top.alias("top"))
     ident = F.coalesce(_text_map(F.col("top")["identification"]), F.create_map().cast("map<string,string>"))
     return parsed.select(
@@ -49,8 +53,9 @@ def parse_sidecars(docs: DataFrame) -> DataFrame:
 
 
 def json_integer(text: Column) -> Column:
-    """A JSON number as an integer (``160`` and ``160.0`` give 160); other text gives NULL."""
-    return F.coalesce(text.try_cast("int"), text.try_cast("double").try_cast("int"))
+    """A whole JSON number as an integer (``160`` and ``160.0`` give 160); anything else gives NULL."""
+    value = number(text, finite=True)
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def sidecar_ingest(docs: DataFrame) -> DataFrame:
@@ -87,8 +92,8 @@ def quarantined_sidecars(docs: DataFrame) -> DataFrame:
 def scientific(text: Column) -> Column:
     """Display text of a JSON value: a finite number as d.ddd e±x (3 decimals, exponent without leading
     zeros, halves away from zero); anything else as its JSON text, ``null`` for a JSON null."""
-    v = text.try_cast("double")
-    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
+    v = number(text, finite=True)
+    finite = v.isNotNull() & (F.abs(v) < F.lit(float("inf")))
     formatted = F.regexp_replace(F.format_string("%.3e", v), r"e([+-])0*([0-9])", "e$1$2")
     return F.when(finite, formatted).otherwise(F.coalesce(text, F.lit("null")))
 
@@ -100,11 +105,14 @@ def qa_stat_labels(docs: DataFrame) -> DataFrame:
         .filter(F.col("ok") & F.col("qa").isNotNull())
         .select("file_name", F.explode("qa").alias("pol", "stats_json"))
     )
-    stats = pols.select("file_name", "pol", F.explode(_text_map(F.col("stats_json"))).alias("stat", "v"))
+    stats = pols.select("file_name", "pol", "stats_json", F.explode(_text_map(F.col("stats_json"))).alias("stat", "v"))
+    # The text map drops the quotes of JSON strings; the compact text of the object still has them. It also quotes
+    # NaN and infinity tokens, which are numbers.
+    quoted = F.contains("stats_json", F.concat(F.lit('"'), F.col("stat"), F.lit('":"'))) & ~F.col("v").rlike(NOT_FINITE)
     return stats.select(
         "file_name", "pol", "stat",
         F.regexp_replace("stat", "_", " ").alias("label"),
-        scientific(F.col("v")).alias("display"),
+        F.when(quoted, F.concat(F.lit('"'), F.col("v"), F.lit('"'))).otherwise(scientific(F.col("v"))).alias("display"),
     )
 
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundshift.functions.dates import utc_stamp
 from groundshift.operators import catalog as ops
 from groundshift.session import fresh_output_dir
 from groundshift.sources.json_io import write_catalog_report
-from groundshift.sources.tables import Archive
+from groundshift.sources.files import page_listings
+from groundshift.sources.tables import Archive, read_table
 
 # Parameters of the example run: the displacement product, a half-year search range and the run date.
 PRODUCT = "LS_L2_GUNW_V1"
@@ -38,6 +40,16 @@ def asset_manifest(spark, tables_dir) -> DataFrame:
     return ops.asset_manifest(current(spark, tables_dir))
 
 
+def catalog_page_manifest(spark, tables_dir) -> DataFrame:
+    """Download manifest of the granules on stored search pages: per granule, the link on the page harvested last.
+
+    Where one harvest lists a granule several times, the entry with the greatest fields counts.
+    """
+    listed = page_listings(read_table(spark, tables_dir, "catalog_pages"))
+    latest = F.max(F.struct("ingested_at", "short_name", "title", "time_start", "links")).alias("latest")
+    return ops.asset_manifest(listed.groupBy("granule_id").agg(latest).select("granule_id", "latest.*"))
+
+
 def catalog_bbox_join(spark, tables_dir) -> DataFrame:
     return ops.catalog_bbox_join(Archive(spark, tables_dir).search_areas, current(spark, tables_dir))
 

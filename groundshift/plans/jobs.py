@@ -20,7 +20,7 @@ from groundshift.operators import raster as raster_ops
 from groundshift.operators import spatial as spatial_ops
 from groundshift.operators.metadata import metadata_documents
 from groundshift.plans.catalog import AS_OF, FRESHNESS_PRODUCTS, PRODUCT, REPORT_SOURCE
-from groundshift.plans.spatial import PUBLISHED_FEED, SOURCE_LABEL, published_reference_rows
+from groundshift.plans.spatial import PUBLISHED_FEED, SOURCE_LABEL
 from groundshift.functions.dates import utc_stamp
 from groundshift.schemas import GRID_ROW_SCHEMA
 from groundshift.plans.raster import granule_cells
@@ -59,8 +59,7 @@ def displacement_grid_job(
     """The flagship run: search, read tiles, convert, mask, take cell medians, label, write grid rows.
 
     Returns the rows written to ``out_dir`` (a fresh shared folder by default), read back with the grid
-    schema. ``reference`` rows are appended after the measured ones; by default they are the published feed's
-    observations.
+    schema. ``reference`` rows, when the caller gives some, stand beside the measured ones.
     """
     archive = Archive(spark, tables_dir)
     path = out_dir or fresh_output_dir(spark, "displacement_grid")
@@ -68,7 +67,6 @@ def displacement_grid_job(
         found = searched_granules(archive, product, as_of, days_back, area_id)
         cells, attrs = granule_cells(archive, found)
         measured = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
-        reference = published_reference_rows(spark, tables_dir) if reference is None else reference
         write_csv(grid_ops.union_reference_rows(measured, reference), path)
     return read_back_typed(spark, path, GRID_ROW_SCHEMA)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from groundshift.operators import sidecars as ops
+from groundshift.session import fresh_output_dir
 from groundshift.sources.tables import Archive
 
 
@@ -15,12 +16,12 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sidecar_ingest_job(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Parsed fields and sizes per document; unparseable documents keep only their file name and ok = false.
 
-    When ``quarantine_dir`` is given, the file names of unparseable documents are also written there as
-    Parquet, for the team that repairs the feed.
+    The file names of unparseable documents are also written as Parquet, for the team that repairs the feed: to
+    ``quarantine_dir``, or else to a fresh folder below the shared folder.
     """
     docs = _docs(spark, tables_dir)
-    if quarantine_dir is not None:
-        ops.quarantined_sidecars(docs).write.mode("overwrite").parquet(quarantine_dir)
+    quarantine = quarantine_dir or fresh_output_dir(spark, "quarantined_sidecars")
+    ops.quarantined_sidecars(docs).write.mode("overwrite").parquet(quarantine)
     return ops.sidecar_ingest(docs)
 
 

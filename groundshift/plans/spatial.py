@@ -16,21 +16,16 @@ from groundshift.plans.raster import ATTACH_GRANULE_META_SQL, GRID_MEDIAN_SQL
 from groundshift.schemas import GRID_ROW_SCHEMA
 from groundshift.session import fresh_output_dir
 from groundshift.sources.csv_io import read_back_typed, write_csv
-from groundshift.sources.tables import Archive
+from groundshift.sources.files import boundary_polygons
+from groundshift.sources.tables import Archive, read_table
 
 # Default level for the single-level containment join, and the source label written on measured rows.
 JOIN_LEVEL = "county"
 SOURCE_LABEL = "LSAR-GUNW"
-# Feed whose observations are published and appended to the grid output as reference rows.
+# Feed whose observations are published.
 PUBLISHED_FEED = "curated"
 
 
-def published_reference_rows(spark, tables_dir, feed_name: str = PUBLISHED_FEED) -> DataFrame:
-    """The published feed's clean observations shaped as grid rows (unit cm/year), the default reference rows."""
-    feed = Archive(spark, tables_dir).hotspot_feed.filter(F.col("feed") == F.lit(feed_name))
-    return grid_ops.observations_as_grid_rows(obs_ops.normalize_observations(feed))
-
-
 def boundary_prepare_job(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     """Prepare boundaries once, write them as a Parquet table, and return the written table."""
     path = out_dir or fresh_output_dir(spark, "prepared_boundaries")
@@ -59,11 +54,20 @@ def grid_output_rows(spark, tables_dir, source: str = SOURCE_LABEL, as_of=AS_OF,
 
 
 def union_reference_rows(spark, tables_dir, reference: DataFrame | None = None, **kw) -> DataFrame:
-    """Measured grid rows followed by ``reference`` rows (the published feed's rows by default), repeats kept."""
-    reference = published_reference_rows(spark, tables_dir) if reference is None else reference
+    """Measured grid rows and the caller's ``reference`` rows, if any, repeats kept."""
     return grid_ops.union_reference_rows(grid_output_rows(spark, tables_dir, **kw), reference)
 
 
+def grid_beside_reference(spark, tables_dir, **kw) -> DataFrame:
+    """Measured grid rows beside the archive's table of reference rates."""
+    return union_reference_rows(spark, tables_dir, read_table(spark, tables_dir, "reference_rows"), **kw)
+
+
+def boundary_feature_polygons(spark, tables_dir) -> DataFrame:
+    """The raw features of all boundary layers as polygons with ids that are unique across layers."""
+    return boundary_polygons(read_table(spark, tables_dir, "boundary_features"))
+
+
 def grid_csv_export(spark, tables_dir, reference: DataFrame | None = None, out_dir: str | None = None, **kw) -> DataFrame:
     """Write the grid rows as CSV (header, 14 fixed columns, folder replaced) and return the rows read back."""
     path = out_dir or fresh_output_dir(spark, "grid_csv")
@@ -130,14 +134,10 @@ _GRID_COLUMNS = (
     "ref_date, sec_date, baseline_days"
 )
 
-UNION_REFERENCE_ROWS_SQL = f"""
-SELECT {_GRID_COLUMNS} FROM ({GRID_OUTPUT_ROWS_SQL})
-UNION ALL
-SELECT round_even(lat, 5) AS lat, round_even(lon, 5) AS lon, round_even(cm * 100.0, 0) / 100.0 AS subsidence_value,
-       'cm/year' AS subsidence_unit, place AS location_name, region AS state, area AS county, zip, 'annual' AS season,
-       '' AS source_date, source, '' AS ref_date, '' AS sec_date, CAST(NULL AS INTEGER) AS baseline_days
-FROM ({NORMALIZE_OBSERVATIONS_SQL}) WHERE feed = '{PUBLISHED_FEED}'
-"""
+# Without reference rows from the caller, the union holds the measured rows.
+UNION_REFERENCE_ROWS_SQL = f"SELECT {_GRID_COLUMNS} FROM ({GRID_OUTPUT_ROWS_SQL})"
+
+GRID_BESIDE_REFERENCE_SQL = f"{UNION_REFERENCE_ROWS_SQL} UNION ALL SELECT {_GRID_COLUMNS} FROM reference_rows"
 
 # The export writes and reads back exactly the rows of the union.
 GRID_CSV_EXPORT_SQL = UNION_REFERENCE_ROWS_SQL

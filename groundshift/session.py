@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ def fresh_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/groundshift/{job}/{uuid.uuid4().hex}"
 
 
-# Folders written by ``checkpointed`` inside the innermost open ``scratch_scope``.
-_SCOPES: list[list[str]] = []
+# Folders written by ``checkpointed`` inside the innermost open ``scratch_scope`` of the running thread.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
@@ -64,11 +65,11 @@ def scratch_scope(spark: SparkSession):
     and return a reader of the output after it closes. Only folders created inside the block are removed.
     """
     made: list[str] = []
-    _SCOPES.append(made)
+    outer = _SCOPE.set(made)
     try:
         yield
     finally:
-        _SCOPES.pop()
+        _SCOPE.reset(outer)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for folder in made:
@@ -83,8 +84,9 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     write), the written files survive executor loss, and downstream stages read a small, column-pruned table.
     """
     path = fresh_output_dir(df.sparkSession, f"checkpoints/{name}")
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    made = _SCOPE.get()
+    if made is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

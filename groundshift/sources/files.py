@@ -55,6 +55,29 @@ def unreadable_catalog_pages(spark: SparkSession, path: str) -> DataFrame:
     return _catalog_pages(spark, path).filter(~F.col("readable")).select("page")
 
 
+PAGE_SCHEMA = (
+    "feed struct<entry: array<struct<id: string, title: string, short_name: string, time_start: string, "
+    "links: array<struct<href: string>>>>>"
+)
+
+
+def page_listings(pages: DataFrame) -> DataFrame:
+    """Listings of stored catalog pages, in the columns that the catalog operators read.
+
+    ``pages`` has ``doc``, one page of search results as JSON, and ``harvested_at``. A page that does not parse, or has
+    no entries, gives no rows. The title names the granule; an entry without one goes by its id.
+    """
+    entries = pages.select("harvested_at", F.explode(F.from_json("doc", PAGE_SCHEMA)["feed"]["entry"]).alias("e"))
+    return entries.select(
+        F.coalesce("e.title", "e.id").alias("granule_id"),
+        "e.short_name",
+        "e.title",
+        F.to_timestamp_ntz(F.regexp_replace("e.time_start", "Z$", "")).alias("time_start"),
+        "e.links",
+        F.col("harvested_at").alias("ingested_at"),
+    ).where("granule_id is not null")
+
+
 def read_hotspot_csv(spark: SparkSession, path: str, feed: str, priority: int) -> DataFrame:
     """Feed lines of CSV files with a header, every field as trimmed text, absent columns NULL.
 
@@ -63,6 +86,29 @@ def read_hotspot_csv(spark: SparkSession, path: str, feed: str, priority: int) -
     the line's place in the files. Types are never inferred, so codes such as ``09000`` keep their leading
     zeros.
     """
+    lines = spark.read.text(path).where(F.trim("value") != "").select(F.col("_metadata.file_path").alias("file"), "value")
+    # One row for each file. Files are read together with those that have the same header.
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header")).collect()
+    files: dict[str, list[str]] = {}
+    for row in sorted(headers, key=lambda row: row["file"]):
+        files.setdefault(row["header"].strip(), []).append(row["file"])
+    if not files:
+        return spark.createDataFrame([], f"line_no long, feed string, feed_priority int, {', '.join(f'{c} string' for c in FEED_TEXT_COLUMNS)}")
+    rows = None
+    for same in files.values():
+        part = _feed_fields(spark, same)
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.select(
+        (F.monotonically_increasing_id() + F.lit(1)).alias("line_no"),
+        F.lit(feed).alias("feed"),
+        F.lit(priority).cast("int").alias("feed_priority"),
+        *FEED_TEXT_COLUMNS,
+    )
+
+
+def _feed_fields(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The feed's text columns of CSV files that share one header."""
     raw = (
         spark.read.option("header", "true")
         .option("quote", '"')
@@ -70,49 +116,57 @@ def read_hotspot_csv(spark: SparkSession, path: str, feed: str, priority: int) -
         .option("inferSchema", "false")
         .option("ignoreLeadingWhiteSpace", "true")
         .option("ignoreTrailingWhiteSpace", "true")
-        .csv(path)
+        .csv(files)
     )
     present = set(raw.columns)
-    cols = [
-        F.coalesce(F.col(c), F.lit("")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
-        for c in FEED_TEXT_COLUMNS
-    ]
     return raw.select(
-        (F.monotonically_increasing_id() + F.lit(1)).alias("line_no"),
-        F.lit(feed).alias("feed"),
-        F.lit(priority).cast("int").alias("feed_priority"),
-        *cols,
+        *[
+            F.coalesce(F.col(c), F.lit("")).alias(c) if c in present else F.lit(None).cast("string").alias(c)
+            for c in FEED_TEXT_COLUMNS
+        ]
     )
 
 
-def read_boundary_layer(spark: SparkSession, path: str, level: str, id_offset: int = 0) -> DataFrame:
-    """Polygons of one GeoJSON boundary layer: polygon_id, level, name and rings of (lon, lat).
+def boundary_polygons(features: DataFrame) -> DataFrame:
+    """Polygons of raw boundary features: polygon_id, level, name and rings of (lon, lat).
 
-    Polygon and MultiPolygon features are kept (a multipolygon contributes all rings of all its parts);
-    other geometry types are skipped. The name is the layer's naming property.
+    ``features`` has ``layer``, ``feature_no`` (unique within a layer) and ``doc``, the feature as GeoJSON. Repeated
+    rows count once. Polygon and MultiPolygon features are kept (a multipolygon contributes all rings of all its
+    parts); others are skipped. The id combines the number with the layer, so layers never share one.
     """
-    prop = BOUNDARY_NAME_PROPERTY[level]
-    schema = (
-        "features array<struct<properties: map<string,string>, "
-        "geometry: struct<type: string, coordinates: string>>>"
-    )
-    features = spark.read.schema(schema).option("multiLine", "true").json(path).select(F.explode("features").alias("f"))
-    as_rings = lambda ring: F.transform(ring, lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat")))
-    polygon = F.from_json(F.col("f.geometry.coordinates"), "array<array<array<double>>>")
-    multi = F.flatten(F.from_json(F.col("f.geometry.coordinates"), "array<array<array<array<double>>>>"))
+    schema = "properties map<string,string>, geometry struct<type: string, coordinates: string>"
+    f = features.dropDuplicates(["layer", "feature_no"]).withColumn("f", F.from_json("doc", schema))
+    levels = list(BOUNDARY_NAME_PROPERTY)
+    level = F.array_position(F.lit(levels), F.col("layer")) - 1
+    name = F.coalesce(*[F.when(F.col("layer") == k, F.col("f.properties").getItem(v)) for k, v in BOUNDARY_NAME_PROPERTY.items()])
+    polygon = F.from_json("f.geometry.coordinates", "array<array<array<double>>>")
+    multi = F.flatten(F.from_json("f.geometry.coordinates", "array<array<array<array<double>>>>"))
     rings = F.when(F.col("f.geometry.type") == "Polygon", polygon).when(F.col("f.geometry.type") == "MultiPolygon", multi)
+    vertex = lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat"))
     return (
-        features.select(F.col("f.properties").getItem(prop).alias("name"), rings.alias("_rings"))
-        .filter(F.col("_rings").isNotNull())
+        f.where(F.col("layer").isin(levels))
         .select(
-            (F.monotonically_increasing_id() + F.lit(id_offset)).alias("polygon_id"),
-            F.lit(level).alias("level"),
-            "name",
-            F.transform("_rings", as_rings).alias("rings"),
+            (F.col("feature_no") * len(levels) + level).alias("polygon_id"),
+            F.col("layer").alias("level"),
+            name.alias("name"),
+            F.transform(rings, lambda ring: F.transform(ring, vertex)).alias("rings"),
         )
+        .where(F.col("rings").isNotNull())
     )
 
 
+def read_boundary_layers(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """All boundary layers as one table; ``paths`` gives the GeoJSON feature collection of each layer."""
+    rows = None
+    for layer, path in paths.items():
+        collection = spark.read.schema("features array<string>").option("multiLine", "true").json(path)
+        part = collection.select(F.explode("features").alias("doc")).select(
+            F.lit(layer).alias("layer"), F.monotonically_increasing_id().alias("feature_no"), "doc"
+        )
+        rows = part if rows is None else rows.union(part)
+    return boundary_polygons(rows)
+
+
 def read_sidecar_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per sidecar file: its file name and whole text, the shape the sidecar operators read."""
     return (

@@ -30,14 +30,17 @@ TILE_SCHEMA = (
 AXIS_SCHEMA = "granule_id string, pol string, axis string, start int, coords array<double>"
 ATTR_SCHEMA = "granule_id string, source_file string, path string, raw array<binary>"
 
-# Datasets larger than this are rasters or axes, not attributes.
-MAX_ATTRIBUTE_VALUES = 64
-
 
 def dataset_path(pol: str, name: str) -> str:
     return f"{GUNW_GROUP}/{pol}/{name}" if pol else f"{GUNW_GROUP}/{name}"
 
 
+# Datasets that are rasters or axes, not attributes.
+GRID_DATASETS = {
+    dataset_path(pol, name) for pol in POLARISATIONS for name in (*LAYER_DATASETS.values(), *AXIS_DATASETS.values())
+}
+
+
 def open_granule(path: str, kind: str):
     """A mapping from dataset path to array for one granule file."""
     if kind == "npz":
@@ -93,11 +96,13 @@ def _element_bytes(v) -> bytes:
 
 
 def _attribute_rows(granule_id: str, path: str, handle) -> Iterator[dict]:
-    names = handle.files if hasattr(handle, "files") else []
+    names = handle.files
     source_file = path.rsplit("/", 1)[-1]
     for name in names:
+        if name in GRID_DATASETS:
+            continue
         data = np.asarray(handle[name])
-        if data.size > MAX_ATTRIBUTE_VALUES:
+        if data.ndim > 1:
             continue
         yield {
             "granule_id": granule_id, "source_file": source_file, "path": name,
@@ -147,9 +152,11 @@ def read_granule_attrs(manifest: DataFrame, kind: str = "npz") -> DataFrame:
     """Small datasets and attributes (keys written ``dataset@name``) of each file, one row per path.
 
     Every element is kept as bytes (text as stored, numbers as decimal text), as the attribute table holds
-    them; datasets with more than ``MAX_ATTRIBUTE_VALUES`` values are rasters or axes and are skipped.
-    Attributes are read from ``.npz`` files; the HDF5 opener serves tiles and axes only.
+    them. Layers, their axes and other datasets of two or more dimensions are not attributes, whatever their
+    size. Attributes are read from ``.npz`` files; the HDF5 opener serves tiles and axes only.
     """
+    if kind != "npz":
+        raise ValueError(f"attributes can be read from npz files only, not from {kind!r}")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -15,35 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from groundshift.operators.catalog import CATALOG_COLUMNS, current_listings
 from groundshift.plans.catalog import CURRENT_LISTINGS_SQL
 from groundshift.sources.tables import table_path
-from groundshift.streaming.runner import batch_folder, file_stream, list_batches, run_until_caught_up, stream_root
+from groundshift.streaming.runner import (
+    DEFAULT_COMPACT_EVERY,
+    file_stream,
+    layer_parts,
+    run_until_caught_up,
+    stream_root,
+    write_layer,
+)
 
-# Batches between two compactions of the deltas into a new base.
-DEFAULT_COMPACT_EVERY = 16
+def newest(listings: DataFrame) -> DataFrame:
+    return current_listings(listings).select(*CATALOG_COLUMNS)
 
 
-def _current_parts(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
-    """Folders whose union holds the current catalog after batch ``upto`` (after every batch when None)."""
-    keep = lambda b: upto is None or b <= upto
-    bases = [b for b in list_batches(spark, f"{root}/bases") if keep(b)]
-    base = bases[-1] if bases else -1
-    parts = [batch_folder(f"{root}/bases", base)] if bases else []
-    parts += [batch_folder(f"{root}/deltas", b) for b in list_batches(spark, f"{root}/deltas") if keep(b) and b > base]
-    return parts
-
-
-def _merged(spark: SparkSession, parts: list[str], schema) -> DataFrame:
-    return current_listings(spark.read.schema(schema).parquet(*parts)).select(*CATALOG_COLUMNS)
-
-
-def merge_listings(spark: SparkSession, root: str, compact_every: int):
-    """A ``foreachBatch`` handler writing the batch's delta and, every ``compact_every`` batches, a new base."""
+def merge_listings(root: str, compact_every: int):
+    """A ``foreachBatch`` handler that adds a batch's newest listings to the layered catalog."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = current_listings(batch.select(*CATALOG_COLUMNS)).select(*CATALOG_COLUMNS)
-        delta.write.mode("overwrite").parquet(batch_folder(f"{root}/deltas", batch_id))
-        if (batch_id + 1) % compact_every == 0:
-            parts = _current_parts(spark, root, upto=batch_id)
-            _merged(spark, parts, delta.schema).write.mode("overwrite").parquet(batch_folder(f"{root}/bases", batch_id))
+        write_layer(newest(batch.select(*CATALOG_COLUMNS)), root, batch_id, newest, compact_every)
 
     return handle
 
@@ -64,12 +53,12 @@ def catalog_upsert_stream(
     """
     root = stream_root(spark, "catalog_upsert", out_dir)
     stream = file_stream(spark, source or table_path(tables_dir, "catalog_entries"), files_per_trigger)
-    run_until_caught_up(stream, merge_listings(spark, root, compact_every), f"{root}/checkpoint", "catalog_upsert")
+    run_until_caught_up(stream, merge_listings(root, compact_every), f"{root}/checkpoint", "catalog_upsert")
     schema = stream.select(*CATALOG_COLUMNS).schema
-    parts = _current_parts(spark, root)
+    parts = layer_parts(spark, root)
     if not parts:
         return spark.createDataFrame([], schema)
-    return _merged(spark, parts, schema)
+    return newest(spark.read.schema(schema).parquet(*parts))
 
 
 # The final table equals the current listings of the whole table.

@@ -1,9 +1,9 @@
 """Normalised observation table from a stream of feed lines, with unusable lines quarantined.
 
 Normalisation is a per-line projection and filter, so each micro-batch is normalised on its own: kept rows go
-to ``observations`` and the line numbers of dropped lines to ``quarantine``, both in folders named after the
-batch id. Every line arrives in exactly one committed batch, so the union of the batch folders holds each
-line once, whatever the arrival order or batch size.
+to ``observations`` and the line numbers of dropped lines to ``quarantine``. Both are layered tables: a delta for
+each batch, merged into a base from time to time. Every line arrives in exactly one committed batch, so the tables
+hold each line once, whatever the arrival order or batch size.
 """
 
 from __future__ import annotations
@@ -15,25 +15,29 @@ from groundshift.operators.observations import normalize_observations
 from groundshift.plans.observations import NORMALIZE_OBSERVATIONS_SQL
 from groundshift.schemas import OBSERVATION_COLUMNS
 from groundshift.sources.tables import table_path
-from groundshift.streaming.runner import batch_folder, file_stream, list_batches, run_until_caught_up, stream_root
+from groundshift.streaming.runner import (
+    DEFAULT_COMPACT_EVERY,
+    file_stream,
+    layer_parts,
+    run_until_caught_up,
+    stream_root,
+    write_layer,
+)
 
 QUARANTINE_REASON = "no finite coordinates and rate"
 
 
-def split_batch(root: str):
+def split_batch(root: str, compact_every: int):
     """A ``foreachBatch`` handler writing a batch's normalised rows and its quarantined line numbers."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             kept = normalize_observations(batch)
-            kept.write.mode("overwrite").parquet(batch_folder(f"{root}/observations", batch_id))
+            write_layer(kept, f"{root}/observations", batch_id, lambda rows: rows, compact_every)
             dropped = batch.select("line_no", "feed").join(kept.select("line_no"), "line_no", "left_anti")
-            (
-                dropped.withColumn("reason", F.lit(QUARANTINE_REASON))
-                .write.mode("overwrite")
-                .parquet(batch_folder(f"{root}/quarantine", batch_id))
-            )
+            dropped = dropped.withColumn("reason", F.lit(QUARANTINE_REASON))
+            write_layer(dropped, f"{root}/quarantine", batch_id, lambda rows: rows, compact_every)
         finally:
             batch.unpersist()
 
@@ -41,11 +45,9 @@ def split_batch(root: str):
 
 
 def read_batches(spark: SparkSession, folder: str, columns) -> DataFrame | None:
-    """Every committed batch folder under ``folder`` as one table, without the batch id."""
-    done = list_batches(spark, folder)
-    if not done:
-        return None
-    return spark.read.parquet(*[batch_folder(folder, b) for b in done]).select(*columns)
+    """The rows of all batches of the layered table in ``folder``."""
+    parts = layer_parts(spark, folder)
+    return spark.read.parquet(*parts).select(*columns) if parts else None
 
 
 def hotspot_feed_stream(
@@ -54,6 +56,7 @@ def hotspot_feed_stream(
     out_dir: str | None = None,
     source: str | None = None,
     files_per_trigger: int | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> DataFrame:
     """Run the feed stream until it has read every arrived file, and return the normalised observations.
 
@@ -61,7 +64,7 @@ def hotspot_feed_stream(
     """
     root = stream_root(spark, "hotspot_feed", out_dir)
     stream = file_stream(spark, source or table_path(tables_dir, "hotspot_feed"), files_per_trigger)
-    run_until_caught_up(stream, split_batch(root), f"{root}/checkpoint", "hotspot_feed")
+    run_until_caught_up(stream, split_batch(root, compact_every), f"{root}/checkpoint", "hotspot_feed")
     kept = read_batches(spark, f"{root}/observations", OBSERVATION_COLUMNS)
     if kept is None:
         return normalize_observations(spark.read.parquet(table_path(tables_dir, "hotspot_feed"))).filter(F.lit(False))

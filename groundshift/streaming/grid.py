@@ -1,61 +1,70 @@
 """Incremental displacement grid: as listings arrive, recompute the grid rows of the granules they name.
 
-Each micro-batch reduces its listings to current ones of the displacement product with a granule-file link,
-recomputes those granules' cells from their tiles (a semi-join on the batch's granule ids, so only their tiles
-are read past the scan), and writes the granule list and the labelled rows to folders named after the batch
-id. The grid table keeps, per granule, the rows of the latest batch that processed it, so a revised listing
-replaces a granule's rows as a whole, including by no rows at all.
+Each micro-batch first adds its listings to a layered catalog. Every granule that the batch names is then decided by its
+current listing over all batches so far: with the displacement product and a granule-file link its cells are recomputed
+from its tiles, otherwise it has no rows. Either way the result replaces the granule's earlier rows as a whole, so a
+revision can withdraw a granule, and an old listing that arrives late changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from groundshift.operators.catalog import asset_manifest, current_listings
+from groundshift.operators.catalog import asset_manifest
 from groundshift.plans.catalog import AS_OF, PRODUCT
 from groundshift.plans.jobs import labelled_grid_rows
 from groundshift.plans.raster import granule_cells
 from groundshift.plans.spatial import SOURCE_LABEL
-from groundshift.schemas import GRID_ROW_COLUMNS
-from groundshift.session import scratch_scope
+from groundshift.schemas import GRID_ROW_COLUMNS, GRID_ROW_SCHEMA
+from groundshift.session import checkpointed, scratch_scope
 from groundshift.sources.tables import Archive, table_path
-from groundshift.streaming.runner import batch_folder, file_stream, list_batches, run_until_caught_up, stream_root
+from groundshift.streaming.catalog import merge_listings, newest
+from groundshift.streaming.runner import (
+    DEFAULT_COMPACT_EVERY,
+    file_stream,
+    layer_parts,
+    run_until_caught_up,
+    stream_root,
+    write_layer,
+)
 
 GRID_TABLE_COLUMNS = ("granule_id",) + GRID_ROW_COLUMNS
 
 
-def refresh_granules(spark: SparkSession, tables_dir: str, root: str, product: str, source: str, as_of, season_from: str):
-    """A ``foreachBatch`` handler that recomputes and writes the grid rows of the batch's granules."""
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per granule, the rows of the latest batch that named it."""
+    latest = rows.groupBy("granule_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["granule_id", "batch_id"], "left_semi")
+
+
+def refresh_granules(
+    spark: SparkSession, tables_dir: str, root: str, product: str, source: str, as_of, season_from: str, compact_every: int
+):
+    """A ``foreachBatch`` handler that replaces the grid rows of the batch's granules."""
     archive = Archive(spark, tables_dir)
+    add_listings = merge_listings(f"{root}/catalog", compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        listed = current_listings(batch).filter(F.col("short_name") == F.lit(product))
-        granules = asset_manifest(listed).select("granule_id").distinct()
-        granules.write.mode("overwrite").parquet(batch_folder(f"{root}/granules", batch_id))
-        done = spark.read.parquet(batch_folder(f"{root}/granules", batch_id))
+        add_listings(batch, batch_id)
         with scratch_scope(spark):
-            cells, attrs = granule_cells(archive, done)
+            named = checkpointed(batch.select("granule_id").distinct(), "named")
+            known = newest(spark.read.parquet(*layer_parts(spark, f"{root}/catalog", batch_id)))
+            known = known.join(named, "granule_id", "left_semi").filter(F.col("short_name") == F.lit(product))
+            cells, attrs = granule_cells(archive, checkpointed(asset_manifest(known).select("granule_id"), "granules"))
             rows = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
-            rows.select(*GRID_TABLE_COLUMNS).write.mode("overwrite").parquet(batch_folder(f"{root}/grid", batch_id))
+            rows = named.join(rows.select(*GRID_TABLE_COLUMNS, F.lit(True).alias("found")), "granule_id", "left")
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            write_layer(rows, f"{root}/grid", batch_id, latest_rows, compact_every)
 
     return handle
 
 
 def current_grid(spark: SparkSession, root: str) -> DataFrame | None:
-    """Per granule, the rows written by the latest batch that processed it."""
-    done = list_batches(spark, f"{root}/granules")
-    if not done:
-        return None
-    processed = spark.read.parquet(*[batch_folder(f"{root}/granules", b) for b in done]).select(
-        "granule_id", F.regexp_extract(F.input_file_name(), r"batch_id=([0-9]+)", 1).cast("long").alias("batch_id")
-    )
-    latest = processed.groupBy("granule_id").agg(F.max("batch_id").alias("batch_id"))
-    written = [b for b in list_batches(spark, f"{root}/grid") if b in set(done)]
-    rows = spark.read.parquet(*[batch_folder(f"{root}/grid", b) for b in written]).withColumn(
-        "batch_id", F.regexp_extract(F.input_file_name(), r"batch_id=([0-9]+)", 1).cast("long")
-    )
-    return rows.join(latest, ["granule_id", "batch_id"], "left_semi").select(*GRID_TABLE_COLUMNS)
+    """The grid rows that the batches so far have left in force."""
+    parts = layer_parts(spark, f"{root}/grid")
+    return latest_rows(spark.read.parquet(*parts)).filter("found").select(*GRID_TABLE_COLUMNS) if parts else None
 
 
 def grid_refresh_stream(
@@ -68,6 +77,7 @@ def grid_refresh_stream(
     label: str = SOURCE_LABEL,
     as_of=AS_OF,
     season_from: str = "as_of",
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> DataFrame:
     """Run the grid refresh until every arrived listing is processed, and return the current grid rows.
 
@@ -76,13 +86,10 @@ def grid_refresh_stream(
     """
     root = stream_root(spark, "grid_refresh", out_dir)
     stream = file_stream(spark, source or table_path(tables_dir, "catalog_entries"), files_per_trigger)
-    run_until_caught_up(
-        stream, refresh_granules(spark, tables_dir, root, product, label, as_of, season_from), f"{root}/checkpoint", "grid_refresh"
-    )
+    handle = refresh_granules(spark, tables_dir, root, product, label, as_of, season_from, compact_every)
+    run_until_caught_up(stream, handle, f"{root}/checkpoint", "grid_refresh")
     grid = current_grid(spark, root)
     if grid is None:
-        from groundshift.schemas import GRID_ROW_SCHEMA
-
-        schema = GRID_ROW_SCHEMA.add("granule_id", "string")
-        return spark.createDataFrame([], schema).select(*GRID_TABLE_COLUMNS)
+        schema = StructType([StructField("granule_id", StringType()), *GRID_ROW_SCHEMA.fields])
+        return spark.createDataFrame([], schema)
     return grid

@@ -10,6 +10,9 @@ from groundshift.session import fresh_output_dir
 
 BATCH_DIGITS = 12
 
+# Batches between two merges of the deltas into a new base.
+DEFAULT_COMPACT_EVERY = 16
+
 
 def batch_folder(root: str, batch_id: int) -> str:
     """Folder of one batch's output; zero-padded so names sort in batch order."""
@@ -62,14 +65,35 @@ def stream_root(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def list_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids that have a folder under ``root`` (written by :func:`batch_folder`), ascending."""
+    """Batch ids with a complete folder under ``root``, ascending. A write that was stopped midway has no success mark."""
     path, fs = _filesystem(spark, root)
     if not fs.exists(path):
         return []
     ids = []
     for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            ids.append(int(name.split("=", 1)[1]))
+        folder = status.getPath()
+        mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+        if status.isDirectory() and folder.getName().startswith("batch_id=") and fs.exists(mark):
+            ids.append(int(folder.getName().split("=", 1)[1]))
     return sorted(ids)
 
+
+def layer_parts(spark: SparkSession, root: str, upto: int | None = None) -> list[str]:
+    """Folders that hold a layered table: the latest base and the deltas after it.
+
+    With ``upto``, the table as of that batch. A base of the batch itself does not count then, since a replayed
+    batch would read what it is about to replace.
+    """
+    bases = [b for b in list_batches(spark, f"{root}/bases") if upto is None or b < upto]
+    base = bases[-1] if bases else -1
+    deltas = [b for b in list_batches(spark, f"{root}/deltas") if b > base and (upto is None or b <= upto)]
+    return [batch_folder(f"{root}/bases", b) for b in bases[-1:]] + [batch_folder(f"{root}/deltas", b) for b in deltas]
+
+
+def write_layer(rows: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame], compact_every: int) -> None:
+    """Write a batch's ``rows`` as a delta and, every ``compact_every`` batches, merge all so far into a new base."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(batch_folder(f"{root}/deltas", batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        merged = merge(spark.read.schema(rows.schema).parquet(*layer_parts(spark, root, batch_id)))
+        merged.write.mode("overwrite").parquet(batch_folder(f"{root}/bases", batch_id))

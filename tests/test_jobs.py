@@ -4,8 +4,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from groundshift.plans import catalog, jobs, raster, spatial
-from groundshift.sources.tables import Archive
+from groundshift.plans import attributes, catalog, jobs, raster, spatial
+from groundshift.schemas import GRID_ROW_COLUMNS
+from groundshift.sources.tables import Archive, read_table
 
 from .compare import spark_rows
 from .conftest import data_root
@@ -14,12 +15,14 @@ from .conftest import data_root
 def test_displacement_grid_job_writes_measured_and_reference_rows(spark):
     folder = f"{data_root()}/sf0.01"
     out = tempfile.mkdtemp(prefix="grid-") + "/out"
-    got = jobs.displacement_grid_job(spark, folder, out_dir=out)
     archive = Archive(spark, folder)
+    # The first reference row comes twice: the job must keep both.
+    reference = read_table(spark, folder, "reference_rows").select(*GRID_ROW_COLUMNS)
+    reference = reference.union(reference.limit(1))
+    got = jobs.displacement_grid_job(spark, folder, reference=reference, out_dir=out)
     found = catalog.catalog_search(spark, folder)
     cells, attrs = raster.granule_cells(archive, found)
     measured = jobs.labelled_grid_rows(cells, attrs, archive.boundaries, spatial.SOURCE_LABEL, catalog.AS_OF, "as_of")
-    reference = spatial.published_reference_rows(spark, folder)
     assert got.columns == list(reference.columns)
     want = measured.select(*got.columns).unionByName(reference)
     assert spark_rows(got) == spark_rows(want)
@@ -45,6 +48,7 @@ def test_run_summary_counts_its_parts(spark):
     r = row[0]
     assert r.granules_found == catalog.catalog_search(spark, folder).count()
     assert r.grid_rows == spatial.union_reference_rows(spark, folder).count()
+    assert r.footprint_vertices == attributes.footprint_vertices(spark, folder).count()
     assert r.hotspots == Archive(spark, folder).hotspot_feed.filter(F.col("feed") == "curated").count()
 
 

@@ -106,11 +106,11 @@ def test_unpivot_and_labels_match_python(spark, scale):
         for pos, (label, v) in enumerate(cands, start=1):
             if v is not None and v != "":
                 rows.add((name, pos, label, str(v)))
-        title = f"{i.get('missionId') or 'NISAR'} {i.get('productType') or 'L2'} ({i.get('radarBand') or 'L'}-band)"
+        title = f"{i.get('missionId') or 'Testsat'} {i.get('productType') or 'L2'} ({i.get('radarBand') or 'L'}-band)"
         labels.add((name, title, f"Acquired {i.get('zeroDopplerStartTime') or 'unknown'}.",
                     f"Processed {i.get('processingDateTime') or 'unknown'} at {i.get('processingCenter') or '—'}."))
     assert {tuple(r) for r in q.metadata_unpivot(spark, folder).collect()} == rows
-    assert {tuple(r) for r in q.granule_label(spark, folder).collect()} == labels
+    assert {tuple(r) for r in q.granule_label(spark, folder, mission="Testsat").collect()} == labels
 
 
 def test_parse_edge_documents(spark):
@@ -121,6 +121,8 @@ def test_parse_edge_documents(spark):
         ("array", '[{"a": 1}]'),
         ("two", '{"a": 1}{"b": 2}'),
         ("trailing", '{"a": 1} junk'),
+        ("bracket", '{"a": 1}]'),
+        ("bracket and more", '{"a": 1}] junk'),
         ("empty", ""),
     ], "file_name string, doc string")
     ingest = {r.file_name: r for r in ops.sidecar_ingest(docs).collect()}
@@ -131,3 +133,21 @@ def test_parse_edge_documents(spark):
     assert stats == {"min_value": ("min value", "NaN"), "x_y": ("x y", "2.509e+3"), "n": ("n", "null")}
     rows = {r.label: r.value for r in ops.metadata_unpivot(docs).collect()}
     assert rows == {"Track / Frame": "7 / ?", "Orbit": "? (?)"}
+
+
+def test_numbers_and_number_like_text(spark):
+    # Made-up statistics: a number kept as JSON text stays text, and only whole numbers are integers.
+    doc = '{"identification": {"trackNumber": 12.7, "frameNumber": 12.0}, "qaStats": {"HH": {"a": "0.5", "b": 0.5, "c": "7d"}}}'
+    docs = spark.createDataFrame([("f", doc)], "file_name string, doc string")
+    assert {r.stat: r.display for r in ops.qa_stat_labels(docs).collect()} == {"a": '"0.5"', "b": "5.000e-1", "c": '"7d"'}
+    row = ops.sidecar_ingest(docs).first()
+    assert row.trackNumber is None and row.frameNumber == 12
+
+
+def test_attribute_text_that_only_looks_like_a_number(spark):
+    from groundshift.operators.attributes import QA_GROUP, qa_stats_collect
+
+    values = {"min_value": b"7d", "max_value": b"0x1p3", "mean_value": b" 1.5e3 ", "sample_stddev": b"nan"}
+    attrs = spark.createDataFrame([("g", QA_GROUP + "HH/" + k, [bytearray(v)]) for k, v in values.items()], "granule_id string, path string, raw array<binary>")
+    row = qa_stats_collect(attrs).first()
+    assert (row.min_value, row.max_value, row.mean_value) == (None, None, 1500.0) and row.sample_stddev != row.sample_stddev

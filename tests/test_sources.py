@@ -4,6 +4,9 @@ import json
 import os
 import tempfile
 
+import pytest
+
+from groundshift.plans.catalog import catalog_page_manifest
 from groundshift.operators.spatial import point_in_polygon_join
 from groundshift.sources import files
 
@@ -78,7 +81,12 @@ def test_geojson_boundaries_feed_the_containment_join(spark):
     ]}
     with open(os.path.join(out, "county.json"), "w") as fh:
         json.dump(doc, fh)
-    layer = files.read_boundary_layer(spark, out, "county")
+    other_layer = _folder()
+    with open(os.path.join(other_layer, "state.json"), "w") as fh:
+        json.dump({"features": [{"properties": {"NAME": "Round State"}, "geometry": {"type": "Polygon", "coordinates": [other]}}]}, fh)
+    layers = files.read_boundary_layers(spark, {"state": other_layer, "county": out})
+    assert layers.count() == layers.select("polygon_id").distinct().count() == 3
+    layer = layers.filter("level = 'county'")
     shapes = {r.name: [len(ring) for ring in r.rings] for r in layer.collect()}
     assert shapes == {"Holed County": [5, 5], "Split County": [5, 4]}
     pts = spark.createDataFrame([(0.5, 0.5), (2.0, 2.0), (11.0, 11.0), (20.7, 20.2)], "lat double, lon double")
@@ -161,3 +169,46 @@ def test_granule_files_to_attributes(spark):
     dates = acquisition_dates(attrs).collect()[0]
     assert (dates.ref_date, dates.sec_date) == ("2026-03-01", "2026-03-13")
     assert epsg_codes(attrs).collect()[0].epsg == 32611
+
+
+def test_csv_files_with_different_headers_load_together(spark):
+    out = _folder()
+    # Made-up feeds: the same columns in another order, and one with short headers.
+    for name, text in {
+        "a.csv": "latitude,longitude,subsidence_value\n1,2,3\n",
+        "b.csv": "longitude,latitude,subsidence_value\n20,10,30\n",
+        "c.csv": "lat,lon,value\n100,200,300\n",
+    }.items():
+        with open(os.path.join(out, name), "w") as fh:
+            fh.write(text)
+    rows = files.read_hotspot_csv(spark, out, "made_up", 1).collect()
+    assert sorted((r.latitude, r.longitude, r.lat, r.lon) for r in rows if r.latitude) == [("1", "2", None, None), ("10", "20", None, None)]
+    assert [(r.lat, r.lon, r.value) for r in rows if r.lat] == [("100", "200", "300")]
+    assert len({r.line_no for r in rows}) == 3
+
+
+def test_long_attributes_are_kept_and_hdf5_attributes_refused(spark):
+    import numpy as np
+
+    from groundshift.sources import granules
+
+    out = _folder()
+    # A made-up list of 200 names, and a raster that is no attribute.
+    names = np.array([f"file{i}" for i in range(200)])
+    np.savez(os.path.join(out, "g.npz"), **{"/inputs": names, granules.dataset_path("HH", "unwrappedPhase"): np.zeros((2, 2))})
+    manifest = spark.createDataFrame([("g", os.path.join(out, "g.npz"))], "granule_id string, path string")
+    rows = granules.read_granule_attrs(manifest).collect()
+    assert [(r.path, len(r.raw)) for r in rows] == [("/inputs", 200)]
+    with pytest.raises(ValueError, match="npz"):
+        granules.read_granule_attrs(manifest, kind="hdf5")
+
+
+def test_page_manifest_takes_the_latest_page(spark):
+    import datetime as dt
+
+    page = lambda host: json.dumps({"feed": {"entry": [{"title": "g", "links": [{"href": f"https://{host}/g.xml"}, {"href": f"https://{host}/g.h5"}]}]}})
+    # Made-up pages: one granule harvested twice, a page without entries and a cut one.
+    rows = [("p1", dt.datetime(2026, 1, 1), page("old")), ("p2", dt.datetime(2026, 1, 2), page("new")), ("p3", dt.datetime(2026, 1, 3), "{}"), ("p4", dt.datetime(2026, 1, 4), '{"feed": {"ent')]
+    out = _folder()
+    spark.createDataFrame(rows, "page_name string, harvested_at timestamp_ntz, doc string").write.parquet(out + "/catalog_pages.parquet")
+    assert [tuple(r) for r in catalog_page_manifest(spark, out).collect()] == [("g", "https://new/g.h5", "g.h5")]

@@ -109,3 +109,53 @@ def test_stream_result_matches_sql(spark, scale, name):
     folder = f"{data_root()}/{scale}"
     sql = {"catalog_upsert_stream": streaming.CATALOG_UPSERT_STREAM_SQL, "hotspot_feed_stream": streaming.HOTSPOT_FEED_STREAM_SQL}[name]
     assert_same(getattr(streaming, name)(spark, folder), duck(folder), sql)
+
+
+def _listing(granule, day, href, product="LS_L2_GUNW_V1"):
+    import datetime as dt
+
+    return (granule, product, granule, dt.datetime(2026, 1, 1), None, 0.0, 0.0, 1.0, 1.0, [(href,)], dt.datetime(2026, 1, day))
+
+
+LISTING_SCHEMA = (
+    "granule_id string, short_name string, title string, time_start timestamp_ntz, time_end timestamp_ntz, lon_min double, "
+    "lat_min double, lon_max double, lat_max double, links array<struct<href: string>>, ingested_at timestamp_ntz"
+)
+
+
+@pytest.mark.parametrize("complete", [True, False])
+def test_a_replayed_batch_keeps_the_whole_catalog(spark, tmp_path, complete):
+    from groundshift.streaming.catalog import merge_listings, newest
+    from groundshift.streaming.runner import batch_folder, layer_parts
+
+    root = str(tmp_path)
+    handle = merge_listings(root, compact_every=2)
+    batches = [spark.createDataFrame([_listing(f"g{i}", 1, "a.h5") for i in some], LISTING_SCHEMA) for some in (range(5), range(3, 9))]
+    handle(batches[0], 0)
+    if complete:
+        handle(batches[1], 1)
+    else:  # a base write that was stopped midway leaves a folder without rows or success mark
+        (tmp_path / "bases" / batch_folder("", 1).strip("/")).mkdir(parents=True)
+    handle(batches[1], 1)
+    assert newest(spark.read.parquet(*layer_parts(spark, root))).count() == 9
+
+
+def test_current_grid_follows_revisions(spark, tmp_path):
+    """A revision without a link, or with another product, withdraws a granule; a late old listing does not bring it back."""
+    from groundshift.plans.catalog import AS_OF
+    from groundshift.streaming.grid import current_grid, refresh_granules
+
+    folder = f"{data_root()}/sf0.001"
+    with_rows = streaming.grid_refresh_stream(spark, folder, out_dir=str(tmp_path / "all")).select("granule_id").distinct().limit(2)
+    a, b = (r.granule_id for r in with_rows.collect())
+    root = str(tmp_path / "steps")
+    handle = refresh_granules(spark, folder, root, "LS_L2_GUNW_V1", "made-up", AS_OF, "as_of", compact_every=2)
+    granules = lambda: {r.granule_id for r in current_grid(spark, root).select("granule_id").distinct().collect()}
+    steps = [
+        ([_listing(a, 2, "a.h5"), _listing(b, 2, "b.h5")], {a, b}),
+        ([_listing(a, 3, "a.xml"), _listing(b, 3, "b.h5", "OTHER")], set()),
+        ([_listing(a, 1, "a.h5"), _listing(b, 4, "b.h5")], {b}),
+    ]
+    for batch_id, (rows, expected) in enumerate(steps):
+        handle(spark.createDataFrame(rows, LISTING_SCHEMA), batch_id)
+        assert granules() == expected
