@@ -61,15 +61,20 @@ def train(samples: DataFrame) -> list[float]:
     size = len(ALPHABET) + 1
     codes = samples.select("random", code_points(F.col("token")).alias("codes")).where(F.size("codes") > 1)
     steps = codes.select("random", F.explode(F.arrays_zip(F.slice("codes", F.lit(1), F.size("codes") - 1).alias("a"), F.slice("codes", F.lit(2), F.size("codes") - 1).alias("b"))).alias("s"))
-    counts = {True: [[1.0] * size for _ in range(size)], False: [[1.0] * size for _ in range(size)]}
+    counts = {label: [[0.0] * size for _ in range(size)] for label in (True, False)}
     # At most two rows for each pair of characters of the alphabet.
     for row in steps.groupBy("random", F.col("s.a").alias("a"), F.col("s.b").alias("b")).count().collect():
         counts[bool(row["random"])][row["a"]][row["b"]] += row["count"]
-    return [
-        math.log(counts[True][a][b] / sum(counts[True][a])) - math.log(counts[False][a][b] / sum(counts[False][a]))
-        for a in range(size)
-        for b in range(size)
-    ]
+    random, ordinary = _log_probabilities(counts[True]), _log_probabilities(counts[False])
+    return [x - y for x, y in zip(random, ordinary, strict=True)]
+
+
+def _log_probabilities(counts: list[list[float]], weight: float = 5.0) -> list[float]:
+    """Each character given the one before, leaning on how frequent it is overall where the pair is rare."""
+    size = len(counts)
+    alone = [sum(row[b] for row in counts) + 0.5 for b in range(size)]
+    alone = [x / sum(alone) for x in alone]
+    return [math.log((row[b] + weight * alone[b]) / (sum(row) + weight)) for row in counts for b in range(size)]
 
 
 def code_points(token: Column) -> Column:
