@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 # WGS84 ellipsoid: semi-major axis and flattening.
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
@@ -44,17 +47,27 @@ def _geodetic_from_conformal(chi: str) -> str:
     return f"(({chi}) + {terms})"
 
 
-def utm_inverse(x: str, y: str, epsg: str) -> tuple[str, str]:
-    """(lon, lat) in degrees from UTM easting ``x`` and northing ``y`` for the zone and hemisphere in ``epsg``."""
-    zone = f"(({epsg}) % 100)"
+def _utm_scaled(x: str, y: str, epsg: str) -> tuple[str, str]:
+    """Northing and easting from the zone's origin, as fractions of the rectifying radius."""
     n0 = f"(CASE WHEN ({epsg}) >= 32701 THEN {_lit(UTM_FALSE_NORTHING_SOUTH)} ELSE 0.0 END)"
     scale = _lit(UTM_K0 * _A_RECT)
     xi = f"((({y}) - {n0}) / {scale})"
-    eta = f"((({x}) - {_lit(UTM_FALSE_EASTING)}) / {scale})"
+    return xi, f"((({x}) - {_lit(UTM_FALSE_EASTING)}) / {scale})"
+
+
+def _utm_sphere(xi: str, eta: str) -> tuple[str, str]:
+    """The same two coordinates on the conformal sphere."""
     xi_p = f"({xi} - " + " - ".join(
         f"{_lit(b)} * sin({2 * (j + 1)} * {xi}) * cosh({2 * (j + 1)} * {eta})" for j, b in enumerate(_BETA)) + ")"
     eta_p = f"({eta} - " + " - ".join(
         f"{_lit(b)} * cos({2 * (j + 1)} * {xi}) * sinh({2 * (j + 1)} * {eta})" for j, b in enumerate(_BETA)) + ")"
+    return xi_p, eta_p
+
+
+def utm_inverse(x: str, y: str, epsg: str) -> tuple[str, str]:
+    """(lon, lat) in degrees from UTM easting ``x`` and northing ``y`` for the zone and hemisphere in ``epsg``."""
+    zone = f"(({epsg}) % 100)"
+    xi_p, eta_p = _utm_sphere(*_utm_scaled(x, y, epsg))
     chi = f"asin(sin({xi_p}) / cosh({eta_p}))"
     lon0 = f"(6.0 * {zone} - 183.0)"
     lon = f"({lon0} + degrees(atan2(sinh({eta_p}), cos({xi_p}))))"
@@ -62,13 +75,17 @@ def utm_inverse(x: str, y: str, epsg: str) -> tuple[str, str]:
     return lon, lat
 
 
-def polar_inverse(x: str, y: str, phi_c_deg: float, lon0_deg: float, sign: int) -> tuple[str, str]:
-    """(lon, lat) in degrees from polar stereographic ``x``, ``y`` with standard parallel ``phi_c_deg``."""
+def _polar_conformal(x: str, y: str, phi_c_deg: float) -> str:
+    """Conformal latitude, north positive, from polar stereographic ``x``, ``y``."""
     phi = math.radians(phi_c_deg)
     tc = math.tan(math.pi / 4 - phi / 2) / ((1 - _E * math.sin(phi)) / (1 + _E * math.sin(phi))) ** (_E / 2)
     mc = math.cos(phi) / math.sqrt(1 - _E2 * math.sin(phi) ** 2)
-    k = tc / (WGS84_A * mc)
-    chi = f"({_lit(math.pi / 2)} - 2.0 * atan(sqrt(({x}) * ({x}) + ({y}) * ({y})) * {_lit(k)}))"
+    return f"({_lit(math.pi / 2)} - 2.0 * atan(sqrt(({x}) * ({x}) + ({y}) * ({y})) * {_lit(tc / (WGS84_A * mc))}))"
+
+
+def polar_inverse(x: str, y: str, phi_c_deg: float, lon0_deg: float, sign: int) -> tuple[str, str]:
+    """(lon, lat) in degrees from polar stereographic ``x``, ``y`` with standard parallel ``phi_c_deg``."""
+    chi = _polar_conformal(x, y, phi_c_deg)
     lon = f"({_lit(lon0_deg)} + degrees(atan2({x}, {_lit(-sign)} * ({y}))))"
     lat = f"({sign}.0 * degrees({_geodetic_from_conformal(chi)}))"
     return lon, lat
@@ -95,3 +112,36 @@ def to_lonlat(x: str = "x", y: str = "y", epsg: str = "epsg") -> tuple[str, str]
     lon = "(CASE " + " ".join(lon_cases) + " END)"
     lat = "(CASE " + " ".join(lat_cases) + " END)"
     return lon, lat
+
+
+def add_lonlat(located: DataFrame) -> DataFrame:
+    """Add ``lon`` and ``lat`` for projected ``x``, ``y`` under ``epsg``; NULL for unsupported codes.
+
+    The same formulas as :func:`to_lonlat`, staged as columns so that each term is computed once per pixel and the
+    generated code stays small enough to be compiled.
+    """
+    utm = "(epsg BETWEEN 32601 AND 32660 OR epsg BETWEEN 32701 AND 32760)"
+    xi, eta = _utm_scaled("x", "y", "epsg")
+    polar = {name: [] for name in ("_chi", "_up", "_right", "_lon0", "_sign")}
+    for code, phi_c, lon0, sign in POLAR_GRIDS:
+        terms = (_polar_conformal("x", "y", phi_c), "x", f"{_lit(-sign)} * y", _lit(lon0), f"{sign}.0")
+        for cases, term in zip(polar.values(), terms, strict=True):
+            cases.append(f"WHEN epsg = {code} THEN {term}")
+    krueger = ("asin(sin(_xi_p) / cosh(_eta_p))", "sinh(_eta_p)", "cos(_xi_p)", "6.0 * (epsg % 100) - 183.0", "1.0")
+    either = {
+        name: F.expr(f"CASE WHEN {utm} THEN {term} {' '.join(cases)} END")
+        for (name, cases), term in zip(polar.items(), krueger, strict=True)
+    }
+    xi_p, eta_p = _utm_sphere("_xi", "_eta")
+    staged = (
+        located.withColumns({"_xi": F.expr(xi), "_eta": F.expr(eta)})
+        .withColumns({"_xi_p": F.expr(xi_p), "_eta_p": F.expr(eta_p)})
+        .withColumns(either)
+        .withColumns(
+            {
+                "lat": F.expr(f"CASE WHEN epsg = 4326 THEN y ELSE _sign * degrees({_geodetic_from_conformal('_chi')}) END"),
+                "_lon": F.expr("CASE WHEN epsg = 4326 THEN x ELSE _lon0 + degrees(atan2(_up, _right)) END"),
+            }
+        )
+    )
+    return staged.withColumn("lon", F.expr(wrap_longitude("_lon"))).drop("_xi", "_eta", "_xi_p", "_eta_p", *polar, "_lon")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from groundshift.functions.text import is_finite
 from groundshift.operators.attributes import georeference_resolve
-from groundshift.operators.projection import to_lonlat, wrap_longitude
+from groundshift.operators.projection import add_lonlat
 from groundshift.session import checkpointed, join_small
 
 # Radar wavelength in metres (L-band) used to turn unwrapped phase into line-of-sight displacement.
@@ -247,12 +247,21 @@ def _coherence_on_phase_grid(targets: DataFrame, coh_geoms: DataFrame, coh: Data
         .select(*TILE_KEY, "height", "width", "c_row0", "c_col0")
     )
     values = coh.select("granule_id", F.col("row0").alias("c_row0"), F.col("col0").alias("c_col0"), "c_height", "c_width", "c_values")
+    # Only the overlap is cut out and shuffled; a scene-sized tile is not copied to every phase tile it touches.
+    bottom = F.least(F.col("row0") + F.col("height"), F.col("c_row0") + F.col("c_height"))
+    right = F.least(F.col("col0") + F.col("width"), F.col("c_col0") + F.col("c_width"))
+
+    def cut(k: Column) -> Column:
+        r = F.col("top") - F.col("c_row0") + F.floor(k / F.col("w"))
+        return F.get(F.col("c_values"), (r * F.col("c_width") + F.col("left") - F.col("c_col0") + k % F.col("w")).cast("int"))
+
     piece = F.struct(
-        F.col("c_row0").alias("r0"), F.col("c_col0").alias("c0"),
-        F.col("c_height").alias("h"), F.col("c_width").alias("w"), F.col("c_values").alias("v"),
+        F.col("top").alias("r0"), F.col("left").alias("c0"), "h", "w",
+        F.transform(F.sequence(F.lit(0), F.col("h") * F.col("w") - 1), cut).alias("v"),
     )
     pieces = (
         pairs.join(values, ["granule_id", "c_row0", "c_col0"])
+        .withColumns({"top": top, "left": left, "h": bottom - top, "w": right - left})
         .groupBy(*TILE_KEY, "height", "width")
         .agg(F.collect_list(piece).alias("pieces"))
     )
@@ -270,23 +279,25 @@ def _coherence_on_phase_grid(targets: DataFrame, coh_geoms: DataFrame, coh: Data
     return pieces.select(*TILE_KEY, grid.alias("retiled"))
 
 
-def _explode(frames: DataFrame, with_coherence: bool) -> DataFrame:
+def _explode(frames: DataFrame) -> DataFrame:
+    """One row per pixel. Phase and coherence are zipped first, so only scalars and the two short axes ride along."""
     k = F.col("k")
     i = F.floor(k / F.col("width")).cast("int")
     j = (k % F.col("width")).cast("int")
-    coherence = F.get(F.col("coh_values"), k) if with_coherence else F.lit(None).cast("double")
+    coherence = F.coalesce(F.slice("coh_values", F.lit(1), F.size("phase_values")), F.array().cast("array<double>"))
+    pixels = F.zip_with("phase_values", coherence, lambda p, c: F.struct(p.alias("phase"), c.alias("coherence")))
     return frames.select(
         "granule_id",
-        F.posexplode("phase_values").alias("k", "phase"),
-        "row0", "col0", "width", "xs", "ys", "coh_values", "has_coherence", "epsg", "supported",
+        F.posexplode(pixels).alias("k", "pixel"),
+        "row0", "col0", "width", "xs", "ys", "has_coherence", "epsg", "supported",
     ).select(
         "granule_id",
         (F.col("row0") + i).alias("row"),
         (F.col("col0") + j).alias("col"),
         F.get(F.col("xs"), j).alias("x"),
         F.get(F.col("ys"), i).alias("y"),
-        "phase",
-        coherence.alias("coherence"),
+        "pixel.phase",
+        "pixel.coherence",
         "has_coherence", "epsg", "supported",
     )
 
@@ -300,7 +311,7 @@ def located_pixels(
     """
     frames = tile_frames(tiles, axes, attrs, block, index)
     return (
-        _explode(frames, with_coherence=True)
+        _explode(frames)
         .select(*PIXEL_COLUMNS, "epsg", "supported")
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     )
@@ -312,13 +323,8 @@ def raster_to_pixels(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block:
 
 def reproject_pixels(located: DataFrame) -> DataFrame:
     """Projected x, y to WGS84 lon, lat per the granule's code; granules with unsupported codes are dropped."""
-    lon, lat = to_lonlat("x", "y", "epsg")
-    return (
-        located.filter(F.col("supported"))
-        .withColumn("_lon", F.expr(lon))
-        .withColumn("lat", F.expr(lat))
-        .withColumn("lon", F.expr(wrap_longitude("_lon")))
-        .select("granule_id", "row", "col", "lon", "lat", "phase", "coherence", "has_coherence")
+    return add_lonlat(located.filter(F.col("supported"))).select(
+        "granule_id", "row", "col", "lon", "lat", "phase", "coherence", "has_coherence"
     )
 
 
