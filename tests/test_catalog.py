@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from groundshift.operators import catalog as ops
 from groundshift.plans import catalog as q
@@ -117,5 +116,4 @@ def test_late_listings_threshold(spark):
 
 def test_window_function_plans_partial_limit(spark, tables_dir):
     plan = q.latest_per_product(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "Window" in plan
-    assert F is not None
+    assert plan.count("WindowGroupLimit") >= 2
