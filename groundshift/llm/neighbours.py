@@ -3,7 +3,8 @@
 The largest inner product becomes the smallest distance once every vector gets one more coordinate that brings it to
 the largest norm. A bounded ``sample`` is clustered into centroids, with a penalty on full clusters. Every vector goes
 to its nearest list, and near a boundary to further ones. A query reads the lists whose centroid is not much further
-than the nearest. Both find their lists by a search over a graph of the centroids, held in memory.
+than the nearest. Both find their lists by a search over a graph of the centroids, held in memory. Lists that outgrow a
+task are compared block by block.
 
 Equal vectors are stored once with their smallest ids; a query needs no more than ``k + 1`` of them. Vectors that are
 null, zero, of another length than most, or hold a null or non-finite component take no part, nor do null ids.
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 SAMPLE = 20_000
 LIST = 100
 MOST_LISTS = 16_384
+#: Vectors of a list that one task compares at a time. Where lists are longer, they are cut into blocks.
+BLOCK = 20_000
 #: Most lists that a vector is stored in and a query reads, and how much further than the nearest they may be. The
 #: nearest lists up to the last number are used whatever their distance.
 COPIES, COPY_RATIO, COPY_LEAST = 4, 1.1, 1
@@ -109,7 +112,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
 
 
-def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample: int = SAMPLE) -> DataFrame:
+def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample: int = SAMPLE, block: int = BLOCK) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` rows with the largest inner product found per query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` tells which of its rows are queries.
@@ -169,7 +172,17 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample: int = SAMP
                     out["query_id"].append(np.full(len(some), asks[a + i])), out["vec_id"].append(flat[some]), out["score"].append(line[some])
         return pa.table({name: np.concatenate(x) for name, x in out.items()})
 
-    found = asked.groupBy("list").cogroup(postings.groupBy("list")).applyInArrow(compare, "query_id long, vec_id long, score double")
+    blocks = COPIES * count // (len(model.centres) * block) + 1
+
+    def in_blocks(side: DataFrame, key: str, own: str, other: str):
+        """Deal the rows of each list into blocks; every block meets each one of the other side."""
+        dealt = side.withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        return dealt.withColumn(other, every).groupBy("list", "asked_block", "stored_block")
+
+    asked = in_blocks(asked, "vec_id", "asked_block", "stored_block")
+    postings = in_blocks(postings, "ids", "stored_block", "asked_block")
+    found = asked.cogroup(postings).applyInArrow(compare, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

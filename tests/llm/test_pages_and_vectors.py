@@ -39,7 +39,10 @@ def test_neighbours_against_brute_force(spark):
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     x = x.astype(np.float32).astype(float)
     got = {}
-    for r in neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+    whole = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
+    in_blocks = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, block=60).orderBy("query_id", "rank").collect()
+    assert [r[:3] for r in whole] == [r[:3] for r in in_blocks]
+    for r in whole:
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     assert set(got) == set(range(0, 1500, 20)) and all(len(v) == 20 for v in got.values())
     hits = 0
