@@ -86,7 +86,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch({"lang": pa.array(langs, pa.string()), "gram": keys.view(np.int64), "n": counts})
 
     for batch in batches:
-        for a, b in slices(batch["text"]):
+        for a, b in slices(batch["text"], 4 << 20):
             codes, at = letters(batch["text"][a:b])
             packed, of = grams(codes, at)
             names = batch["lang"][a:b].dictionary_encode()

@@ -27,7 +27,7 @@ from groundshift.llm.words import slices
 
 MARK = "▁"
 _UNIT = re.compile(f"{MARK}+[^{MARK}]*")
-KEPT_UNITS = 800_000
+KEPT_UNITS = 250_000
 LONG_UNIT = 48
 _NONE = np.int64(1) << 62
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +34,16 @@ _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 
 
-@lru_cache(maxsize=4)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    n = 1 << bits
-    out = []
-    for base in (_MULTIPLIER, _INVERSE):
-        powers = np.full(n, base, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+_POWERS = [np.ones((2, 1), np.uint64)]
+
+
+def _powers(n: int) -> np.ndarray:
+    """Powers of the multiplier and of its inverse, ``n`` or more. One table is kept and grown when a text needs it."""
+    if _POWERS[0].shape[1] < n:
+        powers = np.ones((2, 1 << max(16, int(n - 1).bit_length())), np.uint64)
+        powers[:, 1:] = [[_MULTIPLIER], [_INVERSE]]
+        _POWERS[0] = np.multiply.accumulate(powers, axis=1, out=powers)
+    return _POWERS[0]
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +59,7 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Cut a column into runs of rows of about ``most_bytes`` of text; a longer text is a run of its own."""
     if not len(texts):
         return
@@ -105,7 +105,7 @@ def read_words(texts: pa.Array, lower: bool = False) -> Words:
     ends[:-1] &= ~inside[1:]
     ends[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    power, inverse = _powers(max(16, int(n - 1).bit_length()))
+    power, inverse = _powers(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWER_CODES if lower else _BYTE_CODES)[data] * power[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
