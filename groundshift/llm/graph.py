@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from groundshift.session import checkpointed
 
 
-def _to_least(links: DataFrame) -> DataFrame:
-    """For each node, link its larger neighbours to the least node it knows."""
-    both = links.union(links.select("b", "a")).distinct()
+def _larger_to_least(links: DataFrame) -> DataFrame:
+    """For each node, link its larger neighbours to the least of the node and its neighbours."""
+    both = links.union(links.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("of"), F.least("a", "least").alias("least"))
-    larger = both.where(F.col("b") > F.col("a")).join(least, F.col("a") == F.col("of"))
-    # A node's own link to the least one keeps it connected once its larger neighbours have moved.
-    own = least.where(F.col("of") != F.col("least")).select(F.col("least").alias("a"), F.col("of").alias("b"))
-    return larger.select(F.col("least").alias("a"), "b").union(own).distinct()
+    return links.join(least, F.col("a") == F.col("of")).select(F.col("least").alias("a"), "b").distinct()
+
+
+def _smaller_to_least(links: DataFrame) -> DataFrame:
+    """For each node, link the node and its smaller neighbours to the least of them."""
+    least = links.groupBy("b").agg(F.min("a").alias("least")).select(F.col("b").alias("of"), "least")
+    smaller = links.join(least, F.col("b") == F.col("of")).where(F.col("a") != F.col("least"))
+    return smaller.select(F.col("least").alias("a"), F.col("a").alias("b")).union(least.select("least", "of")).distinct()
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to one centre only. Neither step changes such links."""
+    ends = links.select(F.col("a").alias("node"), F.lit(0).alias("up")).union(links.select("b", F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 or ups = 1 and least = 0").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -24,13 +34,9 @@ def components(links: DataFrame) -> DataFrame:
     Nodes are whole numbers. Repeated links, links in either direction and links of a node to itself are fine.
     """
     pairs = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    stars, before = checkpointed(pairs.distinct(), "links"), None
-    while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.sum("a")).first()
-        if state == before:
-            break
-        before = state
-        stars = checkpointed(_to_least(stars), "links")
-    found = stars.groupBy("b").agg(F.min("a").alias("component"))
-    roots = stars.select("a").distinct().join(found.select(F.col("b").alias("a")), "a", "left_anti")
-    return found.withColumnRenamed("b", "node").union(roots.select(F.col("a").alias("node"), F.col("a").alias("component")))
+    stars = checkpointed(pairs.distinct(), "links")
+    while not _all_stars(stars):
+        stars = checkpointed(_larger_to_least(stars), "links")
+        stars = checkpointed(_smaller_to_least(stars), "links")
+    roots = stars.select("a").distinct()
+    return stars.select(F.col("b").alias("node"), F.col("a").alias("component")).union(roots.select(F.col("a").alias("node"), F.col("a").alias("component")))
