@@ -1,11 +1,11 @@
 """Benchmark passages in documents, by SimHash fingerprints of item-sized windows.
 
-Texts are read as lower-case words of letters and digits. A window has as many words as a benchmark item. Windows start
-where a document shares a ``SHINGLE``-word shingle with an item, at the same distance from it as in the item; a window
-without any shared shingle cannot be similar to an item. Fingerprints of 64 bits are cut into ``RADIUS + 1`` blocks, so
-two fingerprints that differ in at most ``RADIUS`` bits agree in one block. Items of the window's size that agree in a
-block and lie within the radius are candidates. A candidate counts when its weighted shingles, each weighing as often
-as it occurs, have a Jaccard similarity of ``PERCENT`` or more.
+Texts are read as lower-case words of letters and digits. A window has as many words as a benchmark item, or all words
+of a shorter document. Windows start where a document shares a ``SHINGLE``-word shingle with an item, at the same
+distance from it as in the item; a window without any shared shingle cannot be similar to an item. Fingerprints of 64
+bits are cut into ``RADIUS + 1`` blocks, so two fingerprints that differ in at most ``RADIUS`` bits agree in one block.
+Items of the window's size that agree in a block and lie within the radius are candidates. A candidate counts when its
+weighted shingles, each weighing as often as it occurs, have a Jaccard similarity of ``PERCENT`` or more.
 
 Items and documents without words match nothing. Items with fewer words than a shingle are compared as one shingle.
 Documents are told apart by id and text, so null and repeated ids are answered row by row.
@@ -92,8 +92,9 @@ def find(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT, size: in
     in_window, in_item = _weights(windows, "window", size), _weights(items, "item", size)
     shared = pairs.join(in_window, "window").join(in_item, ["item", "shingle"]).groupBy("window", "item")
     shared = shared.agg(F.sum(F.least("n_window", "n_item")).alias("both"))
-    both_sizes = 2 * F.greatest(F.col("n") - (size - 1), F.lit(1))  # a window has as many shingles as its item
-    sizes = shared.join(windows.select("window", "doc_key", "start", "n"), "window").join(items.select("item", "item_id"), "item")
+    # The window of a document shorter than the item has fewer shingles than the item.
+    both_sizes = F.greatest(F.col("length") - (size - 1), F.lit(1)) + F.greatest(F.col("n") - (size - 1), F.lit(1))
+    sizes = shared.join(windows.select("window", "doc_key", "start", "n", F.size("words").alias("length")), "window").join(items.select("item", "item_id"), "item")
     found = sizes.withColumn("similarity", F.col("both") / (both_sizes - F.col("both")))
     found = found.where(100 * F.col("both") >= percent * (both_sizes - F.col("both")))
     ids = starts.select("doc_id", "doc_key").distinct()
