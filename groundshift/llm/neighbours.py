@@ -3,8 +3,9 @@
 The largest inner product becomes the smallest distance once every vector gets one more coordinate that brings it to
 the largest norm. A bounded ``sample`` is clustered into centroids, with a penalty on full clusters. Every vector goes
 to its nearest list, and near a boundary to further ones. A query reads the lists whose centroid is not much further
-than the nearest. Both find their lists by a search over a graph of the centroids, held in memory. Lists that outgrow a
-task are compared block by block.
+than the nearest. How many that may be is measured: some queries are compared with all vectors, and the number grows
+until the lists read hold ``RECALL`` of their true neighbours. Lists are found by a search over a graph of the
+centroids, held in memory. Lists that outgrow a task are compared block by block.
 
 Equal vectors are stored once with their smallest ids; a query needs no more than ``k + 1`` of them. Vectors that are
 null, zero, of another length than most, or hold a null or non-finite component take no part, nor do null ids.
@@ -26,9 +27,11 @@ MOST_LISTS = 16_384
 #: Vectors of a list that one task compares at a time. Where lists are longer, they are cut into blocks.
 BLOCK = 20_000
 #: Most lists that a vector is stored in and a query reads, and how much further than the nearest they may be. The
-#: nearest lists up to the last number are used whatever their distance.
+#: nearest lists up to the last number are used whatever their distance. For queries, both numbers are the least ones.
 COPIES, COPY_RATIO, COPY_LEAST = 4, 1.1, 1
 PROBES, PROBE_RATIO, PROBE_LEAST = 64, 1.6, 24
+#: Share of the true neighbours that the lists read must hold, and the number of queries it is measured on.
+RECALL, MEASURED = 0.99, 256
 
 
 def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -50,7 +53,10 @@ class Centroids:
 
     def search(self, x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``most`` nearest centroids that a walk over the graph finds for each row, nearest first, with distances."""
-        most = min(most, len(self.centres))
+        if most >= len(self.centres):
+            far = _squares(x, self.centres)
+            found = np.argsort(far, 1, kind="stable")
+            return found, np.take_along_axis(far, found, 1)
         beam = max(2 * most, 16)
         rows = np.arange(len(x))[:, None]
         found = np.tile(self.entries, (len(x), 1))
@@ -64,7 +70,7 @@ class Centroids:
             waiting = np.isfinite(far) & ~done[rows, found]
             if not waiting.any():
                 break
-            step = np.argsort(~waiting, 1, kind="stable")[:, :4]  # go on from the nearest four not yet visited
+            step = np.argsort(~waiting, 1, kind="stable")[:, : max(4, beam // 32)]  # go on from the nearest not yet visited
             at = np.take_along_axis(found, step, 1)
             go = np.take_along_axis(waiting, step, 1)
             done[rows, at] |= go
@@ -81,6 +87,19 @@ class Centroids:
             found, far = np.concatenate((found, new), 1), np.concatenate((far, distance), 1)
         return found[:, :most], far[:, :most]
 
+    def stored(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers of ``x`` and the lists that these vectors are stored in."""
+        return self._near(self.lifted(x, False), COPIES, COPY_RATIO, COPY_LEAST)
+
+    def read(self, x: np.ndarray, times: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers of ``x`` and the lists that these queries read, with ``times`` the least numbers of lists."""
+        return self._near(self.lifted(x, True), times * PROBES, PROBE_RATIO, times * PROBE_LEAST)
+
+    def _near(self, x: np.ndarray, most: int, ratio: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+        lists, far = self.search(x, most)
+        row, place = np.nonzero(np.isfinite(far) & ((far <= ratio**2 * far[:, :1]) | (np.arange(far.shape[1]) < least)))
+        return row, lists[row, place]
+
 
 def cluster(x: np.ndarray, lists: int, norm: float, rounds: int = 8, links: int = 16) -> Centroids:
     """Centroids of the sample ``x``; full clusters push vectors away, so lists come out of similar size."""
@@ -112,6 +131,51 @@ def _matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
 
 
+def _true_lists(rows: DataFrame, ids: np.ndarray, asked: np.ndarray, k: int, model) -> list:
+    """``asked`` (row number) and ``lists`` of the ``k`` true neighbours of each measured query, from all ``rows``."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, near = np.full((len(asked), k), -np.inf), np.zeros((len(asked), k, asked.shape[1]))
+        for batch in batches:
+            for a in range(0, batch.num_rows, 5000):
+                part = batch[a : a + 5000]
+                x = _matrix(part["embedding"], part.num_rows)
+                new = np.where(ids[:, None] == part["vec_id"].to_numpy(), -np.inf, asked @ x.T)
+                every = np.concatenate((score, new), 1)
+                top = np.argpartition(-every, k - 1, 1)[:, :k]
+                score = np.take_along_axis(every, top, 1)
+                kept = np.take_along_axis(near, np.minimum(top, k - 1)[:, :, None], 1)
+                near = np.where((top < k)[:, :, None], kept, x[np.maximum(top - k, 0)])
+        row, place = np.nonzero(score > -np.inf)
+        if len(row):
+            of, lists = model.value.stored(near[row, place])
+            lists = np.split(lists, np.flatnonzero(np.diff(of)) + 1)
+            yield pa.record_batch({"asked": row, "score": score[row, place], "lists": pa.array(lists, pa.list_(pa.int64()))})
+
+    found = rows.select("vec_id", "embedding").mapInArrow(best, "asked long, score double, lists array<long>")
+    rank = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score")))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("asked", "lists").collect()  # at most ``MEASURED * k`` rows
+
+
+def _times(rows: DataFrame, k: int, model) -> int:
+    """How many times the least numbers of lists queries must read to find ``RECALL`` of their true neighbours."""
+    lists = len(model.value.centres)
+    if lists <= PROBE_LEAST:
+        return 1
+    some = rows.where("asks").select("vec_id", "embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED).toArrow()
+    if not some.num_rows:
+        return 1
+    asked, times = _matrix(some["embedding"], some.num_rows), 1
+    true = _true_lists(rows, some["vec_id"].to_numpy(), asked, k, model)
+    while times * PROBE_LEAST < lists:
+        read = np.zeros((len(asked), lists), bool)
+        read[model.value.read(asked, times)] = True
+        if sum(read[r.asked, r.lists].any() for r in true) >= RECALL * len(true):
+            break
+        times *= 2
+    return times
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample: int = SAMPLE, block: int = BLOCK) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` rows with the largest inner product found per query.
 
@@ -136,21 +200,22 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample: int = SAMP
     model = cluster(np.unique(_matrix(learned["embedding"], learned.num_rows), axis=0), min(MOST_LISTS, count // LIST + 1), norm)
     shared = vectors.sparkSession.sparkContext.broadcast(model)  # bounded by ``MOST_LISTS`` centroids
 
-    def deal(column: str, query: bool, most: int, ratio: float, least: int):
+    times = _times(rows, k, shared)
+
+    def deal(column: str, lists_of):
         def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for a in range(0, batch.num_rows, 1000):
                     part = batch[a : a + 1000]
-                    lists, far = shared.value.search(shared.value.lifted(_matrix(part["embedding"], part.num_rows), query), most)
-                    row, place = np.nonzero((far <= ratio**2 * far[:, :1]) | (np.arange(far.shape[1]) < least))
+                    row, lists = lists_of(_matrix(part["embedding"], part.num_rows))
                     take = pa.array(row)
-                    yield pa.record_batch({"list": lists[row, place], column: part[column].take(take), "embedding": part["embedding"].take(take)})
+                    yield pa.record_batch({"list": lists, column: part[column].take(take), "embedding": part["embedding"].take(take)})
 
         return tasks
 
-    postings = stored.mapInArrow(deal("ids", False, COPIES, COPY_RATIO, COPY_LEAST), "list long, ids array<long>, embedding array<double>")
+    postings = stored.mapInArrow(deal("ids", lambda x: shared.value.stored(x)), "list long, ids array<long>, embedding array<double>")
     asked = rows.where("asks").select("vec_id", "embedding")
-    asked = asked.mapInArrow(deal("vec_id", True, PROBES, PROBE_RATIO, PROBE_LEAST), "list long, vec_id long, embedding array<double>")
+    asked = asked.mapInArrow(deal("vec_id", lambda x: shared.value.read(x, times)), "list long, vec_id long, embedding array<double>")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out = {"query_id": [np.zeros(0, np.int64)], "vec_id": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}

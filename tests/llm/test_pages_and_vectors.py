@@ -55,3 +55,14 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 20 * len(got)
     assert neighbours.nearest(vectors.limit(0), F.col("vec_id") % 20 == 0).count() == 0
     assert len(neighbours.nearest(vectors.where("vec_id in (0, 1, 2)"), F.col("vec_id") == 0).collect()) == 2
+
+
+def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST", 5)  # 1,201 lists
+    x = np.random.default_rng(6).normal(size=(6000, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect()}
+    score = x[::20] @ x.T
+    score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = {(20 * i, int(v)) for i, line in enumerate(score) for v in np.argsort(-line)[:20]}
+    assert len(got & best) >= 0.98 * len(best), len(got & best) / len(best)
