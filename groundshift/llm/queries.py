@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundshift.llm import contamination, language, neardup, neighbours, pieces, quality, secrets, substring, token_shards, warc
-from groundshift.session import checkpointed
+from groundshift.session import checkpointed, fresh_output_dir
 from groundshift.sources.tables import read_table
 
 
@@ -83,9 +83,11 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_shards_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as 1024-token sequences in shuffled training order, one row for each fixed-stride shard."""
+    """All documents as 1024-token sequences in shuffled training order, one row for each fixed-stride shard file."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return token_shards.shards(read_table(spark, tables_dir, "documents"), ranks, key=1)
+    folder = fresh_output_dir(spark, "token_shards")
+    files = token_shards.write_files(token_shards.shards(read_table(spark, tables_dir, "documents"), ranks, key=1), folder)
+    return token_shards.read_back(files, folder).withColumn("folder", F.lit(folder))
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,6 +148,25 @@ def write_files(made: DataFrame, folder: str) -> DataFrame:
     return checkpointed(made.mapInArrow(rows, "shard long, first_slot long, sequences long, stride long, sha256 string, file string"), "shards")
 
 
+def read_back(files: DataFrame, folder: str) -> DataFrame:
+    """The rows of :func:`write_files`, once tasks have read every slot of their files and found what was written."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(folder)
+        for batch in batches:
+            for row in batch.to_pylist():
+                digest = hashlib.sha256()
+                for slot in range(row["sequences"]):
+                    digest.update(reader.read(row["file"], slot * row["stride"], row["stride"]))
+                if digest.hexdigest() != row["sha256"]:
+                    raise OSError(f"{row['file']} does not hold what was written")
+            yield batch
+        reader.close()
+
+    # A row stands for a whole file, so rows are dealt out rather than read in large splits.
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(rows, files.schema)
+
+
 def read_slots(folder: str, files: list[dict], first: int, count: int) -> np.ndarray:
     """Sequences ``first`` to ``first + count`` in training order; ``files`` are rows of :func:`write_files`."""
     reader, out = Reader(folder), []
