@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundshift.llm import contamination, language, neardup, neighbours, pieces, quality, secrets, substring, token_shards, warc
+from groundshift.llm import contamination, language, neardup, neighbours, pieces, quality, secrets, substring, token_counts, token_shards, warc
 from groundshift.session import checkpointed, fresh_output_dir
 from groundshift.sources.tables import read_table
 
@@ -93,3 +93,13 @@ def token_shards_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as read back from WARC archives, with repeated payloads stored once."""
     return warc.archive(read_table(spark, tables_dir, "pages"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, cache: str | None = None) -> DataFrame:
+    """Size and token count of every document, and whether it exceeds 2,048 tokens.
+
+    ``cache`` is the folder of stored counts that runs share; without it, a run starts with none.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer, cache or fresh_output_dir(spark, "token_counts"))
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
