@@ -2,8 +2,8 @@
 
 A count is stored under two digests: that of the tokenizer file and that of the normalised text. The cache is a Parquet
 folder that only grows. A run looks all texts up, encodes each distinct text without a count once, and appends those
-counts. A run that is stopped before its append is committed leaves the cache as it was; two runs at a time may store a
-count twice, which does no harm.
+counts. A run that is stopped before its append is committed leaves the cache as it was. Two runs at a time, or repeated
+rows of one id, may store a count twice, which does no harm.
 
 Texts that differ only in ASCII spacing or in the case of A-Z share a count, as the tokenizer drops white space and lower-cases.
 Texts with ``<|`` keep their case, because special tokens are matched before lower-casing.
