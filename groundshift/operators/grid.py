@@ -1,19 +1,20 @@
 """Grid operators: snap pixels to cells, reduce cells per granule, and follow cells across granules.
 
 Cells are keyed by ``(granule_id, iy, ix)``: overlapping granules give separate cells, and a cell's
-pixels come from one granule only, so a cell holds at most the pixels of one scene inside one grid square
-(about 1.6 million at 80 m pixels and the 0.9 degree default). That bound is what makes an exact median per
-cell safe; :func:`approx_cell_median` serves denser grids with a fixed-size sketch per cell.
+pixels come from one granule only. A cell can still hold millions of pixels. Exact medians of such cells are
+found by counting passes over the written pixels, so no task holds or sorts a large cell.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundshift.functions.dates import parse_ymd
+from groundshift.operators.selection import MOST_HELD, exact_median
+from groundshift.session import checkpointed, join_small
 
 # Grid cell size in degrees (about 100 km) and the fewest valid pixels a cell needs.
 GRID_DEG = 0.9
@@ -23,7 +24,8 @@ DAYS_PER_YEAR = 365.25
 SKETCH_ACCURACY_FACTOR = 4.0
 
 
-def _centre(index: str, g: float):
+def cell_centre(index: str, g: float) -> Column:
+    """The latitude or longitude of a cell's centre, rounded to 3 decimals."""
     return F.rint(F.col(index) * F.lit(g) * F.lit(1000.0)) / F.lit(1000.0) + F.lit(0.0)
 
 
@@ -32,17 +34,26 @@ def grid_snap(pixels: DataFrame, g: float = GRID_DEG) -> DataFrame:
     return (
         pixels.withColumn("iy", F.rint(F.col("lat") / F.lit(g)).cast("long"))
         .withColumn("ix", F.rint(F.col("lon") / F.lit(g)).cast("long"))
-        .select("granule_id", "row", "col", "iy", "ix", _centre("iy", g).alias("cell_lat"), _centre("ix", g).alias("cell_lon"), "disp_mm")
+        .select("granule_id", "row", "col", "iy", "ix", cell_centre("iy", g).alias("cell_lat"), cell_centre("ix", g).alias("cell_lon"), "disp_mm")
     )
 
 
-def grid_median(snapped: DataFrame, min_pixels: int = MIN_PIXELS, g: float = GRID_DEG) -> DataFrame:
-    """Exact median displacement and pixel count per (granule_id, iy, ix), keeping cells with n >= min_pixels."""
+def grid_median(snapped: DataFrame, min_pixels: int = MIN_PIXELS, g: float = GRID_DEG, most_held: int = MOST_HELD) -> DataFrame:
+    """Exact median displacement and pixel count per (granule_id, iy, ix), keeping cells with n >= min_pixels.
+
+    Rows without ``row`` are marks: their granules are left out as a whole (see :func:`raster.marked_pixels`). The
+    pixels are written once, 8 bytes each besides their repeated keys, and every pass reads that table.
+    """
+    pixels = snapped.select("granule_id", "iy", "ix", "disp_mm", F.col("row").isNull().alias("mark")) if "row" in snapped.columns else snapped
+    pixels = checkpointed(pixels, "cell_pixels")
+    if "mark" in pixels.columns:
+        marked = checkpointed(pixels.filter("mark").select("granule_id").distinct(), "marked_granules")
+        if not marked.isEmpty():
+            pixels = join_small(pixels, marked, "granule_id", "left_anti")
     return (
-        snapped.groupBy("granule_id", "iy", "ix")
-        .agg(F.median("disp_mm").alias("disp_mm"), F.count(F.lit(1)).alias("n"))
+        exact_median(pixels, ["granule_id", "iy", "ix"], "disp_mm", most_held)
         .filter(F.col("n") >= min_pixels)
-        .select("granule_id", "iy", "ix", _centre("iy", g).alias("lat"), _centre("ix", g).alias("lon"), "disp_mm", "n")
+        .select("granule_id", "iy", "ix", cell_centre("iy", g).alias("lat"), cell_centre("ix", g).alias("lon"), "disp_mm", "n")
     )
 
 
@@ -173,7 +184,6 @@ def grid_median_sorted(snapped: DataFrame, min_pixels: int = MIN_PIXELS, g: floa
     task can buffer; :func:`grid_median` is cheaper otherwise.
     """
     from groundshift.operators.ordering import with_position
-    from groundshift.session import checkpointed
 
     order = [F.col("granule_id").asc(), F.col("iy").asc(), F.col("ix").asc(), F.col("disp_mm").asc()]
     positioned = checkpointed(
@@ -195,5 +205,5 @@ def grid_median_sorted(snapped: DataFrame, min_pixels: int = MIN_PIXELS, g: floa
     return (
         picked.groupBy("granule_id", "iy", "ix", "n")
         .agg(F.avg("disp_mm").alias("disp_mm"))
-        .select("granule_id", "iy", "ix", _centre("iy", g).alias("lat"), _centre("ix", g).alias("lon"), "disp_mm", "n")
+        .select("granule_id", "iy", "ix", cell_centre("iy", g).alias("lat"), cell_centre("ix", g).alias("lon"), "disp_mm", "n")
     )

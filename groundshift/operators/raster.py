@@ -6,14 +6,18 @@ Plan shape, chosen for archives where ``raster_tiles`` is by far the largest tab
   coherence presence) comes from scans that skip the ``values`` column, and is small.
 * Per-tile axis coordinates are assembled from the 1-D axis slices with a bucketed equi-join on tile
   geometry, again without touching pixel values.
-* Tile values are shuffled exactly once, keyed by ``(granule_id, row0, col0)``: that one exchange removes
-  repeated tiles, pairs each phase tile with the coherence tile at the same place, and attaches the per-tile
-  axes and coordinate system. Skewed granules do not matter because the key is the tile, not the granule.
+* Tile values are read once and shuffled once, keyed by ``(granule_id, row0, col0)``: one grouping removes
+  repeated tiles and pairs each phase tile with the coherence tile at the same place. Tiles stored in buckets of
+  that key (:mod:`groundshift.sources.tile_store`) are grouped without any shuffle. Skewed granules do not matter
+  because the key is the tile, not the granule.
 * Pixels are then produced map-side with ``posexplode``; reprojection, conversion and masks are plain column
   expressions inside the same stage. The next shuffle is the per-cell aggregation.
 
-Coherence tiles whose geometry differs from the phase tile at the same origin fall back to a pixel-level
-join, limited to the granules where that happens.
+A tile with too few or too many values spoils its whole granule. Queries that return pixels check the value counts first.
+Cell queries need no such pass: a spoilt tile sends one mark down the same stream, and the cells of marked granules are
+removed after the aggregation.
+
+Coherence cut differently from the phase is laid onto the phase tiles first, for the granules where that happens.
 """
 
 from __future__ import annotations
@@ -34,23 +38,23 @@ L_BAND_WAVELENGTH_M = 0.2422
 COHERENCE_THRESHOLD = 0.3
 # Width of the index buckets used to match tiles with axis slices.
 AXIS_BLOCK = 1024
+# Most rows of a counted table of granules and layers that is sent to every task.
+BROADCAST_ROWS = 1_000_000
 
 TILE_KEY = ["granule_id", "row0", "col0"]
 PIXEL_COLUMNS = ["granule_id", "row", "col", "x", "y", "phase", "coherence", "has_coherence"]
 
 
-def tile_index(tiles: DataFrame) -> DataFrame:
+def tile_index(tiles: DataFrame, with_counts: bool = True) -> DataFrame:
     """One row per distinct tile: granule_id, layer, pol, row0, col0, height, width and its value count.
 
     The index is a few dozen bytes per tile against the tile's whole array, so it is written once to the shared
     checkpoint folder and every per-granule decision (layer choice, shape check, usable granules) reads it,
-    instead of each decision rescanning the raster table.
+    instead of each decision rescanning the raster table. Without counts, ``values`` is not read at all.
     """
     key = ["granule_id", "layer", "pol", "row0", "col0"]
-    return checkpointed(
-        tiles.select(*key, "height", "width", F.size("values").alias("n_values")).dropDuplicates(key),
-        "tile_index",
-    )
+    counts = [F.size("values").alias("n_values")] if with_counts else []
+    return checkpointed(tiles.select(*key, "height", "width", *counts).dropDuplicates(key), "tile_index")
 
 
 def layer_select(tiles: DataFrame) -> DataFrame:
@@ -84,8 +88,9 @@ def tile_shape_check(tiles: DataFrame, choice: DataFrame | None = None) -> DataF
 
 def usable_granules(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, choice: DataFrame) -> DataFrame:
     """Granules whose tiles pass the shape check and whose axes are found, with their coordinate system and
-    whether they carry a coherence layer. One small row per granule."""
-    ok = tile_shape_check(tiles, choice).filter(F.col("status") == "ok").select("granule_id")
+    whether they carry a coherence layer. One small row per granule. An index without value counts passes all shapes."""
+    checked = tile_shape_check(tiles, choice).filter(F.col("status") == "ok") if "n_values" in tiles.columns else tiles
+    ok = checked.select("granule_id").distinct()
     geo = georeference_resolve(tiles, axes, attrs).filter(F.col("x_pol").isNotNull() & F.col("y_pol").isNotNull())
     coh = choice.filter(F.col("layer") == "coherence").select("granule_id", F.lit(True).alias("has_coherence"))
     return (
@@ -150,18 +155,19 @@ def tile_frames(
     """Phase tile frames: one row per selected phase tile of a usable granule, with its pixels' coherence.
 
     Frames hold everything a tile's pixels need: granule_id, row0, col0, height, width, phase_values,
-    coh_values, aligned, has_coherence, xs, ys, epsg, supported. ``coh_values`` lies on the phase tile's grid:
+    coh_values, aligned, has_coherence, xs, ys, epsg, supported. ``spoilt`` marks tiles of a wrong size, which are
+    also returned when only their coherence is there. ``coh_values`` lies on the phase tile's grid:
     the coherence tile of the same geometry when there is one, otherwise values gathered from the coherence
     tiles that overlap it; NULL when the granule has no coherence layer.
 
-    Every decision is taken on the tile index (metadata only). The phase arrays are read once, de-duplicated and
-    joined on the tile key, which the de-duplication already partitions by. Coherence of another tiling is laid
-    onto the phase grid at tile level, so no pixel-level join is needed.
+    Every decision is taken on the tile index (metadata only). Phase and coherence arrays come from one scan and are
+    de-duplicated and paired by one grouping on the tile key. Only coherence of another tiling is read again, to be
+    laid onto the phase grid at tile level.
     """
     index = tile_index(tiles) if index is None else index
     choice = layer_select(index)
     granules = checkpointed(usable_granules(index, axes, attrs, choice), "usable_granules")
-    chosen = choice.join(granules.select("granule_id"), "granule_id", "left_semi")
+    chosen = checkpointed(choice.join(granules.select("granule_id"), "granule_id", "left_semi"), "chosen_layers")
     selected = index.join(chosen, ["granule_id", "layer", "pol"], "left_semi")
 
     geoms = selected.filter(F.col("layer") == "phase").select(*TILE_KEY, "height", "width")
@@ -181,41 +187,54 @@ def tile_frames(
             "supported", "has_coherence", F.coalesce(same_shape, F.lit(False)).alias("aligned"),
         )
     )
-    targets = meta.filter(F.col("has_coherence") & ~F.col("aligned")).select(
-        *TILE_KEY, F.col("m_height").alias("height"), F.col("m_width").alias("width")
+    targets = checkpointed(
+        meta.filter(F.col("has_coherence") & ~F.col("aligned")).select(
+            *TILE_KEY, F.col("m_height").alias("height"), F.col("m_width").alias("width")
+        ),
+        "misaligned_tiles",
     )
-    misaligned = targets.select("granule_id").distinct()
 
-    sel = join_small(tiles, chosen, ["granule_id", "layer", "pol"], "left_semi")
-    phase = (
-        sel.filter(F.col("layer") == "phase")
-        .dropDuplicates(TILE_KEY)
-        .select(*TILE_KEY, "height", "width", F.col("values").alias("phase_values"))
-    )
-    coh = (
-        sel.filter(F.col("layer") == "coherence")
-        .dropDuplicates(TILE_KEY)
-        .select(*TILE_KEY, F.col("height").alias("c_height"), F.col("width").alias("c_width"), F.col("values").alias("c_values"))
-    )
-    retiled = _coherence_on_phase_grid(
-        targets,
-        coh_geoms.join(misaligned, "granule_id", "left_semi"),
-        coh.join(misaligned, "granule_id", "left_semi"),
-        block,
-    )
-    joined = (
-        phase.join(coh, TILE_KEY, "left")
-        .join(retiled, TILE_KEY, "left")
-        .join(meta, TILE_KEY)
-        .filter((F.col("m_height") == F.col("height")) & (F.col("m_width") == F.col("width")))
-    )
-    coherence = F.when(F.col("aligned"), F.col("c_values")).when(F.col("has_coherence"), F.col("retiled"))
-    return joined.select(
-        *TILE_KEY, "height", "width", "phase_values", coherence.alias("coh_values"),
-        "aligned", "has_coherence", "xs", "ys", "epsg", "supported",
+    # One short row per granule and layer; the arrays stay where they are while it is small enough to send around.
+    few = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
+    sel = tiles.join(few, ["granule_id", "layer", "pol"], "left_semi")
+
+    def of_layer(layer: str) -> Column:
+        return F.first(F.when(F.col("layer") == layer, F.struct("height", "width", "values")), ignorenulls=True).alias(layer)
+
+    frames = sel.groupBy(*TILE_KEY).agg(of_layer("phase"), of_layer("coherence"))
+    aligned = F.col("coherence.values")
+    retiled = None
+    if not targets.isEmpty():
+        misaligned = targets.select("granule_id").distinct()
+        coh = (
+            sel.filter(F.col("layer") == "coherence")
+            .join(misaligned, "granule_id", "left_semi")
+            .dropDuplicates(TILE_KEY)
+            .select(*TILE_KEY, F.col("height").alias("c_height"), F.col("width").alias("c_width"), F.col("values").alias("c_values"))
+        )
+        retiled = _coherence_on_phase_grid(targets, coh_geoms.join(misaligned, "granule_id", "left_semi"), coh, block)
+        frames = frames.join(retiled, TILE_KEY, "left")
+    coherence = F.when(F.col("aligned"), aligned)
+    if retiled is not None:
+        coherence = coherence.when(F.col("has_coherence"), F.col("retiled"))
+    same_tile = (F.col("m_height") == F.col("phase.height")) & (F.col("m_width") == F.col("phase.width"))
+    spoilt = _wrong_size("phase") | _wrong_size("coherence")
+    return (
+        frames.join(meta, TILE_KEY, "left")
+        .filter(same_tile | spoilt)
+        .select(
+            *TILE_KEY, F.col("phase.height").alias("height"), F.col("phase.width").alias("width"),
+            F.col("phase.values").alias("phase_values"), coherence.alias("coh_values"),
+            "aligned", "has_coherence", "xs", "ys", "epsg", "supported", spoilt.alias("spoilt"),
+        )
     )
 
 
+def _wrong_size(layer: str) -> Column:
+    """Whether a layer's tile is there and does not hold height x width values."""
+    return F.coalesce(F.size(f"{layer}.values") != F.col(f"{layer}.height") * F.col(f"{layer}.width"), F.lit(False))
+
+
 def _coherence_on_phase_grid(targets: DataFrame, coh_geoms: DataFrame, coh: DataFrame, block: int) -> DataFrame:
     """Per target phase tile: the coherence values of its pixels, taken from coherence tiles of another tiling.
 
@@ -309,7 +328,7 @@ def located_pixels(
 
     Every phase tile is exploded once; its coherence already lies on its grid (see :func:`tile_frames`).
     """
-    frames = tile_frames(tiles, axes, attrs, block, index)
+    frames = tile_frames(tiles, axes, attrs, block, index).filter(~F.col("spoilt"))
     return (
         _explode(frames)
         .select(*PIXEL_COLUMNS, "epsg", "supported")
@@ -362,3 +381,20 @@ def displacement_pixels(
     :func:`tile_index` of ``tiles``, for callers that also use it for their own decisions."""
     located = located_pixels(tiles, axes, attrs, block, index)
     return coherence_filter(valid_pixel_filter(phase_to_displacement(reproject_pixels(located), wavelength)), threshold)
+
+
+def marked_pixels(tiles: DataFrame, axes: DataFrame, attrs: DataFrame, block: int = AXIS_BLOCK) -> DataFrame:
+    """Kept displacement pixels of all granules from one pass over the tiles, with marks for those to be removed.
+
+    A tile of a wrong size gives one row without ``row`` and ``col`` in place of its pixels. The caller removes all of
+    that granule (see :func:`groundshift.operators.grid.without_marked`).
+    """
+    frames = tile_frames(tiles, axes, attrs, block, tile_index(tiles, with_counts=False))
+    spoilt = F.col("spoilt")
+    # The mark's values pass every mask, so it reaches the aggregation like any kept pixel.
+    one = {"phase_values": F.array(F.lit(1.0)), "xs": F.array(F.lit(0.0)), "ys": F.array(F.lit(0.0)), "width": F.lit(1),
+           "has_coherence": F.lit(False), "epsg": F.lit(4326), "supported": F.lit(True), "row0": F.lit(None).cast("int")}
+    types = dict(frames.dtypes)
+    frames = frames.withColumns({c: F.when(spoilt, v.cast(types[c])).otherwise(F.col(c)) for c, v in one.items()})
+    located = _explode(frames).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return coherence_filter(valid_pixel_filter(phase_to_displacement(reproject_pixels(located))))

@@ -15,8 +15,9 @@ from groundshift.operators import grid as grid_ops
 from groundshift.operators import raster as ops
 from groundshift.operators.projection import to_lonlat, wrap_longitude
 from groundshift.plans.attributes import GEOREFERENCE_RESOLVE_SQL, TEMPORAL_BASELINE_SQL, _YMD
-from groundshift.session import checkpointed, join_small
+from groundshift.session import checkpointed, fresh_output_dir, join_small
 from groundshift.sources.tables import Archive
+from groundshift.sources.tile_store import store_tiles, stored_tiles
 
 
 def _tables(spark, tables_dir):
@@ -60,17 +61,34 @@ def grid_snap(spark, tables_dir, g: float = grid_ops.GRID_DEG) -> DataFrame:
     return grid_ops.grid_snap(coherence_filter(spark, tables_dir), g)
 
 
+def _marked_cells(tiles, axes, attrs, g: float = grid_ops.GRID_DEG) -> DataFrame:
+    return grid_ops.grid_snap(ops.marked_pixels(tiles, axes, attrs), g)
+
+
 def grid_median(
-    spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS, g: float = grid_ops.GRID_DEG, method: str = "hash"
+    spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS, g: float = grid_ops.GRID_DEG, method: str = "counted"
 ) -> DataFrame:
-    """Exact per-cell medians. ``method="hash"`` buffers each cell in one task (cells of one scene in one grid
-    square); ``method="sorted"`` never holds a cell in one task, for very dense cells, at the cost of a global sort."""
-    snapped = grid_snap(spark, tables_dir, g)
+    """Exact per-cell medians from one pass over the tiles. ``method="counted"`` finds the medians of large cells by
+    counting passes; ``method="sorted"`` sorts all pixels globally and picks the middle rows."""
     if method == "sorted":
-        return grid_ops.grid_median_sorted(snapped, min_pixels, g)
-    if method != "hash":
-        raise ValueError(f"method must be 'hash' or 'sorted', not {method!r}")
-    return grid_ops.grid_median(snapped, min_pixels, g)
+        return grid_ops.grid_median_sorted(grid_snap(spark, tables_dir, g), min_pixels, g)
+    if method != "counted":
+        raise ValueError(f"method must be 'counted' or 'sorted', not {method!r}")
+    return grid_ops.grid_median(_marked_cells(*_tables(spark, tables_dir), g), min_pixels, g)
+
+
+def stored_grid_median(spark, tables_dir, table: str | None = None) -> DataFrame:
+    """Cell medians from tiles stored by tile key, which need no exchange of the arrays.
+
+    ``table`` names tiles stored earlier; without it, the archive's tiles are stored first, under a fresh name.
+    """
+    archive = Archive(spark, tables_dir)
+    if table is None:
+        path = fresh_output_dir(spark, "tile_store")
+        tiles = store_tiles(archive.raster_tiles, f"tiles_{path.rsplit('/', 1)[1]}", path)
+    else:
+        tiles = stored_tiles(spark, table)
+    return grid_ops.grid_median(_marked_cells(tiles, archive.raster_axes, archive.granule_attrs))
 
 
 def approx_cell_median(spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS, eps: float = 0.01) -> DataFrame:
@@ -91,8 +109,7 @@ def granule_cells(archive: Archive, granules: DataFrame | None = None) -> tuple[
         tiles = join_small(tiles, keys, "granule_id", "left_semi")
         axes = join_small(axes, keys, "granule_id", "left_semi")
         attrs = join_small(attrs, keys, "granule_id", "left_semi")
-    pixels = ops.displacement_pixels(tiles, axes, attrs)
-    return checkpointed(grid_ops.grid_median(grid_ops.grid_snap(pixels)), "cells"), attrs
+    return checkpointed(grid_ops.grid_median(_marked_cells(tiles, axes, attrs)), "cells"), attrs
 
 
 def temporal_baseline(spark, tables_dir) -> DataFrame:

@@ -91,7 +91,7 @@ FROM (SELECT polygon_id, level, name, r, unnest(range(1, len(r))) AS i
 """
 
 # Brute force: every distinct cell centre against every edge of every polygon.
-_INSIDE_SQL = f"""
+INSIDE_SQL = f"""
 SELECT p.lat, p.lon, e.polygon_id, e.level, e.name
 FROM (SELECT DISTINCT lat, lon FROM ({GRID_MEDIAN_SQL})) p CROSS JOIN ({_EDGES_SQL}) e
 GROUP BY p.lat, p.lon, e.polygon_id, e.level, e.name
@@ -103,14 +103,14 @@ HAVING sum(CASE WHEN (e.y1 > p.lat) <> (e.y2 > p.lat)
 """
 
 POINT_IN_POLYGON_JOIN_SQL = f"""
-WITH ins AS ({_INSIDE_SQL})
+WITH ins AS ({INSIDE_SQL})
 SELECT p.lat, p.lon, ins.polygon_id, ins.name
 FROM (SELECT DISTINCT lat, lon FROM ({GRID_MEDIAN_SQL})) p
 LEFT JOIN ins ON ins.lat = p.lat AND ins.lon = p.lon AND ins.level = 'county'
 """
 
 ADMIN_ENRICHMENT_SQL = f"""
-WITH ins AS ({_INSIDE_SQL}), c AS ({GRID_MEDIAN_SQL})
+WITH ins AS ({INSIDE_SQL}), c AS ({GRID_MEDIAN_SQL})
 SELECT c.*, s.polygon_id AS state_id, s.name AS state, k.polygon_id AS county_id, k.name AS county,
        z.polygon_id AS zip_id, z.name AS zip
 FROM c

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from groundshift.operators.raster import marked_pixels
 from groundshift.plans import catalog, observations, raster, sidecars, spatial
+from groundshift.sources.tables import Archive
+from groundshift.sources.tile_store import store_tiles
 
+from .compare import spark_rows
 from .conftest import data_root
 
 QUERIES = [
@@ -55,3 +59,31 @@ def test_plan_stays_in_the_engine(spark, name, query):
         if " ASC " in f"{first} " or " DESC " in f"{first} ":
             assert "_pid" in first, f"{name}: unpartitioned window over {first}"
 
+
+
+def _columns_of(df, operator: str, label: str) -> list[str]:
+    """The columns that each physical ``operator`` of the plan reads or returns."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return re.findall(rf"\(\d+\) {operator}[^\n]*\n{label} \[\d+\]: \[(.*?)\]", plan)
+
+
+def _with_arrays(columns: list[str]) -> list[str]:
+    """Those that hold tile arrays: as read, as grouped tiles, or as the partly grouped tiles of a position."""
+    return [c for c in columns if re.search(r"\b(values|phase|coherence)#|row0#\d+, col0#\d+, first#", c)]
+
+
+def test_cells_read_and_shuffle_tile_values_once(spark):
+    archive = Archive(spark, f"{data_root()}/sf0.001")
+    pixels = marked_pixels(archive.raster_tiles, archive.raster_axes, archive.granule_attrs)
+    assert len(_with_arrays(_columns_of(pixels, "Scan parquet", "Output"))) == 1
+    assert len(_with_arrays(_columns_of(pixels, "Exchange", "Input"))) == 1
+
+
+def test_stored_tiles_meet_without_an_exchange(spark, tmp_path):
+    archive = Archive(spark, f"{data_root()}/sf0.001")
+    tiles = store_tiles(archive.raster_tiles, "stored_for_plan", f"{tmp_path}/tiles", buckets=4)
+    pixels = marked_pixels(tiles, archive.raster_axes, archive.granule_attrs)
+    assert len(_with_arrays(_columns_of(pixels, "Scan parquet", "Output"))) == 1
+    assert not _with_arrays(_columns_of(pixels, "Exchange", "Input"))
+    rows = spark_rows(raster.stored_grid_median(spark, archive.tables_dir, "stored_for_plan"))
+    assert rows == spark_rows(raster.grid_median(spark, archive.tables_dir))
