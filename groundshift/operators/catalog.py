@@ -72,7 +72,7 @@ def asset_manifest(current: DataFrame) -> DataFrame:
     )
 
 
-def _box_parts(df: DataFrame, key: str) -> DataFrame:
+def box_parts(df: DataFrame, key: str) -> DataFrame:
     """Split boxes into planar parts: an antimeridian box becomes [lon_min, 180] and [-180, lon_max].
 
     Boxes with a null bound or with lat_min > lat_max cover nothing and give no part.
@@ -110,8 +110,8 @@ def boxes_meet(left: DataFrame, left_key: str, right: DataFrame, right_key: str,
     all pairs. A pair is kept only in the bucket that holds the lower-left corner of the two boxes'
     intersection, so each part pair appears once; the final ``distinct`` merges antimeridian parts.
     """
-    a = _bucketed(_box_parts(left, left_key), deg).alias("a")
-    b = _bucketed(_box_parts(right, right_key), deg).alias("b")
+    a = _bucketed(box_parts(left, left_key), deg).alias("a")
+    b = _bucketed(box_parts(right, right_key), deg).alias("b")
     rx = F.greatest(F.col("a.x0"), F.col("b.x0"))
     ry = F.greatest(F.col("a.y0"), F.col("b.y0"))
     joined = a.join(b, (F.col("a.bx") == F.col("b.bx")) & (F.col("a.by") == F.col("b.by")))

@@ -241,8 +241,8 @@ def _coherence_on_phase_grid(targets: DataFrame, coh_geoms: DataFrame, coh: Data
     ``targets`` are phase tiles (granule_id, row0, col0, height, width) whose coherence tile does not share
     their geometry; ``coh_geoms`` and ``coh`` are the coherence tiles of the same granules, without and with
     values. Overlapping pairs are found on metadata with a bucketed equi-join (each pair kept only in the block
-    holding the top-left corner of the overlap), the few overlapping coherence tiles of each phase tile are
-    gathered, and the array is laid out on the phase tile's grid. Pixels no coherence tile covers are NULL.
+    holding the top-left corner of the overlap). Of each pair, the runs of values in the overlap's rows are copied, and
+    a phase tile's rows are put together from these runs. Pixels no coherence tile covers are NULL.
     """
 
     def in_blocks(df: DataFrame, r0: str, c0: str, h: str, w: str) -> DataFrame:
@@ -269,35 +269,64 @@ def _coherence_on_phase_grid(targets: DataFrame, coh_geoms: DataFrame, coh: Data
     # Only the overlap is cut out and shuffled; a scene-sized tile is not copied to every phase tile it touches.
     bottom = F.least(F.col("row0") + F.col("height"), F.col("c_row0") + F.col("c_height"))
     right = F.least(F.col("col0") + F.col("width"), F.col("c_col0") + F.col("c_width"))
+    offset = F.col("left") - F.col("c_col0") + 1
 
-    def cut(k: Column) -> Column:
-        r = F.col("top") - F.col("c_row0") + F.floor(k / F.col("w"))
-        return F.get(F.col("c_values"), (r * F.col("c_width") + F.col("left") - F.col("c_col0") + k % F.col("w")).cast("int"))
+    def run(row: Column) -> Column:
+        """The overlap's part of one coherence row, filled up where the tile ends early."""
+        return _filled(F.slice("c_values", (row - F.col("c_row0")) * F.col("c_width") + offset, F.col("w")), F.col("w"))
 
     piece = F.struct(
-        F.col("top").alias("r0"), F.col("left").alias("c0"), "h", "w",
-        F.transform(F.sequence(F.lit(0), F.col("h") * F.col("w") - 1), cut).alias("v"),
+        F.col("left").alias("left"), F.col("top").alias("top"), F.col("bottom").alias("bottom"),
+        F.transform(F.sequence(F.col("top"), F.col("bottom") - 1), run).alias("runs"),
     )
     pieces = (
         pairs.join(values, ["granule_id", "c_row0", "c_col0"])
-        .withColumns({"top": top, "left": left, "h": bottom - top, "w": right - left})
+        .withColumns({"top": top, "left": left, "bottom": bottom, "w": right - left})
         .groupBy(*TILE_KEY, "height", "width")
-        .agg(F.collect_list(piece).alias("pieces"))
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     )
 
-    def at(k: Column) -> Column:
-        r = F.col("row0") + F.floor(k / F.col("width"))
-        c_ = F.col("col0") + k % F.col("width")
-        hit = F.get(
-            F.filter("pieces", lambda p: (p["r0"] <= r) & (r < p["r0"] + p["h"]) & (p["c0"] <= c_) & (c_ < p["c0"] + p["w"])),
-            0,
-        )
-        return F.get(hit["v"], ((r - hit["r0"]) * hit["w"] + (c_ - hit["c0"])).cast("int"))
+    def whole_row(row: Column) -> Column:
+        """One row of the phase tile: the runs of its pieces from left to right, with nulls in the gaps."""
+        here = F.filter("pieces", lambda p: (p["top"] <= row) & (row < p["bottom"]))
+
+        def append(line: Column, p: Column) -> Column:
+            line = _filled(line, p["left"] - F.col("col0"))
+            values = F.get(p["runs"], row - p["top"])
+            seen = F.size(line) - (p["left"] - F.col("col0"))  # where tiles overlap, the left one stands
+            return F.concat(line, F.slice(values, seen + 1, F.greatest(F.size(values) - seen, F.lit(0))))
+
+        return _filled(F.aggregate(here, F.array().cast("array<double>"), append), F.col("width"))
 
-    grid = F.transform(F.sequence(F.lit(0), F.col("height") * F.col("width") - 1), at)
+    grid = F.flatten(F.transform(F.sequence(F.col("row0"), F.col("row0") + F.col("height") - 1), whole_row))
     return pieces.select(*TILE_KEY, grid.alias("retiled"))
 
 
+def _filled(values: Column, size: Column) -> Column:
+    """``values`` with nulls added up to ``size``; a longer array stays as it is."""
+    missing = F.greatest(size - F.size(values), F.lit(0))
+    return F.concat(values, F.array_repeat(F.lit(None).cast("double"), missing))
+
+
+def coherence_retile(tiles: DataFrame, coherence: DataFrame, block: int = AXIS_BLOCK) -> DataFrame:
+    """Per selected phase tile, the coherence of its pixels as one array in the tile's own order.
+
+    ``coherence`` holds the layers to take it from, cut in any way; HH is preferred, then VV, then the ungrouped layer.
+    Pixels without a delivered value are null. Granules without any coherence tile get no array.
+    """
+    phase = tiles.filter(F.col("layer") == "phase").select("granule_id", "layer", "pol", "row0", "col0", "height", "width")
+    targets = selected_tiles(phase).dropDuplicates(TILE_KEY).select(*TILE_KEY, "height", "width")
+    named = coherence.withColumn("layer", F.lit("coherence"))
+    coh = selected_tiles(named, layer_select(named)).dropDuplicates(TILE_KEY).select(
+        *TILE_KEY, F.col("height").alias("c_height"), F.col("width").alias("c_width"), F.col("values").alias("c_values")
+    )
+    laid = _coherence_on_phase_grid(targets, coh.drop("c_values"), coh, block)
+    known = coherence.select("granule_id").distinct().withColumn("known", F.lit(True))
+    nothing = F.array_repeat(F.lit(None).cast("double"), F.col("height") * F.col("width"))
+    found = targets.join(known, "granule_id", "left").join(laid, TILE_KEY, "left")
+    return found.select(*TILE_KEY, "height", "width", F.when(F.col("known"), F.coalesce("retiled", nothing)).alias("coherence"))
+
+
 def _explode(frames: DataFrame) -> DataFrame:
     """One row per pixel. Phase and coherence are zipped first, so only scalars and the two short axes ride along."""
     k = F.col("k")

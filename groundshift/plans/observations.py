@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from groundshift.operators import observations as ops
+from groundshift.operators.catalog import current_listings
+from groundshift.operators.coverage import scene_coverage
+from groundshift.plans.catalog import CURRENT_LISTINGS_SQL, PRODUCT
 from groundshift.session import fresh_output_dir
 from groundshift.sources.csv_io import write_csv
 from groundshift.sources.tables import Archive
@@ -32,6 +36,13 @@ def source_failover(spark, tables_dir, fallback: DataFrame | None = None) -> Dat
     return ops.source_failover(normalize_observations(spark, tables_dir), fallback)
 
 
+def hotspot_scene_coverage(spark, tables_dir, product: str = PRODUCT) -> DataFrame:
+    """For every published observation, how many current scenes of ``product`` cover it and which is newest."""
+    current = current_listings(Archive(spark, tables_dir).catalog_entries).filter(F.col("short_name") == product)
+    points = source_failover(spark, tables_dir).select("line_no", "id", "lat", "lon")
+    return scene_coverage(points, current).drop("lat", "lon")
+
+
 def motion_direction(spark, tables_dir) -> DataFrame:
     return ops.motion_direction(normalize_observations(spark, tables_dir))
 
@@ -139,6 +150,17 @@ b AS (SELECT feed_priority, feed FROM o ORDER BY feed_priority, feed LIMIT 1)
 SELECT o.* FROM o JOIN b USING (feed_priority, feed)
 """
 
+HOTSPOT_SCENE_COVERAGE_SQL = f"""
+WITH o AS ({SOURCE_FAILOVER_SQL}), cur AS ({CURRENT_LISTINGS_SQL}),
+c AS (SELECT o.line_no, g.granule_id, g.time_start
+      FROM o JOIN cur g ON g.short_name = '{PRODUCT}' AND o.lat BETWEEN g.lat_min AND g.lat_max
+       AND CASE WHEN g.lon_min <= g.lon_max THEN o.lon BETWEEN g.lon_min AND g.lon_max
+                ELSE o.lon BETWEEN g.lon_min AND 180 OR o.lon BETWEEN -180 AND g.lon_max END),
+r AS (SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY time_start DESC, granule_id) AS k, count(*) OVER (PARTITION BY line_no) AS n FROM c)
+SELECT o.line_no, o.id, coalesce(r.n, 0) AS n_granules, r.granule_id AS latest_granule, r.time_start AS latest_start
+FROM o LEFT JOIN r ON r.line_no = o.line_no AND r.k = 1
+"""
+
 MOTION_DIRECTION_SQL = f"""
 SELECT line_no, CASE WHEN abs(cm) < 0.2 THEN 'stable' WHEN cm < 0 THEN 'subsidence' ELSE 'uplift' END AS direction
 FROM ({NORMALIZE_OBSERVATIONS_SQL})

@@ -16,7 +16,7 @@ from groundshift.operators import raster as ops
 from groundshift.operators.projection import to_lonlat, wrap_longitude
 from groundshift.plans.attributes import GEOREFERENCE_RESOLVE_SQL, TEMPORAL_BASELINE_SQL, _YMD
 from groundshift.session import checkpointed, fresh_output_dir, join_small
-from groundshift.sources.tables import Archive
+from groundshift.sources.tables import Archive, read_table
 from groundshift.sources.tile_store import store_tiles, stored_tiles
 
 
@@ -91,6 +91,11 @@ def stored_grid_median(spark, tables_dir, table: str | None = None) -> DataFrame
     return grid_ops.grid_median(_marked_cells(tiles, archive.raster_axes, archive.granule_attrs))
 
 
+def misaligned_coherence_retile(spark, tables_dir) -> DataFrame:
+    """Reprocessed coherence, which has a tiling of its own, as one array per phase tile."""
+    return ops.coherence_retile(Archive(spark, tables_dir).raster_tiles, read_table(spark, tables_dir, "coherence_tiles"))
+
+
 def approx_cell_median(spark, tables_dir, min_pixels: int = grid_ops.MIN_PIXELS, eps: float = 0.01) -> DataFrame:
     return grid_ops.approx_cell_median(grid_snap(spark, tables_dir), min_pixels, eps)
 
@@ -262,3 +267,16 @@ SELECT iy, ix, count(*) AS n_granules, min(disp_mm) AS min_disp_mm, max(disp_mm)
 FROM ({GRID_MEDIAN_SQL}) GROUP BY iy, ix HAVING count(*) >= 2
 """
 
+MISALIGNED_COHERENCE_RETILE_SQL = f"""
+WITH p AS (SELECT * FROM ({_SELECTED_TILES_SQL}) WHERE layer = 'phase'),
+best AS (SELECT granule_id, CASE WHEN bool_or(pol = 'HH') THEN 'HH' WHEN bool_or(pol = 'VV') THEN 'VV' ELSE '' END AS pol
+         FROM coherence_tiles GROUP BY granule_id),
+c AS (SELECT DISTINCT ON (t.granule_id, t.row0, t.col0) t.* FROM coherence_tiles t JOIN best USING (granule_id, pol)),
+px AS (SELECT granule_id, row0 + i // width AS r, col0 + i % width AS c, v
+       FROM (SELECT granule_id, row0, col0, width, unnest(values) AS v, unnest(range(len(values))) AS i FROM c)),
+k AS (SELECT granule_id, row0, col0, height, width, unnest(range(height * width)) AS k FROM p)
+SELECT k.granule_id, k.row0, k.col0, k.height, k.width,
+       CASE WHEN k.granule_id IN (SELECT granule_id FROM best) THEN list(px.v ORDER BY k.k) END AS coherence
+FROM k LEFT JOIN px ON px.granule_id = k.granule_id AND px.r = k.row0 + k.k // k.width AND px.c = k.col0 + k.k % k.width
+GROUP BY k.granule_id, k.row0, k.col0, k.height, k.width
+"""

@@ -17,6 +17,10 @@ TABLES = (
     "hotspot_feed",
     "sidecar_docs",
     "search_areas",
+    "coherence_tiles",
+    "catalog_pages",
+    "boundary_features",
+    "reference_rows",
 )
 
 

@@ -19,6 +19,7 @@ CASES = [
     ("seasonal_cell_motion", q.seasonal_cell_motion, q.SEASONAL_CELL_MOTION_SQL),
     ("cell_rate_series", q.cell_rate_series, q.CELL_RATE_SERIES_SQL),
     ("overlapping_granule_cells", q.overlapping_granule_cells, q.OVERLAPPING_GRANULE_CELLS_SQL),
+    ("misaligned_coherence_retile", q.misaligned_coherence_retile, q.MISALIGNED_COHERENCE_RETILE_SQL),
 ]
 
 
@@ -97,3 +98,46 @@ def test_sorted_median_splits_a_hot_cell(spark):
     ordered = sorted(v for *_, v in hot)
     want_hot = (ordered[9999] + ordered[10000]) / 2
     assert got == {("g", 1, 1): (want_hot, 20000), ("g", 2, 2): (2.0, 3)}
+
+
+def test_retiled_coherence_does_not_depend_on_the_cut(spark):
+    from groundshift.operators import raster as ops
+
+    # Made-up layer of 7 x 9 pixels, cut as one tile, as rows, as columns and as odd blocks; phase lies beyond its edge too.
+    kind = "granule_id string, layer string, pol string, row0 int, col0 int, height int, width int, values array<double>"
+    phase = [("g", "phase", "VV", r, c, 5, 4, [1.0]) for r in (0, 5) for c in (0, 4, 8)] + [("h", "phase", "", 0, 0, 1, 1, [])]
+    tiles = spark.createDataFrame(phase, kind)
+
+    def cut(height: int, width: int) -> list[tuple]:
+        return [
+            ("g", "x", "HH", r, c, min(height, 7 - r), min(width, 9 - c), [float(i * 9 + j) for i in range(r, min(r + height, 7)) for j in range(c, min(c + width, 9))])
+            for r in range(0, 7, height) for c in range(0, 9, width)
+        ]
+
+    want = {(r, c): [float(i * 9 + j) if i < 7 and j < 9 else None for i in range(r, r + 5) for j in range(c, c + 4)] for _, _, _, r, c, *_ in phase[:-1]}
+    for height, width in ((7, 9), (1, 9), (7, 1), (2, 4), (3, 5)):
+        rows = cut(height, width)
+        coherence = spark.createDataFrame([*rows, rows[-1], ("g", "x", "VV", 0, 0, 1, 1, [9.0])], kind).drop("layer")
+        got = ops.coherence_retile(tiles, coherence, block=3).collect()
+        assert {(r.row0, r.col0): r.coherence for r in got if r.granule_id == "g"} == want
+        assert [r.coherence for r in got if r.granule_id == "h"] == [None]
+    # A tile that ends early leaves its last pixels open.
+    early = [(*t[:-1], t[-1][:-3]) for t in cut(7, 9)]
+    got = ops.coherence_retile(tiles, spark.createDataFrame(early, kind).drop("layer")).filter("row0 = 5 and col0 = 4").first()
+    assert got.coherence[:8] == [49.0, 50.0, 51.0, 52.0, 58.0, 59.0, None, None]
+
+
+def test_one_tile_of_a_wrong_size_removes_its_granule(spark):
+    from groundshift.operators import grid as grid_ops
+    from groundshift.operators import raster as ops
+
+    # Made-up granules: sound; a short phase tile; an empty one; short coherence without phase at its place.
+    kind = "granule_id string, layer string, pol string, row0 int, col0 int, height int, width int, values array<double>"
+    rows = [(g, "phase", "HH", 0, 0, 2, 2, [1.0, 2.0, 3.0, 4.0]) for g in "abcd"] + [(g, "coherence", "HH", 0, 0, 2, 2, [0.9] * 4) for g in "ad"]
+    rows += [("b", "phase", "HH", 2, 0, 2, 2, [1.0]), ("c", "phase", "HH", 2, 0, 2, 2, []), ("d", "coherence", "HH", 8, 0, 2, 2, [0.9])]
+    axes = [(g, "HH", axis, 0, [40.0, 40.01, 40.02, 40.03]) for g in "abcd" for axis in "xy"]
+    axes = spark.createDataFrame(axes, "granule_id string, pol string, axis string, start int, coords array<double>")
+    attrs = spark.createDataFrame([], "granule_id string, source_file string, path string, raw array<binary>")
+    pixels = ops.marked_pixels(spark.createDataFrame(rows, kind), axes, attrs)
+    got = grid_ops.grid_median(grid_ops.grid_snap(pixels)).collect()
+    assert [(r.granule_id, r.n) for r in got] == [("a", 4)]
