@@ -53,3 +53,19 @@ def number(text: Column, finite: bool = False) -> Column:
     """Text as a double; NULL when it is not a number. ``nan`` and ``inf`` count unless ``finite``."""
     accepted = text.rlike(NUMBER) if finite else text.rlike(NUMBER) | text.rlike(NOT_FINITE)
     return F.when(accepted, F.trim(text).try_cast("double"))
+
+
+# The bare tokens NaN and Infinity are read as numbers.
+JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+
+
+def json_object(text: Column) -> Column:
+    """The top-level fields of a JSON object as texts, or NULL if the text is not exactly one object.
+
+    Followed by an end mark that only this text has, it must read as an array of the object and the mark. That rejects
+    truncated text, other JSON values and trailing content, brackets included.
+    """
+    end = F.md5(text.cast("binary"))
+    marked = F.concat(F.lit("["), text, F.lit(',{"end":"'), end, F.lit('"}]'))
+    as_list = F.from_json(marked, "array<map<string,string>>", JSON_OPTIONS)
+    return F.when((F.size(as_list) == 2) & (F.get(as_list, 1)["end"] == end), F.get(as_list, 0))

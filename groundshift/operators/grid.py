@@ -29,11 +29,16 @@ def cell_centre(index: str, g: float) -> Column:
     return F.rint(F.col(index) * F.lit(g) * F.lit(1000.0)) / F.lit(1000.0) + F.lit(0.0)
 
 
+def cell_index(coordinate: str, g: float) -> Column:
+    """The cell that a latitude or longitude lies in: the nearest multiple of ``g``, ties to even."""
+    return F.rint(F.col(coordinate) / F.lit(g)).cast("long")
+
+
 def grid_snap(pixels: DataFrame, g: float = GRID_DEG) -> DataFrame:
     """Cell indices (nearest multiple of ``g``, ties to even) and the cell centre rounded to 3 decimals."""
     return (
-        pixels.withColumn("iy", F.rint(F.col("lat") / F.lit(g)).cast("long"))
-        .withColumn("ix", F.rint(F.col("lon") / F.lit(g)).cast("long"))
+        pixels.withColumn("iy", cell_index("lat", g))
+        .withColumn("ix", cell_index("lon", g))
         .select("granule_id", "row", "col", "iy", "ix", cell_centre("iy", g).alias("cell_lat"), cell_centre("ix", g).alias("cell_lon"), "disp_mm")
     )
 

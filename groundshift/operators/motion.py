@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundshift.functions.dates import parse_ymd, season_of
-from groundshift.operators.grid import GRID_DEG, cell_centre
+from groundshift.functions.rates import signed_rate_cm
+from groundshift.functions.text import is_finite
+from groundshift.operators.grid import GRID_DEG, cell_centre, cell_index
 from groundshift.operators.selection import MOST_HELD, exact_median
 from groundshift.operators.spatial import point_in_polygon_join
 from groundshift.session import checkpointed
@@ -65,3 +67,19 @@ def area_motion(rates: DataFrame, boundaries: DataFrame, level: str, g: float =
     names = boundaries.filter(F.col("level") == level).select("polygon_id", "name")
     found = medians.join(sizes, key).join(granules, key).join(names, "polygon_id")
     return found.select("polygon_id", "name", "season", "n_cells", "n_granules", "median_rate_cm_yr")
+
+
+def reference_check(reference: DataFrame, rates: DataFrame, g: float = GRID_DEG) -> DataFrame:
+    """Each reference row beside the median of the rates measured in its grid cell, and their difference.
+
+    Published rates are magnitudes of subsidence, so they count as negative. Rows without a usable place or value stay.
+    """
+    value = F.when(is_finite(F.col("subsidence_value")), signed_rate_cm(F.col("subsidence_value"), F.coalesce("subsidence_unit", F.lit(""))))
+    placed = is_finite(F.col("lat")) & is_finite(F.col("lon"))
+    rows = reference.select("row_id", value.alias("published_cm_yr"), *[F.when(placed, cell_index(c, g)).alias(i) for i, c in (("iy", "lat"), ("ix", "lon"))])
+    rates = checkpointed(rates.select("iy", "ix", "rate_cm_yr"), "rates")
+    measured = exact_median(rates, ["iy", "ix"], "rate_cm_yr").select("iy", "ix", F.col("n").alias("n_granules"), F.col("rate_cm_yr").alias("measured_cm_yr"))
+    return rows.join(measured, ["iy", "ix"], "left").select(
+        "row_id", "published_cm_yr", "iy", "ix", F.coalesce("n_granules", F.lit(0)).cast("long").alias("n_granules"),
+        "measured_cm_yr", (F.col("measured_cm_yr") - F.col("published_cm_yr")).alias("difference"),
+    )

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundshift.functions.text import NOT_FINITE, number
+from groundshift.functions.text import JSON_OPTIONS, NOT_FINITE, json_object, number
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "true"}
+# Put before texts such as "NaN", which the parser would not tell from the number.
+TEXT_MARK = "\ue000"
 
 # Identification fields reported per document by the ingest job.
 INGEST_TEXT_FIELDS = ("granuleId", "missionId", "productType")
@@ -32,16 +33,9 @@ def _text_map(text: Column) -> Column:
 def parse_sidecars(docs: DataFrame) -> DataFrame:
     """Per document: ``ok`` and, when it parses, ``top`` (top-level fields as text), ``ident`` and ``qa`` maps.
 
-    A document parses only if it is exactly one JSON object: followed by an end mark that only this document has,
-    it must read as an array of the object and the mark. That rejects truncated text, other JSON values and trailing
-    content, brackets included. A missing or null ``identification`` is an empty map.
+    A document parses only if it is exactly one JSON object. A missing or null ``identification`` is an empty map.
     """
-    end = F.md5(F.col("doc").cast("binary"))
-    marked = F.concat(F.lit("["), F.col("doc"), F.lit(',{"end":"'), end, F.lit('"}]'))
-    as_list = F.from_json(marked, "array<map<string,string>>", JSON_OPTIONS)
-    whole = (F.size(as_list) == 2) & (F.get(as_list, 1)["end"] == end)
-    top = F.when(whole, F.get(as_list, 0))
-    parsed = docs.select("file_name", top.alias("top"))
+    parsed = docs.select("file_name", json_object(F.col("doc")).alias("top"))
     ident = F.coalesce(_text_map(F.col("top")["identification"]), F.create_map().cast("map<string,string>"))
     return parsed.select(
         "file_name",
@@ -100,8 +94,9 @@ def scientific(text: Column) -> Column:
 
 def qa_stat_labels(docs: DataFrame) -> DataFrame:
     """One display row per (document, polarisation, statistic) of a parsed document's ``qaStats``."""
+    texts = F.regexp_replace("doc", r':(\s*)"([+-]?(?:NaN|INF|Infinity))"', f':$1"{TEXT_MARK}$2"')
     pols = (
-        parse_sidecars(docs)
+        parse_sidecars(docs.withColumn("doc", texts))
         .filter(F.col("ok") & F.col("qa").isNotNull())
         .select("file_name", F.explode("qa").alias("pol", "stats_json"))
     )
@@ -109,10 +104,11 @@ def qa_stat_labels(docs: DataFrame) -> DataFrame:
     # The text map drops the quotes of JSON strings; the compact text of the object still has them. It also quotes
     # NaN and infinity tokens, which are numbers.
     quoted = F.contains("stats_json", F.concat(F.lit('"'), F.col("stat"), F.lit('":"'))) & ~F.col("v").rlike(NOT_FINITE)
+    as_json = F.to_json(F.struct(F.regexp_replace("v", f"^{TEXT_MARK}", "").alias("v")))
     return stats.select(
         "file_name", "pol", "stat",
         F.regexp_replace("stat", "_", " ").alias("label"),
-        F.when(quoted, F.concat(F.lit('"'), F.col("v"), F.lit('"'))).otherwise(scientific(F.col("v"))).alias("display"),
+        F.when(quoted, F.substring(as_json, F.lit(6), F.length(as_json) - 6)).otherwise(scientific(F.col("v"))).alias("display"),
     )
 
 

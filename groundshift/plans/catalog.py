@@ -15,7 +15,8 @@ from groundshift.functions.dates import utc_stamp
 from groundshift.operators import catalog as ops
 from groundshift.session import fresh_output_dir
 from groundshift.sources.json_io import write_catalog_report
-from groundshift.sources.files import page_listings
+from groundshift.sources.csv_io import write_csv
+from groundshift.sources.files import page_listings, page_manifest, unparsed_pages
 from groundshift.sources.tables import Archive, read_table
 
 # Parameters of the example run: the displacement product, a half-year search range and the run date.
@@ -50,6 +51,16 @@ def catalog_page_manifest(spark, tables_dir) -> DataFrame:
     return ops.asset_manifest(listed.groupBy("granule_id").agg(latest).select("granule_id", "latest.*"))
 
 
+def page_manifest_job(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Download manifest of every granule file on the stored search pages, each once.
+
+    The names of pages that do not parse are written to ``unparsed_pages`` below ``out_dir`` (a fresh shared folder by default).
+    """
+    pages = read_table(spark, tables_dir, "catalog_pages")
+    write_csv(unparsed_pages(pages), f"{out_dir or fresh_output_dir(spark, 'page_manifest')}/unparsed_pages")
+    return page_manifest(pages)
+
+
 def catalog_bbox_join(spark, tables_dir) -> DataFrame:
     return ops.catalog_bbox_join(Archive(spark, tables_dir).search_areas, current(spark, tables_dir))
 

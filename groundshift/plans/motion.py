@@ -8,7 +8,7 @@ from groundshift.operators import motion as ops
 from groundshift.plans import raster as raster_plans
 from groundshift.plans.raster import ATTACH_GRANULE_META_SQL, CELL_RATE_SERIES_SQL, _SEASON, _YMD
 from groundshift.plans.spatial import INSIDE_SQL
-from groundshift.sources.tables import Archive
+from groundshift.sources.tables import Archive, read_table
 
 
 def daily_motion_job(spark, tables_dir) -> DataFrame:
@@ -21,6 +21,11 @@ def area_motion_job(spark, tables_dir, level: str = "state") -> DataFrame:
     return ops.area_motion(raster_plans.cell_rate_series(spark, tables_dir), Archive(spark, tables_dir).boundaries, level)
 
 
+def reference_check_job(spark, tables_dir) -> DataFrame:
+    """The archive's reference rates beside the rates measured in the same grid cells."""
+    return ops.reference_check(read_table(spark, tables_dir, "reference_rows"), raster_plans.cell_rate_series(spark, tables_dir))
+
+
 DAILY_MOTION_JOB_SQL = f"""
 WITH spans AS (
   SELECT iy, ix, disp_mm, least({_YMD.format(d='ref_date')}, {_YMD.format(d='sec_date')}) AS a,
@@ -43,3 +48,15 @@ SELECT ins.polygon_id, ins.name, r.season, count(DISTINCT (r.iy, r.ix)) AS n_cel
 FROM r JOIN ins ON ins.lat = r.lat AND ins.lon = r.lon AND ins.level = 'state'
 GROUP BY ins.polygon_id, ins.name, r.season
 """
+
+REFERENCE_CHECK_JOB_SQL = f"""
+WITH r AS (SELECT iy, ix, count(*) AS n, median(rate_cm_yr) AS measured FROM ({CELL_RATE_SERIES_SQL}) GROUP BY iy, ix),
+f AS (SELECT row_id, CASE WHEN abs(subsidence_value) < 'inf'::DOUBLE THEN
+               -abs(subsidence_value) * CASE WHEN lower(coalesce(subsidence_unit, '')) LIKE '%in%' THEN 2.54e0 ELSE 1e0 END END AS published,
+             CASE WHEN abs(lat) < 'inf'::DOUBLE AND abs(lon) < 'inf'::DOUBLE THEN CAST(round_even(lat / 0.9e0, 0) AS BIGINT) END AS iy,
+             CASE WHEN abs(lat) < 'inf'::DOUBLE AND abs(lon) < 'inf'::DOUBLE THEN CAST(round_even(lon / 0.9e0, 0) AS BIGINT) END AS ix
+      FROM reference_rows)
+SELECT f.row_id, f.published AS published_cm_yr, f.iy, f.ix, coalesce(r.n, 0) AS n_granules, r.measured AS measured_cm_yr,
+       r.measured - f.published AS difference
+FROM f LEFT JOIN r ON r.iy = f.iy AND r.ix = f.ix
+"""

@@ -16,7 +16,7 @@ from groundshift.plans.raster import ATTACH_GRANULE_META_SQL, GRID_MEDIAN_SQL
 from groundshift.schemas import GRID_ROW_SCHEMA
 from groundshift.session import fresh_output_dir
 from groundshift.sources.csv_io import read_back_typed, write_csv
-from groundshift.sources.files import boundary_polygons
+from groundshift.sources.files import boundary_polygons, boundary_table
 from groundshift.sources.tables import Archive, read_table
 
 # Default level for the single-level containment join, and the source label written on measured rows.
@@ -68,6 +68,11 @@ def boundary_feature_polygons(spark, tables_dir) -> DataFrame:
     return boundary_polygons(read_table(spark, tables_dir, "boundary_features"))
 
 
+def boundary_import_job(spark, tables_dir) -> DataFrame:
+    """The raw features of all boundary layers as one table for the containment joins; no feature is left out."""
+    return boundary_table(read_table(spark, tables_dir, "boundary_features"))
+
+
 def grid_csv_export(spark, tables_dir, reference: DataFrame | None = None, out_dir: str | None = None, **kw) -> DataFrame:
     """Write the grid rows as CSV (header, 14 fixed columns, folder replaced) and return the rows read back."""
     path = out_dir or fresh_output_dir(spark, "grid_csv")

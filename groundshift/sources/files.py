@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundshift.functions.text import json_object
+
 # Feed columns under their long and short headers; a column a file's header lacks is NULL.
 FEED_TEXT_COLUMNS = (
     "record_id", "location_name", "country", "admin_level_1", "area_type", "area_name", "postal_code",
@@ -155,6 +157,49 @@ def boundary_polygons(features: DataFrame) -> DataFrame:
     )
 
 
+def boundary_table(features: DataFrame) -> DataFrame:
+    """Every raw boundary feature once, with an id that is unique across the layers, its name and all its rings.
+
+    Unlike :func:`boundary_polygons`, no feature is left out: without geometry, or if its text does not parse, it has no
+    rings. Each layer's features get every third id.
+    """
+    levels = list(BOUNDARY_NAME_PROPERTY)
+    place = F.array_position(F.lit(levels), F.col("layer")) - 1
+    f = features.dropDuplicates(["layer", "feature_no"]).withColumn("f", json_object(F.col("doc")))
+    f = f.withColumn("g", F.from_json(F.col("f")["geometry"], "type string, coordinates string"))
+    properties = F.from_json(F.col("f")["properties"], "map<string,string>")
+    name = F.coalesce(*[F.when(F.col("layer") == k, properties[v]) for k, v in BOUNDARY_NAME_PROPERTY.items()])
+    polygon = F.from_json("g.coordinates", "array<array<array<double>>>")
+    multi = F.flatten(F.from_json("g.coordinates", "array<array<array<array<double>>>>"))
+    rings = F.when(F.col("g.type") == "Polygon", polygon).when(F.col("g.type") == "MultiPolygon", multi)
+    points = F.transform(rings, lambda ring: F.transform(ring, lambda p: F.struct(p[0].alias("lon"), p[1].alias("lat"))))
+    nothing = F.array().cast("array<array<struct<lon:double,lat:double>>>")
+    return f.select(
+        F.col("layer").alias("level"), "feature_no", (F.col("feature_no") * len(levels) + place).alias("polygon_id"),
+        name.alias("name"), F.coalesce(points, nothing).alias("rings"),
+    )
+
+
+def page_manifest(pages: DataFrame) -> DataFrame:
+    """Each granule file that stored search pages link to, with its link on the page harvested last.
+
+    An entry's link is its first one that ends with ``.h5``. Of links harvested at the same time, the first in code-point
+    order counts.
+    """
+    feed = F.from_json(json_object(F.col("doc"))["feed"], "entry array<struct<links: array<struct<href: string>>>>")
+    entries = pages.select("harvested_at", F.explode(feed["entry"]).alias("e"))
+    link = F.get(F.filter("e.links", lambda x: F.coalesce(x["href"].endswith(".h5"), F.lit(False))), 0)["href"]
+    links = entries.select("harvested_at", link.alias("url")).where("url is not null")
+    links = links.groupBy(F.substring_index("url", "/", -1).alias("file_name"), "harvested_at").agg(F.min("url").alias("url"))
+    latest = links.groupBy("file_name").agg(F.max(F.struct("harvested_at", "url")).alias("latest"))
+    return latest.select("file_name", "latest.url", "latest.harvested_at")
+
+
+def unparsed_pages(pages: DataFrame) -> DataFrame:
+    """Names of the stored pages that are not one JSON object."""
+    return pages.where(json_object(F.col("doc")).isNull()).select("page_name")
+
+
 def read_boundary_layers(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """All boundary layers as one table; ``paths`` gives the GeoJSON feature collection of each layer."""
     rows = None

@@ -28,6 +28,12 @@ def test_area_motion_matches_sql(spark, scale):
     assert_same(q.area_motion_job(spark, folder), duck(folder), q.AREA_MOTION_JOB_SQL)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reference_check_matches_sql(spark, scale):
+    folder = f"{data_root()}/{scale}"
+    assert_same(q.reference_check_job(spark, folder), duck(folder), q.REFERENCE_CHECK_JOB_SQL)
+
+
 def test_daily_motion_of_overlapping_spans(spark):
     # Made-up spans: nested, touching, reversed, of very different size, with a gap, of one day only, and without dates.
     rows = [

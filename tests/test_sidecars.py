@@ -151,3 +151,11 @@ def test_attribute_text_that_only_looks_like_a_number(spark):
     attrs = spark.createDataFrame([("g", QA_GROUP + "HH/" + k, [bytearray(v)]) for k, v in values.items()], "granule_id string, path string, raw array<binary>")
     row = qa_stats_collect(attrs).first()
     assert (row.min_value, row.max_value, row.mean_value) == (None, None, 1500.0) and row.sample_stddev != row.sample_stddev
+
+
+def test_statistics_keep_the_json_text_of_strings(spark):
+    # Made-up statistics: texts with quotes, backslashes and line breaks, and texts that look like special numbers.
+    stats = {"a": 'say "x"', "b": "back\\slash", "c": "two\nlines", "d": "NaN", "e": float("nan"), "f": "é", "g": "", "h": ': "NaN"', "i": "-Infinity", "j": None}
+    docs = spark.createDataFrame([("f", json.dumps({"qaStats": {"HH": stats}}, ensure_ascii=False))], "file_name string, doc string")
+    got = {r.stat: r.display for r in ops.qa_stat_labels(docs).collect()}
+    assert got == {k: json.dumps(v, ensure_ascii=False) for k, v in stats.items()}
