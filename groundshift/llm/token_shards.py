@@ -16,9 +16,10 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -31,6 +32,8 @@ from groundshift.session import checkpointed
 LENGTH = 1024
 PER_SHARD = 4096
 KEPT_PARTS = 500_000
+#: Whether a finished query's shuffle files are removed at once.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -104,21 +107,25 @@ def sequences(docs: DataFrame, rank_file: str, length: int = LENGTH) -> DataFram
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(rows, "tokens binary")
 
 
-def shards(docs: DataFrame, rank_file: str, key: int, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
-    """``shard``, ``first_slot``, ``sequences``, ``stride`` (bytes), ``sha256`` and ``payload`` for each shard."""
+def placed(docs: DataFrame, rank_file: str, key: int, length: int = LENGTH) -> DataFrame:
+    """``slot`` and ``tokens`` of every packed sequence. The sequences are written once, so slots never change."""
     packed = sequences(docs, rank_file, length).withColumn("place", F.monotonically_increasing_id())
     packed = checkpointed(packed.withColumn("task", F.spark_partition_id()), "sequences")
     # One row for each task that packed sequences.
     tasks = packed.groupBy("task").agg(F.count("*").alias("n"), F.min("place").alias("first"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     numbers = packed.join(F.broadcast(tasks.select("task", "first", before.alias("before"))), "task")
-    numbers = numbers.select((F.col("place") - F.col("first") + F.col("before")).alias("number"), "tokens")
     count = packed.count()
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = feistel(batch["number"].to_numpy(), count, key)
-            yield pa.record_batch({"shard": slot // per_shard, "slot": slot, "tokens": batch["tokens"]})
+    @F.pandas_udf("long")
+    def slot(numbers: pd.Series) -> pd.Series:
+        return pd.Series(feistel(numbers.to_numpy(), count, key))
+
+    return numbers.select(slot(F.col("place") - F.col("first") + F.col("before")).alias("slot"), "tokens")
+
+
+def payloads(rows: DataFrame, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
+    """``shard``, ``first_slot``, ``sequences``, ``stride`` (bytes), ``sha256`` and ``payload`` for each shard of ``rows``."""
 
     def write(table: pa.Table) -> pa.Table:
         order = np.argsort(table["slot"].to_numpy())
@@ -127,9 +134,30 @@ def shards(docs: DataFrame, rank_file: str, key: int, length: int = LENGTH, per_
         row = {"shard": shard, "first_slot": shard * per_shard, "sequences": len(order), "stride": 2 * length}
         return pa.Table.from_pylist([row | {"sha256": hashlib.sha256(payload).hexdigest(), "payload": payload}])
 
-    placed = numbers.mapInArrow(slots, "shard long, slot long, tokens binary")
     kinds = "shard long, first_slot long, sequences long, stride long, sha256 string, payload binary"
-    return placed.groupBy("shard").applyInArrow(write, kinds)
+    shard = F.floor(F.col("slot") / per_shard)
+    return rows.select(shard.alias("shard"), "slot", "tokens").groupBy("shard").applyInArrow(write, kinds)
+
+
+def shards(docs: DataFrame, rank_file: str, key: int, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
+    """All shards with their payloads, see :func:`payloads`."""
+    return payloads(placed(docs, rank_file, key, length), length, per_shard)
+
+
+def write_in_parts(docs: DataFrame, rank_file: str, key: int, folder: str, parts: int = 4, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
+    """Write all shards as files in ``folder``, a share of them at a time; returns the rows of :func:`write_files`.
+
+    Only one share is ever shuffled, and its shuffle files go before the next one starts. That keeps the disk space needed
+    beside the sequences and the files to a ``parts``-th.
+    """
+    rows, conf = placed(docs, rank_file, key, length), docs.sparkSession.conf
+    before = conf.get(_CLEAN_UP, "false")
+    conf.set(_CLEAN_UP, "true")
+    try:
+        made = [write_files(payloads(rows.where(F.floor(F.col("slot") / per_shard) % parts == part), length, per_shard), folder) for part in range(parts)]
+    finally:
+        conf.set(_CLEAN_UP, before)
+    return reduce(DataFrame.union, made)
 
 
 def write_files(made: DataFrame, folder: str) -> DataFrame:
