@@ -47,7 +47,8 @@ class _Block:
         span, reach = window - ANCHOR + 1, 1
         while reach < span:  # the least of ``span`` hashes from here on, by doubling
             step = min(reach, span - reach)
-            least[: len(least) - step] = np.minimum(least[: len(least) - step], least[step:])
+            rest = max(len(least) - step, 0)  # none in a part of very few words
+            least[:rest] = np.minimum(least[:rest], least[step:])
             reach += step
         self.anchors = least[self.at]
 
