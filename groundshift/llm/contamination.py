@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundshift.llm.columns import unused
 from groundshift.session import checkpointed
 
 SHINGLE = 5
@@ -108,5 +109,6 @@ def key() -> Column:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    found = checkpointed(find(docs, benchmark).select(F.col("doc_key").alias("found_key")).distinct(), "contaminated")
-    return docs.join(_small(found), key() == F.col("found_key"), "left_anti")
+    found_key = unused(docs, "found_key")
+    found = checkpointed(find(docs, benchmark).select(F.col("doc_key").alias(found_key)).distinct(), "contaminated")
+    return docs.join(_small(found), key() == F.col(found_key), "left_anti")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundshift.llm.columns import unused
 from groundshift.llm.graph import components
 from groundshift.llm.words import mix, read_words, runs, slices
 from groundshift.session import checkpointed
@@ -322,11 +323,12 @@ def row_key() -> Column:
 
 def keep_one(docs: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """``docs`` without all but one document of each group, with all columns. Of equal rows one stays."""
-    found = checkpointed(near_duplicates(docs, percent, size).select(F.col("doc_key").alias("of_key"), "kept"), "decisions")
+    of_key = unused(docs, "of_key")
+    found = checkpointed(near_duplicates(docs, percent, size).select(F.col("doc_key").alias(of_key), "kept"), "decisions")
     few = F.broadcast if found.count() <= BROADCAST_IDS else lambda rows: rows
-    same = row_key() == F.col("of_key")
-    out = docs.join(few(found.where("not kept").select("of_key")), same, "left_anti")
-    repeated = checkpointed(found.where("kept").groupBy("of_key").count().where("count > 1").select("of_key"), "repeated")
+    same = row_key() == F.col(of_key)
+    out = docs.join(few(found.where("not kept").select(of_key)), same, "left_anti")
+    repeated = checkpointed(found.where("kept").groupBy(of_key).count().where("count > 1").select(of_key), "repeated")
     if repeated.isEmpty():
         return out
     once = out.join(few(repeated), same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -39,7 +39,7 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str):
     """Quality trees learned from the labelled documents outside the held-out third."""
-    labels = read_table(spark, tables_dir, "labels").withColumnRenamed("quality", "label")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return quality.train(docs, labels, fold(3) != 1)
 
 
@@ -86,7 +86,7 @@ def token_shards_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as 1024-token sequences in shuffled training order, one row for each fixed-stride shard file."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     folder = fresh_output_dir(spark, "token_shards")
-    files = token_shards.write_files(token_shards.shards(read_table(spark, tables_dir, "documents"), ranks, key=1), folder)
+    files = token_shards.write_in_parts(read_table(spark, tables_dir, "documents"), ranks, 1, folder)
     return token_shards.read_back(files, folder).withColumn("folder", F.lit(folder))
 
 

@@ -27,7 +27,6 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{7,}"
 #: Log-likelihood ratio, in nats for each character and in total, from which a token counts as random.
 LEAST_RATIO, LEAST_TOTAL = 0.5, 15.0
-SAMPLE = 4_000
 _SPANS = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
@@ -59,12 +58,13 @@ def train(samples: DataFrame) -> list[float]:
     ``samples`` has ``token`` and ``random`` (whether it is a random string).
     """
     size = len(ALPHABET) + 1
-    codes = samples.select("random", code_points(F.col("token")).alias("codes")).where(F.size("codes") > 1)
-    steps = codes.select("random", F.explode(F.arrays_zip(F.slice("codes", F.lit(1), F.size("codes") - 1).alias("a"), F.slice("codes", F.lit(2), F.size("codes") - 1).alias("b"))).alias("s"))
+    tokens = samples.groupBy("random", "token").agg(F.count("*").alias("n"))  # most words occur many times
+    codes = tokens.select("random", "n", code_points(F.col("token")).alias("codes")).where(F.size("codes") > 1)
+    steps = codes.select("random", "n", F.explode(F.arrays_zip(F.slice("codes", F.lit(1), F.size("codes") - 1).alias("a"), F.slice("codes", F.lit(2), F.size("codes") - 1).alias("b"))).alias("s"))
     counts = {label: [[0.0] * size for _ in range(size)] for label in (True, False)}
     # At most two rows for each pair of characters of the alphabet.
-    for row in steps.groupBy("random", F.col("s.a").alias("a"), F.col("s.b").alias("b")).count().collect():
-        counts[bool(row["random"])][row["a"]][row["b"]] += row["count"]
+    for row in steps.groupBy("random", F.col("s.a").alias("a"), F.col("s.b").alias("b")).agg(F.sum("n").alias("n")).collect():
+        counts[bool(row["random"])][row["a"]][row["b"]] += row["n"]
     random, ordinary = _log_probabilities(counts[True]), _log_probabilities(counts[False])
     return [x - y for x, y in zip(random, ordinary, strict=True)]
 
@@ -102,10 +102,9 @@ def random_spans(text: Column, ratios: list[float]) -> Column:
     return _hits(text, TOKEN, "random", valid)
 
 
-def labelled_tokens(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Samples from at most ``sample`` documents: values of fixed forms as random strings, other words as ordinary."""
-    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    text = docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+def labelled_tokens(docs: DataFrame) -> DataFrame:
+    """Samples from all documents: values of fixed forms as random strings, other words as ordinary."""
+    text = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = []
     for kind, (pattern, group, least) in FORMS.items():
         value = F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)))
