@@ -62,7 +62,7 @@ def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _blocks(near: int = 0) -> Column:
     """One row for each block of a fingerprint and each value that differs from it in at most ``near`` bits."""
     width = 64 // BLOCKS
-    masks = F.filter(F.sequence(F.lit(0), F.lit((1 << width) - 1)), lambda m: F.bit_count(m) <= near) if near else F.array(F.lit(0))
+    masks = F.lit([m for m in range(1 << width) if m.bit_count() <= near])
 
     def values(no: int) -> Column:
         bits = F.shiftrightunsigned("print", no * width).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
