@@ -20,13 +20,14 @@ from groundshift.operators import raster as raster_ops
 from groundshift.operators import spatial as spatial_ops
 from groundshift.operators.metadata import metadata_documents
 from groundshift.plans.catalog import AS_OF, FRESHNESS_PRODUCTS, PRODUCT, REPORT_SOURCE
-from groundshift.plans.spatial import PUBLISHED_FEED, SOURCE_LABEL
+from groundshift.plans.spatial import PUBLISHED_FEED, SOURCE_LABEL, union_reference_rows
 from groundshift.functions.dates import utc_stamp
-from groundshift.schemas import GRID_ROW_SCHEMA
+from groundshift.schemas import GRID_ROW_SCHEMA, HOTSPOT_COLUMNS
 from groundshift.plans.raster import granule_cells
 from groundshift.session import fresh_output_dir, scratch_scope
-from groundshift.sources.csv_io import read_back_typed, write_csv
+from groundshift.sources.csv_io import read_back_typed, read_csv_text, write_csv
 from groundshift.sources.json_io import write_catalog_report, write_json_lines
+from groundshift.sources.outputs import new_run, write_counted_csv
 from groundshift.sources.tables import Archive
 
 
@@ -58,12 +59,12 @@ def displacement_grid_job(
 ) -> DataFrame:
     """The flagship run: search, read tiles, convert, mask, take cell medians, label, write grid rows.
 
-    Returns the rows written to ``out_dir`` (a fresh shared folder by default), read back with the grid
-    schema. ``reference`` rows, when the caller gives some, stand beside the measured ones.
+    Returns the rows written below ``out_dir`` (a fresh shared folder by default), read back with the grid
+    schema. ``reference`` rows, when the caller gives some, stand beside the measured ones. Each run has a folder of
+    its own there; :func:`groundshift.sources.outputs.current_run` names the newest finished one.
     """
     archive = Archive(spark, tables_dir)
-    path = out_dir or fresh_output_dir(spark, "displacement_grid")
-    with scratch_scope(spark):
+    with scratch_scope(spark), new_run(spark, out_dir or fresh_output_dir(spark, "displacement_grid")) as path:
         found = searched_granules(archive, product, as_of, days_back, area_id)
         cells, attrs = granule_cells(archive, found)
         measured = labelled_grid_rows(cells, attrs, archive.boundaries, source, as_of, season_from)
@@ -170,18 +171,25 @@ def run_summary(
     days_back: int = 90,
     area_id: int | None = None,
 ) -> DataFrame:
-    """Counts a run reports: granules found by the search, grid rows written, hotspots written, footprint vertices."""
-    from groundshift.plans.observations import hotspot_conform
-    from groundshift.plans.spatial import grid_csv_export
+    """Counts a run reports: granules found by the search, grid rows written, hotspots written, footprint vertices.
 
+    Written rows are counted during the write, so the grid runs once and its files are not read again.
+    """
     archive = Archive(spark, tables_dir)
     ident = attr_ops.identification_extract(archive.granule_attrs)
-    return _counts(
+    grid_rows = write_counted_csv(union_reference_rows(spark, tables_dir), fresh_output_dir(spark, "grid_csv"))
+    feed = obs_ops.hotspot_conform(archive.hotspot_feed, PUBLISHED_FEED).drop("line_no")
+    hotspots = write_counted_csv(feed, fresh_output_dir(spark, "hotspots_csv"))
+    counted = _counts(
         granules_found=searched_granules(archive, product, as_of, days_back, area_id),
-        grid_rows=grid_csv_export(spark, tables_dir),
-        hotspots=hotspot_conform(spark, tables_dir),
         footprint_vertices=fp.footprint_vertices(ident),
     )
+    return counted.select(
+        "granules_found",
+        F.lit(grid_rows).cast("long").alias("grid_rows"),
+        F.lit(hotspots).cast("long").alias("hotspots"),
+        "footprint_vertices",
+    )
 
 
 def hotspot_publish_job(
@@ -196,35 +204,32 @@ def hotspot_publish_job(
 ) -> DataFrame:
     """Publish the hotspot table, the catalog freshness report and metadata documents; return what was written.
 
-    Each output goes to its own folder under ``out_dir``. The result has one row per output: its name, path
-    and the number of rows (hotspot lines, reported products, metadata documents) read back from it.
+    Each run writes its outputs below a new folder of ``out_dir``, and they become current together (see
+    :func:`groundshift.sources.outputs.current_run`). The result has one row per output: its name, path and the number
+    of rows (hotspot lines, reported products, metadata documents) read back from it.
     """
     archive = Archive(spark, tables_dir)
-    root = out_dir or fresh_output_dir(spark, "publish")
     written = []
-
-    hot_path = f"{root}/hotspots"
-    write_csv(obs_ops.hotspot_conform(archive.hotspot_feed, feed_name).drop("line_no"), hot_path)
-    from groundshift.schemas import HOTSPOT_COLUMNS
-    from groundshift.sources.csv_io import read_csv_text
-
-    written.append(("hotspots", hot_path, read_csv_text(spark, hot_path, HOTSPOT_COLUMNS)))
-
-    if with_catalog_report:
-        report_path = f"{root}/catalog_report"
-        freshness = catalog_ops.catalog_freshness(spark, catalog_ops.current_listings(archive.catalog_entries), products)
-        write_catalog_report(freshness, report_path, utc_stamp(as_of), REPORT_SOURCE)
-        datasets = (
-            spark.read.schema("datasets map<string, struct<hits: bigint, sample_titles: array<string>, error: string>>")
-            .json(report_path)
-            .select(F.explode(F.map_keys("datasets")))
-        )
-        written.append(("catalog_report", report_path, datasets))
-
-    if with_metadata:
-        meta_path = f"{root}/metadata"
-        write_json_lines(metadata_documents_of(archive).drop("granule_id"), meta_path)
-        written.append(("metadata", meta_path, spark.read.json(meta_path)))
+    with new_run(spark, out_dir or fresh_output_dir(spark, "publish")) as run:
+        hot_path = f"{run}/hotspots"
+        write_csv(obs_ops.hotspot_conform(archive.hotspot_feed, feed_name).drop("line_no"), hot_path)
+        written.append(("hotspots", hot_path, read_csv_text(spark, hot_path, HOTSPOT_COLUMNS)))
+
+        if with_catalog_report:
+            report_path = f"{run}/catalog_report"
+            freshness = catalog_ops.catalog_freshness(spark, catalog_ops.current_listings(archive.catalog_entries), products)
+            write_catalog_report(freshness, report_path, utc_stamp(as_of), REPORT_SOURCE)
+            datasets = (
+                spark.read.schema("datasets map<string, struct<hits: bigint, sample_titles: array<string>, error: string>>")
+                .json(report_path)
+                .select(F.explode(F.map_keys("datasets")))
+            )
+            written.append(("catalog_report", report_path, datasets))
+
+        if with_metadata:
+            meta_path = f"{run}/metadata"
+            write_json_lines(metadata_documents_of(archive).drop("granule_id"), meta_path)
+            written.append(("metadata", meta_path, spark.read.json(meta_path)))
 
     parts = [
         df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("output"), F.lit(path).alias("path"), "rows")
@@ -248,8 +253,8 @@ def metadata_documents_of(archive: Archive) -> DataFrame:
 def metadata_pipeline(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one JSON metadata document per granule (identification, footprint, QA statistics) and return the
     documents read back, with ``granule_id``. Granules without identification are left out, as
-    ``identification_rejects`` reports."""
-    path = out_dir or fresh_output_dir(spark, "metadata")
+    ``identification_rejects`` reports. Each run has a folder of its own below ``out_dir``."""
     docs = metadata_documents_of(Archive(spark, tables_dir))
-    write_json_lines(docs, path)
+    with new_run(spark, out_dir or fresh_output_dir(spark, "metadata")) as path:
+        write_json_lines(docs, path)
     return spark.read.schema(docs.schema).json(path)

@@ -2,10 +2,12 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from groundshift.plans import attributes, catalog, jobs, raster, spatial
 from groundshift.schemas import GRID_ROW_COLUMNS
+from groundshift.sources.outputs import current_run, new_run, write_counted_csv
 from groundshift.sources.tables import Archive, read_table
 
 from .compare import spark_rows
@@ -58,7 +60,7 @@ def test_publish_job_outputs(spark):
     rows = {r.output: r.rows for r in jobs.hotspot_publish_job(spark, folder, out_dir=out).collect()}
     assert rows["hotspots"] == Archive(spark, folder).hotspot_feed.filter(F.col("feed") == "curated").count()
     assert rows["catalog_report"] == len(catalog.FRESHNESS_PRODUCTS)
-    docs = spark.read.json(f"{out}/metadata")
+    docs = spark.read.json(f"{current_run(spark, out)}/metadata")
     assert rows["metadata"] == docs.count()
     assert {"source_file", "identification", "boundingPolygonLatLon"} <= set(docs.columns)
 
@@ -76,3 +78,22 @@ def test_metadata_pipeline_round_trips(spark):
     vertices = attributes.footprint_vertices(spark, folder).groupBy("granule_id").count()
     sizes = got.select("granule_id", F.size("boundingPolygonLatLon").alias("count"))
     assert spark_rows(sizes.join(vertices, "granule_id", "left_semi")) == spark_rows(vertices)
+
+
+def test_a_run_that_stops_in_the_middle_leaves_the_output_before_it(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert current_run(spark, out) is None
+    for n in (3, 5):
+        with new_run(spark, out) as path:
+            assert write_counted_csv(spark.range(n), f"{path}/rows") == n
+    with pytest.raises(RuntimeError), new_run(spark, out) as path:
+        spark.range(7).write.csv(f"{path}/rows")
+        raise RuntimeError("stopped")
+    assert spark.read.csv(f"{current_run(spark, out)}/rows", header=True).count() == 5
+
+
+def test_rows_are_counted_during_the_write(spark, tmp_path):
+    """Also behind a shuffle, and for a table that is known to be empty before it runs."""
+    shuffled = spark.range(1000).repartition(7).groupBy((F.col("id") % 10).alias("k")).count()
+    assert write_counted_csv(shuffled, str(tmp_path / "groups")) == 10
+    assert write_counted_csv(spark.range(5).where("false"), str(tmp_path / "none")) == 0
