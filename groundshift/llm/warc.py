@@ -34,14 +34,24 @@ BROADCAST_ROWS = 1_000_000
 DATE = "1970-01-01T00:00:00Z"
 
 
-def url_key(url: str | None) -> str:
-    """Host labels in reverse order, then path and query: ``com,example)/a?b``."""
+def address(url: str | None) -> str:
+    """Host labels in reverse order, then path and query: ``com,example:8080)/A?b``. The scheme, its own port and a
+    leading ``www.`` are left out."""
+    url = " ".join((url or "").split())
     try:
-        parts = urlsplit((url or "").strip().lower())
-        host = (parts.hostname or "").removeprefix("www.")
+        parts = urlsplit(url)
+        host, port = (parts.hostname or "").removeprefix("www."), parts.port
     except ValueError:
-        return (url or "").lower()
-    return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "") if host else ""
+        return url
+    if not host:
+        return ""
+    own = port is None or port == {"http": 80, "https": 443}.get(parts.scheme)
+    return f"{','.join(reversed(host.split('.')))}{'' if own else f':{port}'}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
+
+
+def url_key(url: str | None) -> str:
+    """The lower-case address, by which captures are sorted."""
+    return address(url).lower()
 
 
 def record(page: dict, payload: bytes, date: str) -> bytes:
@@ -149,7 +159,8 @@ def _block(reader: Reader, entry: dict) -> list[dict]:
 
 
 def look_up(folder: str, directory: list[dict], url: str) -> list[tuple[dict, dict, bytes]]:
-    """The records of an address. ``directory`` holds the rows of :func:`index`, sorted by ``url_key``."""
+    """The records of an address, whose path and query are told apart by case. ``directory`` holds the rows of
+    :func:`index`, sorted by ``url_key``."""
     key, reader, found = url_key(url), Reader(folder), []
     keys = [entry["url_key"] for entry in directory]
     at = bisect_right(keys, key) - 1
@@ -163,7 +174,7 @@ def look_up(folder: str, directory: list[dict], url: str) -> list[tuple[dict, di
     for line in lines:
         found.append(parse(zlib.decompress(reader.read(line["file"], line["offset"], line["length"]), 31)))
     reader.close()
-    return found
+    return [capture for capture in found if address(capture[0]["WARC-Target-URI"]) == address(url)]
 
 
 def read_all(directory: DataFrame, folder: str) -> DataFrame:

@@ -30,6 +30,15 @@ def test_archives_hold_every_page(spark, tmp_path):
     assert warc.archive(pages.limit(0)).count() == 0
 
 
+def test_captures_are_told_apart_by_port_and_case(spark, tmp_path):
+    urls = ["http://a.example/x", "http://a.example:8080/x", "http://a.example/X", "https://www.a.example:443/x", "http://a.example:port/x", None]
+    pages = spark.createDataFrame([(i, url, f"page {i}") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    folder = str(tmp_path / "archives")
+    entries = sorted((r.asDict() for r in warc.index(warc.write(pages, folder), folder).collect()), key=lambda e: e["url_key"])
+    bodies = {url: sorted(body for _, _, body in warc.look_up(folder, entries, url)) for url in urls[:5]}
+    assert bodies == {urls[0]: [b"page 0", b"page 3"], urls[1]: [b"page 1"], urls[2]: [b"page 2"], urls[3]: [b"page 0", b"page 3"], urls[4]: [b"page 4"]}
+
+
 def test_neighbours_against_brute_force(spark):
     random = np.random.default_rng(5)
     x = random.normal(size=(1500, 16)) * random.uniform(0.5, 2, (1500, 1))
