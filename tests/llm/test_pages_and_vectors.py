@@ -1,6 +1,7 @@
 """Archives read back byte for byte, and neighbour search against brute force."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -75,3 +76,20 @@ def test_neighbours_are_found_among_many_lists(spark, monkeypatch):
     score[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
     best = {(20 * i, int(v)) for i, line in enumerate(score) for v in np.argsort(-line)[:20]}
     assert len(got & best) >= 0.98 * len(best), len(got & best) / len(best)
+
+
+def test_memory_of_a_list_search_is_bounded():
+    random = np.random.default_rng(7)
+    centres = np.column_stack((random.normal(size=(8000, 64)), np.zeros(8000)))
+    model = neighbours.Centroids(centres, random.integers(0, 8000, (8000, 20)), np.arange(16), 12.0)
+    tracemalloc.start()
+    row, lists = model.read(centres[:1000, :64], 12)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(row)) == 1000 and len(set(zip(row.tolist(), lists.tolist(), strict=True))) == len(row)
+    assert peak < 300e6, peak
+
+
+def test_a_long_list_is_spread_over_shards():
+    first, last = neighbours.shards(np.array([30, 40, 950, 20, 70]), 100)
+    assert (first[:2] == last[:2]).all() and last[2] - first[2] >= 9 and (first[3:] == last[3:]).all()
