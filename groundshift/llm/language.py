@@ -1,8 +1,8 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
 Texts are read as lower-case letters with every run of other characters as one space. Spark counts the character
-4-grams of all learned documents; each language keeps its ``grams`` most frequent ones. The models of all languages
-share sorted arrays of gram hashes with a column of log probabilities per language. The language with the lowest
+4-grams of all learned documents, and the models hold every one of them. Their number follows the languages' spelling,
+and soon grows much more slowly than the documents. The models of all languages share sorted arrays of gram hashes with a column of log probabilities per language. The language with the lowest
 cross-entropy per character wins. An answer is marked as not accepted when its cross-entropy lies above nearly all
 learned documents of that language.
 
@@ -17,13 +17,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundshift.llm.words import mix, slices, utf8
 
 ORDER = 4
-GRAMS = 60_000
 UNKNOWN = "und"
 _DISCOUNT = 0.75
 _BITS = np.uint64(16)
@@ -177,7 +176,7 @@ def build(languages: list[str], lang: np.ndarray, gram: np.ndarray, count: np.nd
     return model
 
 
-def train(docs: DataFrame, learn: Column | None = None, most_grams: int = GRAMS) -> Models:
+def train(docs: DataFrame, learn: Column | None = None) -> Models:
     """Models of every non-null ``lang`` from the whole ``text`` of all rows that ``learn`` keeps."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     if learn is not None:
@@ -188,14 +187,12 @@ def train(docs: DataFrame, learn: Column | None = None, most_grams: int = GRAMS)
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    # At most ``most_grams`` rows of three numbers for each language reach the driver.
-    got = counted.withColumn("place", place).where(F.col("place") <= most_grams).drop("place").toArrow()
-    languages = sorted(set(got["lang"].to_pylist()))
-    if not languages:
+    got = counted.toArrow()  # three numbers for each distinct gram of a language
+    if not got.num_rows:
         return Models([])
-    number = {lang: i for i, lang in enumerate(languages)}
-    of = np.array([number[x] for x in got["lang"].to_pylist()])
+    names = got["lang"].combine_chunks().dictionary_encode()
+    languages = sorted(names.dictionary.to_pylist())
+    of = np.array([languages.index(lang) for lang in names.dictionary.to_pylist()])[names.indices.to_numpy()]
     gram, n = got["gram"].to_numpy().view(np.uint64), got["n"].to_numpy()
     order = np.lexsort((gram, of))
     return build(languages, of[order], gram[order], n[order])
@@ -206,7 +203,7 @@ def identify(docs: DataFrame, model: Models) -> DataFrame:
 
     The score is the share of the best language after ten characters of the text's mean likelihood.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by ``GRAMS`` for each language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # the distinct grams of the learned documents
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
