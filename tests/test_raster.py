@@ -127,6 +127,17 @@ def test_retiled_coherence_does_not_depend_on_the_cut(spark):
     assert got.coherence[:8] == [49.0, 50.0, 51.0, 52.0, 58.0, 59.0, None, None]
 
 
+def test_retiled_coherence_moves_arrays_no_more_than_needed(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = q.misaligned_coherence_retile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortAggregate" not in plan  # whole tiles are not sorted to drop repeats
+    by_tile = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(by_tile) <= 17
+
+
 def test_one_tile_of_a_wrong_size_removes_its_granule(spark):
     from groundshift.operators import grid as grid_ops
     from groundshift.operators import raster as ops
