@@ -302,9 +302,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, sample: int = SAMP
     if not count:
         return vectors.sparkSession.createDataFrame([], schema)
 
-    first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    first = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))  # rows may come twice
     stored = rows.select("embedding", "vec_id").withColumn("n", first).where(F.col("n") <= k + 1)
-    stored = stored.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    stored = stored.groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))
     learned = rows.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
     model = cluster(np.unique(_matrix(learned["embedding"], learned.num_rows), axis=0), min(MOST_LISTS, count // LIST + 1), norm)
     shared = vectors.sparkSession.sparkContext.broadcast(model)  # bounded by ``MOST_LISTS`` centroids
